@@ -1,0 +1,91 @@
+"""Publishing runs: every view written to its keyed store with a status
+record per run, and views turned into JSON documents."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from .. import REFERENCE_CLOCK
+from ..session import run_folder
+from ..sinks.documents import document_key, to_documents, write_bulk_files
+from ..sinks.keyed_store import KeyedStore
+from ..sinks.status import read_status, record_status, record_statuses, status_store
+from ..sources.tables import Tables
+from . import orders, pings, riders, shipments, tickets
+from .common import as_datetime
+
+#: Each published view: builder over (tables, as_of), key columns and the
+#: order that decides which row of a key is newer.
+VIEWS: dict[str, tuple[Callable[[Tables, object], DataFrame], list[str], list[str] | None]] = {
+    "order_monitor": (lambda t, a: orders.order_monitor_view(t, a), ["order_id"], ["last_updated"]),
+    "clean_orders": (lambda t, a: orders.clean_orders_view(t, a), ["order_id"], ["last_updated"]),
+    "order_sla": (lambda t, a: orders.order_sla_view(t, a), ["order_id"], None),
+    "slot_tracker": (lambda t, a: orders.slot_tracker_view(t), ["order_id"], ["last_updated"]),
+    "location_audit": (lambda t, a: orders.location_audit_view(t), ["order_id"], ["last_updated"]),
+    "otp_verification": (lambda t, a: orders.otp_verification_view(t, a), ["order_id"], None),
+    "shipment_lifecycle": (lambda t, a: shipments.shipment_lifecycle_view(t), ["delivery_request_id"], None),
+    "rider_attendance": (lambda t, a: riders.rider_attendance_view(t, a), ["rider_id", "order_date"], None),
+    "rider_performance": (lambda t, a: riders.rider_performance_view(t, a), ["rider_id"], None),
+    "rider_location": (lambda t, a: pings.rider_location_view(t), ["rider_id"], ["update_timestamp"]),
+    "ticket_monitor": (lambda t, a: tickets.ticket_monitor_view(t, a), ["ticket_id"], None),
+}
+
+
+def write_batch(store: KeyedStore, name: str, view: DataFrame, order_by=None, batch_id: int | None = None,
+                cursor=None) -> int | None:
+    """Upsert one batch of a view; returns its row count, or None for a replayed batch.
+
+    The count is observed while the batch is written, so it costs no extra job.
+    """
+    if store.is_replay(batch_id):
+        return None
+    obs = Observation(f"{name}_rows")
+    observed = view.observe(obs, F.count(F.lit(1)).alias("rows"))
+    store.upsert(observed, batch_id=batch_id, cursor=cursor, order_by=order_by)
+    return obs.get.get("rows", 0)
+
+
+def publish_view(store: KeyedStore, status: KeyedStore, name: str, view: DataFrame, run_time,
+                 order_by=None, batch_id: int | None = None, cursor=None) -> int:
+    """Upsert one batch of a view and record its status; a replayed batch changes neither."""
+    rows = write_batch(store, name, view, order_by, batch_id, cursor)
+    if rows is None:
+        return 0
+    record_status(status, name, run_time, rows, len(view.columns), batch_id)
+    return rows
+
+
+def publish_all(spark: SparkSession, root: str, folder: str, as_of=REFERENCE_CLOCK) -> DataFrame:
+    """Run every view once over the whole input as one batch; return the status records."""
+    as_of = as_datetime(as_of)
+    t = Tables(spark, root)
+    status = status_store(spark, f"{folder}/_status")
+    records = []
+    for name, (build, key, order_by) in VIEWS.items():
+        store = KeyedStore(spark, f"{folder}/{name}", key, buckets=16)
+        view = build(t, as_of)
+        rows = write_batch(store, name, view, order_by)
+        records.append((name, as_of, rows or 0, len(view.columns)))
+    record_statuses(status, records)
+    return read_status(status)
+
+
+def job_status(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
+    """Status record of every view after one full run (written under the work folder)."""
+    return publish_all(spark, root, run_folder(spark, "job_status"), as_of)
+
+
+def view_documents_of(view: DataFrame, key_cols) -> DataFrame:
+    return to_documents(view, document_key(*key_cols))
+
+
+def view_documents(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
+    """One JSON document per order of the order monitor, also written as bulk-load files."""
+    docs = view_documents_of(orders.order_monitor_view(Tables(spark, root), as_of), ["order_id"])
+    folder = run_folder(spark, "view_documents")
+    write_bulk_files(docs, f"{folder}/bulk", "order_monitor")
+    return spark.read.text(f"{folder}/bulk").where(~F.col("value").startswith('{"index"')) \
+        .select(F.get_json_object("value", "$.order_id").alias("doc_id"), F.col("value").alias("body"))

@@ -1,0 +1,185 @@
+"""Keyed views on plain Parquet: upserts, deletes and additive merges.
+
+A view lives in a folder of immutable versions.  Rows are spread over a fixed
+number of hash buckets of the key (or of a coarser group key), and each
+version is a set of bucket folders.  An upsert rewrites only the buckets its
+batch touches into a new version folder and carries the other buckets over
+by reference.  The version becomes visible only when its commit record is
+written, after all data files, so a reader never sees a half-written view
+and a path being read is never overwritten.
+
+Each commit records the batch id and a cursor.  A batch whose id is not
+newer than the last committed one is skipped, so a replayed micro-batch
+changes nothing, and the stored cursor never moves backwards.
+
+The commit log is itself a small table written by Spark, so the store works
+on any file system Spark can write to (local, HDFS, object stores).
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
+
+_BUCKET = "kbucket"
+_SRC = "__src"
+_RN = "__rn"
+
+
+class KeyedStore:
+    """A keyed view stored as versioned, hash-bucketed Parquet.
+
+    ``key`` identifies a row.  ``group_key`` (default: the key) decides the
+    bucket, so all rows of a group share a bucket; it must be a prefix of
+    the information in ``key``.  ``buckets`` bounds how much one upsert
+    rewrites: a batch touching few buckets rewrites few files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key, group_key=None, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = [key] if isinstance(key, str) else list(key)
+        self.group_key = list(group_key) if group_key is not None else list(self.key)
+        self.buckets = buckets
+        self._last: dict | None = None
+        self._loaded = False
+
+    # ------------------------------------------------------------ commit log
+
+    def _commits(self) -> list[dict]:
+        try:
+            rows = self.spark.read.json(f"{self.path}/_commits").collect()
+        except AnalysisException:
+            return []
+        return sorted((json.loads(r["record"]) for r in rows), key=lambda c: c["version"])
+
+    def last_commit(self) -> dict | None:
+        """The newest commit record.  The log is read once per store object;
+        each view has a single writer, which keeps it current afterwards."""
+        if not self._loaded:
+            commits = self._commits()
+            self._last = commits[-1] if commits else None
+            self._loaded = True
+        return self._last
+
+    def is_replay(self, batch_id: int | None) -> bool:
+        """True when a batch with this id (or a later one) is already committed."""
+        last = self.last_commit()
+        return (batch_id is not None and last is not None and last.get("batch_id") is not None
+                and batch_id <= last["batch_id"])
+
+    def cursor(self):
+        last = self.last_commit()
+        return None if last is None else last.get("cursor")
+
+    def _write_commit(self, record: dict) -> None:
+        df = self.spark.createDataFrame([(json.dumps(record),)], "record string")
+        df.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/v={record['version']:08d}")
+        self._last, self._loaded = record, True
+
+    # ------------------------------------------------------------ reading
+
+    def read(self) -> DataFrame | None:
+        """The current committed view, or None before the first commit."""
+        last = self.last_commit()
+        return None if last is None else self._read_buckets(last, list(last["buckets"].values()))
+
+    def _read_buckets(self, commit: dict, paths) -> DataFrame:
+        schema = StructType.fromJson(json.loads(commit["schema"]))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{p}" for p in paths])
+
+    # ------------------------------------------------------------ writing
+
+    def _bucket_of(self, cols) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(self.buckets)).cast("int")
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, cursor=None, order_by=None,
+               deletes: DataFrame | None = None, combine: dict | None = None) -> bool:
+        """Apply one batch and commit it as a new version; returns False when skipped.
+
+        * Rows replace the stored row with the same key (nulls in keys match).
+        * With ``order_by`` a stored row survives when it is strictly newer,
+          so a late version never replaces a newer one.
+        * With ``combine`` (column -> "sum" or "max") rows are merged into the
+          stored row of the same key instead of replacing it.
+        * ``deletes`` holds keys whose stored rows are removed first.
+        * An empty batch with no deletes commits nothing: the view and the
+          stored cursor stay as they are.
+        """
+        last = self.last_commit()
+        if batch_id is not None and last is not None and last.get("batch_id") is not None \
+                and batch_id <= last["batch_id"]:
+            return False
+        tagged = rows.withColumn(_BUCKET, self._bucket_of(self.group_key)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._apply(tagged, rows, last, batch_id, cursor, order_by, deletes, combine)
+        finally:
+            tagged.unpersist()
+
+    def _apply(self, tagged, rows, last, batch_id, cursor, order_by, deletes, combine) -> bool:
+        touched_df = tagged.select(_BUCKET)
+        if deletes is not None:
+            deletes = deletes.select(*self.key).withColumn(_BUCKET, self._bucket_of(self.group_key))
+            touched_df = touched_df.unionByName(deletes.select(_BUCKET))
+        touched = sorted(r[0] for r in touched_df.distinct().collect())
+        if not touched:
+            return False
+        data_cols = rows.columns
+        version = 1 if last is None else last["version"] + 1
+        if last is not None:
+            carried = {int(b): p for b, p in last["buckets"].items()}
+            old_paths = [carried[b] for b in touched if b in carried]
+            old = self._read_buckets(last, old_paths).select(*data_cols) \
+                .withColumn(_BUCKET, self._bucket_of(self.group_key))
+        else:
+            carried, old = {}, None
+        merged = self._merge(old, tagged.select(*data_cols, _BUCKET), order_by, deletes, combine)
+        out = f"v={version:08d}"
+        merged.write.mode("errorifexists").partitionBy(_BUCKET).parquet(f"{self.path}/{out}")
+        written = self._written_buckets(f"{self.path}/{out}", merged.schema)
+        buckets = {b: p for b, p in carried.items() if b not in touched}
+        buckets.update({b: f"{out}/{_BUCKET}={b}" for b in written})
+        prev_cursor = None if last is None else last.get("cursor")
+        new_cursor = cursor if prev_cursor is None or (cursor is not None and str(cursor) > prev_cursor) \
+            else prev_cursor
+        self._write_commit({
+            "version": version,
+            "batch_id": batch_id if batch_id is not None else (None if last is None else last.get("batch_id")),
+            "cursor": None if new_cursor is None else str(new_cursor),
+            "schema": json.dumps(json.loads(rows.schema.json())),
+            "buckets": {str(b): p for b, p in sorted(buckets.items())},
+        })
+        return True
+
+    def _written_buckets(self, folder: str, schema: StructType) -> set[int]:
+        """Buckets that have files in a freshly written version (a bucket whose
+        rows were all deleted has none).  Listed from the file index, no job."""
+        files = self.spark.read.schema(schema).parquet(folder).inputFiles()
+        found = set()
+        for f in files:
+            marker = f"/{_BUCKET}="
+            if marker in f:
+                found.add(int(f.split(marker, 1)[1].split("/", 1)[0]))
+        return found
+
+    def _merge(self, old, new, order_by, deletes, combine) -> DataFrame:
+        keys = self.key
+        if old is not None and deletes is not None:
+            old = old.join(deletes.drop(_BUCKET), [old[k].eqNullSafe(deletes[k]) for k in keys], "left_anti")
+        if combine:
+            both = new if old is None else old.unionByName(new)
+            aggs = [getattr(F, fn)(c).alias(c) for c, fn in combine.items()]
+            rest = [F.first(c).alias(c) for c in new.columns if c not in combine and c not in keys + [_BUCKET]]
+            return both.groupBy(*keys, _BUCKET).agg(*aggs, *rest).select(*new.columns)
+        new = new.withColumn(_SRC, F.lit(1))
+        both = new if old is None else old.withColumn(_SRC, F.lit(0)).unionByName(new)
+        order = [F.col(c).desc_nulls_last() for c in (order_by or [])] + [F.col(_SRC).desc()]
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return both.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN, _SRC)

@@ -1,0 +1,32 @@
+"""Status records: one per view, replaced on every run of the view."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from .keyed_store import KeyedStore
+
+STATUS_SCHEMA = "view string, run_time timestamp_ntz, row_count bigint, column_count int"
+
+
+def status_store(spark: SparkSession, folder: str) -> KeyedStore:
+    return KeyedStore(spark, folder, "view", buckets=4)
+
+
+def record_status(store: KeyedStore, view: str, run_time: datetime, row_count: int, column_count: int,
+                  batch_id: int | None = None) -> None:
+    """Upsert the status of one view run: name, run time, rows and columns written."""
+    record_statuses(store, [(view, run_time, row_count, column_count)], batch_id)
+
+
+def record_statuses(store: KeyedStore, records, batch_id: int | None = None) -> None:
+    """Upsert several status records ``(view, run_time, rows, columns)`` in one commit."""
+    rows = [(v, t, int(n), int(c)) for v, t, n, c in records]
+    store.upsert(store.spark.createDataFrame(rows, STATUS_SCHEMA), batch_id=batch_id, order_by=["run_time"])
+
+
+def read_status(store: KeyedStore) -> DataFrame:
+    current = store.read()
+    return current if current is not None else store.spark.createDataFrame([], STATUS_SCHEMA)

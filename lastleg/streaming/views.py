@@ -1,0 +1,147 @@
+"""Continuously refreshed order, SLA and shipment views.
+
+* The order monitor enriches each micro-batch of changed order versions
+  with the current dimensions and upserts them; the newest ``last_updated``
+  wins, so a late version never replaces a newer one.
+* The SLA view and the shipment lifecycle refresh by key: the ids changed in
+  either input (orders or their calls; shipments or their state log) are
+  recomputed in full from the tables and upserted, so a new call or log row
+  re-emits its order or shipment with complete totals.
+
+Each micro-batch also upserts a status record, and the stored cursor (the
+newest ``last_updated`` seen) never moves backwards.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .. import REFERENCE_CLOCK
+from ..plans import orders, shipments
+from ..plans.common import as_datetime, unique_calls
+from ..plans.publish import write_batch
+from ..session import run_folder
+from ..sinks.keyed_store import KeyedStore
+from ..sinks.status import record_status, status_store
+from ..sources.streams import stream_table
+from ..sources.tables import Tables
+from .runner import run_to_end, start_batches
+
+
+def _clock(as_of) -> datetime:
+    return as_datetime(as_of) if as_of is not None else datetime.utcnow()
+
+
+def _newest(df: DataFrame, col: str):
+    return df.agg(F.max(col)).first()[0]
+
+
+class OrderMonitorJob:
+    """The order monitor kept current from the order change log."""
+
+    name = "order_monitor"
+
+    def __init__(self, spark: SparkSession, root: str, folder: str, as_of=None, max_files_per_trigger=None):
+        self.spark, self.root, self.folder = spark, root, folder
+        self.as_of, self.max_files = as_of, max_files_per_trigger
+        self.store = KeyedStore(spark, f"{folder}/view", "order_id", buckets=16)
+        self.status = status_store(spark, f"{folder}/_status")
+
+    def process(self, versions: DataFrame, batch_id: int) -> None:
+        if self.store.is_replay(batch_id):
+            return
+        now = _clock(self.as_of)
+        view = orders.order_monitor_view(Tables(self.spark, self.root), now, versions=versions)
+        rows = write_batch(self.store, self.name, view, ["last_updated"], batch_id, _newest(versions, "last_updated"))
+        if rows:
+            record_status(self.status, self.name, now, rows, len(view.columns), batch_id)
+
+    def start(self, trigger: dict | None = None):
+        stream = stream_table(self.spark, self.root, "delivery_orders", self.max_files)
+        return start_batches(stream, self.folder, self.process, trigger=trigger)
+
+
+def order_monitor_stream(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
+    """The order monitor built by the streaming job over the whole change log, with a restart."""
+    job = OrderMonitorJob(spark, root, run_folder(spark, "order_monitor_stream"), as_of)
+    run_to_end(job.start)
+    return job.store.read().select("order_id", "last_updated", "order_status", "rider_id", "cluster_id",
+                                   "ld_update_timestamp", "rider_location")
+
+
+class OrderSlaJob:
+    """The SLA view refreshed for every order whose versions or calls changed."""
+
+    name = "order_sla"
+
+    def __init__(self, spark: SparkSession, root: str, folder: str, as_of=None, max_files_per_trigger=None):
+        self.spark, self.root, self.folder = spark, root, folder
+        self.as_of, self.max_files = as_of, max_files_per_trigger
+        self.store = KeyedStore(spark, f"{folder}/view", "order_id", buckets=16)
+        self.status = status_store(spark, f"{folder}/_status")
+
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        if self.store.is_replay(batch_id):
+            return
+        now = _clock(self.as_of)
+        t = Tables(self.spark, self.root)
+        ids = changed.select("order_id").distinct()
+        versions = t.delivery_orders.join(ids.withColumnRenamed("order_id", "id"), "id", "left_semi")
+        calls = unique_calls(t).join(ids, "order_id", "left_semi")
+        view = orders.order_sla_view(t, now, versions=versions, calls=calls)
+        rows = write_batch(self.store, self.name, view, None, batch_id, _newest(changed, "changed_at"))
+        if rows:
+            record_status(self.status, self.name, now, rows, len(view.columns), batch_id)
+
+    def start(self, trigger: dict | None = None):
+        o = stream_table(self.spark, self.root, "delivery_orders", self.max_files).select(
+            F.col("id").alias("order_id"), F.col("last_updated").alias("changed_at"))
+        c = stream_table(self.spark, self.root, "order_calls", self.max_files).select(
+            "order_id", F.col("created").alias("changed_at"))
+        return start_batches(o.unionByName(c), self.folder, self.process, trigger=trigger)
+
+
+def order_sla_stream(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
+    """The SLA view built from the order and call streams, with a restart."""
+    job = OrderSlaJob(spark, root, run_folder(spark, "order_sla_stream"), as_of)
+    run_to_end(job.start)
+    return job.store.read().select("order_id", "last_updated", "rider_calls", "seller_calls", "last_called_at",
+                                   "met_pickup_sla", "met_delivery_sla", "met_sla")
+
+
+class ShipmentLifecycleJob:
+    """The shipment lifecycle refreshed for every shipment that changed or got a new log row."""
+
+    name = "shipment_lifecycle"
+
+    def __init__(self, spark: SparkSession, root: str, folder: str, max_files_per_trigger=None):
+        self.spark, self.root, self.folder, self.max_files = spark, root, folder, max_files_per_trigger
+        self.store = KeyedStore(spark, f"{folder}/view", "delivery_request_id", buckets=16)
+        self.status = status_store(spark, f"{folder}/_status")
+
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        if self.store.is_replay(batch_id):
+            return
+        t = Tables(self.spark, self.root)
+        ids = changed.select(F.col("delivery_request_id").alias("id")).distinct()
+        view = shipments.shipment_lifecycle_view(t, t.shipments.join(ids, "id", "left_semi"))
+        rows = write_batch(self.store, self.name, view, None, batch_id, _newest(changed, "changed_at"))
+        if rows:
+            record_status(self.status, self.name, datetime.utcnow(), rows, len(view.columns), batch_id)
+
+    def start(self, trigger: dict | None = None):
+        s = stream_table(self.spark, self.root, "shipments", self.max_files).select(
+            F.col("id").alias("delivery_request_id"), F.col("last_updated").alias("changed_at"))
+        log = stream_table(self.spark, self.root, "shipment_states", self.max_files).select(
+            "delivery_request_id", F.col("action_time").alias("changed_at"))
+        return start_batches(s.unionByName(log), self.folder, self.process, trigger=trigger)
+
+
+def shipment_lifecycle_stream(spark, root: str) -> DataFrame:
+    """The shipment lifecycle built from the shipment and state-log streams, with a restart."""
+    job = ShipmentLifecycleJob(spark, root, run_folder(spark, "shipment_lifecycle_stream"))
+    run_to_end(job.start)
+    return job.store.read().select("delivery_request_id", "last_updated", "order_status", "at_delivered", "at_rto")
