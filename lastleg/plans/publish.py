@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import REFERENCE_CLOCK
@@ -36,16 +36,8 @@ VIEWS: dict[str, tuple[Callable[[Tables, object], DataFrame], list[str], list[st
 
 def write_batch(store: KeyedStore, name: str, view: DataFrame, order_by=None, batch_id: int | None = None,
                 cursor=None) -> int | None:
-    """Upsert one batch of a view; returns its row count, or None for a replayed batch.
-
-    The count is observed while the batch is written, so it costs no extra job.
-    """
-    if store.is_replay(batch_id):
-        return None
-    obs = Observation(f"{name}_rows")
-    observed = view.observe(obs, F.count(F.lit(1)).alias("rows"))
-    store.upsert(observed, batch_id=batch_id, cursor=cursor, order_by=order_by)
-    return obs.get.get("rows", 0)
+    """Upsert one batch of a view; returns its row count, or None for a replayed batch."""
+    return store.upsert(view, batch_id=batch_id, cursor=cursor, order_by=order_by)
 
 
 def publish_view(store: KeyedStore, status: KeyedStore, name: str, view: DataFrame, run_time,

@@ -101,8 +101,10 @@ class KeyedStore:
         return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(self.buckets)).cast("int")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, cursor=None, order_by=None,
-               deletes: DataFrame | None = None, combine: dict | None = None) -> bool:
-        """Apply one batch and commit it as a new version; returns False when skipped.
+               deletes: DataFrame | None = None, combine: dict | None = None) -> int | None:
+        """Apply one batch and commit it as a new version.
+
+        Returns the number of rows in the batch, or None for a replayed batch.
 
         * Rows replace the stored row with the same key (nulls in keys match).
         * With ``order_by`` a stored row survives when it is strictly newer,
@@ -114,23 +116,23 @@ class KeyedStore:
           stored cursor stay as they are.
         """
         last = self.last_commit()
-        if batch_id is not None and last is not None and last.get("batch_id") is not None \
-                and batch_id <= last["batch_id"]:
-            return False
+        if self.is_replay(batch_id):
+            return None
         tagged = rows.withColumn(_BUCKET, self._bucket_of(self.group_key)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return self._apply(tagged, rows, last, batch_id, cursor, order_by, deletes, combine)
         finally:
             tagged.unpersist()
 
-    def _apply(self, tagged, rows, last, batch_id, cursor, order_by, deletes, combine) -> bool:
+    def _apply(self, tagged, rows, last, batch_id, cursor, order_by, deletes, combine) -> int:
+        count = tagged.count()
         touched_df = tagged.select(_BUCKET)
         if deletes is not None:
             deletes = deletes.select(*self.key).withColumn(_BUCKET, self._bucket_of(self.group_key))
             touched_df = touched_df.unionByName(deletes.select(_BUCKET))
         touched = sorted(r[0] for r in touched_df.distinct().collect())
         if not touched:
-            return False
+            return 0
         data_cols = rows.columns
         version = 1 if last is None else last["version"] + 1
         if last is not None:
@@ -156,7 +158,7 @@ class KeyedStore:
             "schema": json.dumps(json.loads(rows.schema.json())),
             "buckets": {str(b): p for b, p in sorted(buckets.items())},
         })
-        return True
+        return count
 
     def _written_buckets(self, folder: str, schema: StructType) -> set[int]:
         """Buckets that have files in a freshly written version (a bucket whose
