@@ -24,6 +24,10 @@ def kmeans(points: DataFrame, seeds, lat: str = "lat", lng: str = "lng", max_rou
     assignment changes or ``max_rounds``.  Returns ``(centres, counts,
     rounds)`` with ``centres`` as ``{id: (lat, lng)}`` and ``counts`` as the
     points assigned in the last round.
+
+    An unchanged assignment is recognised by unchanged per-centre point
+    counts and coordinate sums, which one aggregation pass per round gives;
+    only a swap of points with exactly equal sums could go unnoticed.
     """
     pts = points.select(F.col(lat).cast("double").alias("lat"), F.col(lng).cast("double").alias("lng")).checkpoint()
     centres = {cid: (clat, clng) for cid, clat, clng in seeds}
@@ -33,18 +37,16 @@ def kmeans(points: DataFrame, seeds, lat: str = "lat", lng: str = "lng", max_rou
     for rounds in range(1, max_rounds + 1):
         listed = [(cid, c[0], c[1]) for cid, c in sorted(centres.items())]
         cur = nearest(F.col("lat"), F.col("lng"), listed, metric="euclidean").getField("id")
-        before = nearest(F.col("lat"), F.col("lng"), previous, metric="euclidean").getField("id") \
-            if previous is not None else F.lit(None)
-        agg = (pts.select(cur.alias("c"), before.alias("p"), "lat", "lng")
-               .groupBy("c").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"),
-                                 F.count(F.lit(1)).alias("n"), F.count_if(F.col("c") != F.col("p")).alias("moved"))
+        agg = (pts.select(cur.alias("c"), "lat", "lng")
+               .groupBy("c").agg(F.sum("lat").alias("slat"), F.sum("lng").alias("slng"),
+                                 F.count(F.lit(1)).alias("n"))
                .collect())
-        counts = {r["c"]: r["n"] for r in agg}
-        moved = sum(r["moved"] for r in agg)
-        if previous is not None and moved == 0:
+        stats = {r["c"]: (r["n"], r["slat"], r["slng"]) for r in agg}
+        counts = {c: v[0] for c, v in stats.items()}
+        if previous is not None and stats == previous:
             break
-        previous = listed
+        previous = stats
         centres = dict(centres)
-        for r in agg:
-            centres[r["c"]] = (r["lat"], r["lng"])
+        for c, (n, slat, slng) in stats.items():
+            centres[c] = (slat / n, slng / n)
     return centres, counts, rounds

@@ -12,7 +12,11 @@ from .latest import latest_per_key
 
 
 def latest_ping(pings: DataFrame) -> DataFrame:
-    """Each rider's newest ping: greatest ``update_timestamp``, ties by greatest id."""
+    """Each rider's newest ping: greatest ``update_timestamp``, ties by greatest id.
+
+    Repeated deliveries of a ping are identical rows that tie, so the log
+    needs no de-duplication first.
+    """
     return latest_per_key(pings, "rider_id", ["update_timestamp", "id"])
 
 

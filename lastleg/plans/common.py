@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.exprs import full_name, ts_literal
+from ..functions.exprs import full_name, on_day, ts_literal
 from ..operators.latest import current_versions, distinct_by
 from ..sources.tables import Tables
 
@@ -60,9 +60,27 @@ def riders_dim(t: Tables, prefix: str = "r_") -> DataFrame:
     )
 
 
-def current_orders(t: Tables) -> DataFrame:
-    """The current version of every order in the change log."""
-    return current_versions(t.delivery_orders)
+def current_orders(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """The current version of every order in the change log, or of the orders in ``ids`` (column ``id``).
+
+    Restricting by ids first means only those orders' versions are shuffled
+    to find the newest one.
+    """
+    log = t.delivery_orders
+    if ids is not None:
+        log = log.join(ids.select("id").distinct(), "id", "left_semi")
+    return current_versions(log)
+
+
+def current_orders_on_day(t: Tables, ts: str, day) -> DataFrame:
+    """Current orders whose ``ts`` falls on ``day``.
+
+    An order whose current version falls on the day has some version that
+    does, so the log is first narrowed to the ids with a version on the day
+    (a range scan Parquet can push down); the result is exact.
+    """
+    candidates = t.delivery_orders.where(on_day(ts, day)).select("id")
+    return current_orders(t, candidates).where(on_day(ts, day))
 
 
 def unique_calls(t: Tables) -> DataFrame:

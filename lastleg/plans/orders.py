@@ -26,7 +26,7 @@ from ..operators.aggregates import call_stats
 from ..operators.latest import current_versions
 from ..operators.positions import latest_fresh_ping
 from ..sources.tables import Tables
-from .common import as_datetime, clock, current_orders, outlets_dim, riders_dim, unique_calls, unique_pings, zones_dim
+from .common import as_datetime, clock, current_orders, outlets_dim, riders_dim, unique_calls, zones_dim
 
 #: Chains left out of the stage-time plausibility view.
 CLEAN_EXCLUDED_CHAINS = (85, 1662, 1717)
@@ -150,7 +150,9 @@ def order_sla_view(t: Tables, as_of=REFERENCE_CLOCK, versions: DataFrame | None
     v = _latest_passing(v)
     v = v.join(r, v.rider_id == r.r_id, "left")
     calls = calls if calls is not None else unique_calls(t)
-    calls = calls.join(v.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    # Only the calls of orders that can be in the view; the keys come from the
+    # day's versions (a pushed-down range scan), not from the finished view.
+    calls = calls.join(o.select(F.col("id").alias("order_id")).distinct(), "order_id", "left_semi")
     stats = call_stats(calls)
     v = v.join(stats, v.id == stats.order_id, "left")
     pickup_sla = F.coalesce(F.col("s_pickup_sla"), F.lit(DEFAULT_PICKUP_SLA))
@@ -289,7 +291,7 @@ def otp_verification_view(t: Tables, as_of=REFERENCE_CLOCK, cursor=None) -> Data
     as_of = as_datetime(as_of)
     now = clock(as_of)
     c = t.code_checks
-    o = current_orders(t).where(F.col("fixes").isNotNull())
+    o = current_orders(t, c.select(F.col("order_id").alias("id"))).where(F.col("fixes").isNotNull())
     s = outlets_dim(t)
     z = zones_dim(t)
     r = riders_dim(t).where(F.col("r_has_profile"))
@@ -361,9 +363,10 @@ def order_monitor_view(t: Tables, as_of=REFERENCE_CLOCK, versions: DataFrame | N
     v = _latest_passing(o.join(r, o.rider_id == r.r_id).join(z, o.cluster_id == z.z_id))
     s = outlets_dim(t)
     v = v.join(s, v.seller_id == s.s_id, "left")
-    pings = pings if pings is not None else unique_pings(t)
-    fresh = latest_fresh_ping(pings.join(v.select("rider_id").distinct(), "rider_id", "left_semi"),
-                              as_of, MONITOR_FRESHNESS)
+    # Top-1 needs no de-duplication (copies tie), so the freshness range
+    # reaches the ping scan and only the last minutes of pings are read.
+    pings = pings if pings is not None else t.rider_pings
+    fresh = latest_fresh_ping(pings, as_of, MONITOR_FRESHNESS)
     fresh = fresh.select(F.col("rider_id").alias("p_rider_id"),
                          F.col("update_timestamp").alias("ld_update_timestamp"),
                          geo_point("latitude", "longitude").alias("rider_location"))

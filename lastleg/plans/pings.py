@@ -26,7 +26,7 @@ GEOFENCE_M = 10_000.0
 
 def latest_ping_view(t: Tables) -> DataFrame:
     """Every rider's newest ping over all history (repeated rows count once)."""
-    p = positions.latest_ping(unique_pings(t))
+    p = positions.latest_ping(t.rider_pings)
     return p.select("rider_id", F.col("id").alias("ping_id"), "update_timestamp", "latitude", "longitude")
 
 
@@ -37,7 +37,7 @@ def latest_ping(spark, root: str) -> DataFrame:
 
 def latest_fresh_ping_view(t: Tables, as_of=REFERENCE_CLOCK, max_age: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Newest ping per rider, for riders whose newest ping is at most ``max_age`` old."""
-    p = positions.latest_fresh_ping(unique_pings(t), as_datetime(as_of), max_age)
+    p = positions.latest_fresh_ping(t.rider_pings, as_datetime(as_of), max_age)
     return p.select("rider_id", F.col("id").alias("ping_id"), "update_timestamp",
                     geo_point("latitude", "longitude").alias("rider_location"))
 
@@ -49,7 +49,7 @@ def latest_fresh_ping(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
 
 def last_ping_today_view(t: Tables, as_of=REFERENCE_CLOCK) -> DataFrame:
     """Each rider's ping of the day with the greatest id (arrival order, not fix time)."""
-    p = positions.last_ping_today(unique_pings(t), as_datetime(as_of))
+    p = positions.last_ping_today(t.rider_pings, as_datetime(as_of))
     return p.select("rider_id", F.col("id").alias("ping_id"), "update_timestamp",
                     F.col("latitude").alias("rider_lat"), F.col("longitude").alias("rider_lng"),
                     geo_point("latitude", "longitude").alias("rider_location"))
@@ -77,7 +77,7 @@ def rider_location_view(t: Tables, pings: DataFrame | None = None) -> DataFrame:
     and at least one duty session); a rider lacking any part gets nulls in
     all of it.
     """
-    pos = positions.latest_ping(pings if pings is not None else unique_pings(t))
+    pos = positions.latest_ping(pings if pings is not None else t.rider_pings)
     r = riders_dim(t).where(F.col("r_has_profile"))
     z = zones_dim(t)
     sess = positions.latest_session(t.duty_sessions).withColumnRenamed("rider_id", "sess_rider_id")

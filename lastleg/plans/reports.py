@@ -298,7 +298,7 @@ def rider_issue_counts(spark, root: str) -> DataFrame:
 
 
 def _checks_with_orders(t: Tables) -> DataFrame:
-    o = current_orders(t).select(F.col("id").alias("order_id"), "rider_id", "cluster_id", "scheduled_time",
+    o = current_orders(t, t.code_checks.select(F.col("order_id").alias("id"))).select(F.col("id").alias("order_id"), "rider_id", "cluster_id", "scheduled_time",
                                  F.col("fixes").getField("delivered_lat").alias("drop_lat"),
                                  F.col("fixes").getField("delivered_lng").alias("drop_lng"))
     return t.code_checks.join(o, "order_id")

@@ -15,7 +15,7 @@ from ..operators import aggregates
 from ..operators.latest import latest_per_key
 from ..operators.positions import last_ping_today
 from ..sources.tables import Tables
-from .common import as_datetime, clock, current_orders, outlets_dim, riders_dim, unique_pings, zones_dim
+from .common import as_datetime, clock, current_orders, current_orders_on_day, outlets_dim, riders_dim, zones_dim
 from .pings import scorecard_distance_m
 
 #: Zones left out of the attendance view by id.
@@ -35,7 +35,7 @@ def _day_marks(marks: DataFrame) -> DataFrame:
 
 def todays_orders(t: Tables, as_of) -> DataFrame:
     """Current orders scheduled on ``as_of``'s UTC day."""
-    return current_orders(t).where(on_day("scheduled_time", as_datetime(as_of).date()))
+    return current_orders_on_day(t, "scheduled_time", as_datetime(as_of).date())
 
 
 def rider_order_counts_view(t: Tables, as_of=REFERENCE_CLOCK) -> DataFrame:
@@ -153,7 +153,7 @@ def rider_performance_view(t: Tables, as_of=REFERENCE_CLOCK, city: str = SCORECA
     marks = _day_marks(t.attendance_marks.where(F.col("attendancedate") == F.lit(day))).select(
         F.col("rider_id").alias("m_rider_id"), F.col("status").alias("m_status"), "total_working_hours")
     load = cluster_load_view(t, as_of, city).withColumnRenamed("cluster_id", "l_cluster_id")
-    ping = last_ping_today(unique_pings(t), as_of).select(
+    ping = last_ping_today(t.rider_pings, as_of).select(
         F.col("rider_id").alias("p_rider_id"), F.col("latitude").alias("rider_lat"),
         F.col("longitude").alias("rider_lng"))
     v = (v.join(counts, v.r_id == counts.c_rider_id, "left")
