@@ -1,0 +1,144 @@
+"""Two ways of keeping a keyed view current besides file streams.
+
+* :class:`IncrementalViewJob` reads the rows of a change table committed
+  after the stored cursor (optionally re-reading a small overlap, which the
+  keyed upsert makes harmless), builds the view from them and upserts it.
+  The new cursor is committed together with the data, after it is written,
+  so a failed write never advances it.
+* :class:`RefreshJob` recomputes a clock-dependent view (attendance,
+  scorecard, tickets, delivery-code ages) on every tick of Spark's ``rate``
+  source and upserts it; keys that drop out of the view stay as they were.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.exprs import ts_literal
+from ..plans import orders, riders, shipments, tickets
+from ..sinks.keyed_store import KeyedStore
+from ..sinks.status import record_status, status_store
+from ..sources.tables import Tables
+from .runner import start_batches
+
+
+class IncrementalViewJob:
+    """A view of a change table kept current by cursor-based incremental reads.
+
+    ``build(tables, as_of, changed)`` returns the view rows for the changed
+    input rows.  ``first_lookback`` sets the cursor of the very first run
+    relative to its clock (``None``: midnight of the clock's day).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, folder: str, name: str, source: str,
+                 build: Callable[[Tables, datetime, DataFrame], DataFrame], key, order_by=None,
+                 first_lookback: timedelta | None = timedelta(minutes=5), inclusive: bool = False,
+                 overlap: timedelta = timedelta(0), ts: str = "last_updated"):
+        self.spark, self.root, self.name, self.source, self.build = spark, root, name, source, build
+        self.order_by, self.first_lookback, self.inclusive, self.overlap, self.ts = \
+            order_by, first_lookback, inclusive, overlap, ts
+        self.store = KeyedStore(spark, f"{folder}/view", key, buckets=16)
+        self.status = status_store(spark, f"{folder}/_status")
+
+    def _start_cursor(self, as_of: datetime) -> datetime:
+        stored = self.store.cursor()
+        if stored is not None:
+            return datetime.fromisoformat(stored) - self.overlap
+        if self.first_lookback is None:
+            return datetime(as_of.year, as_of.month, as_of.day)
+        return as_of - self.first_lookback
+
+    def run_once(self, as_of: datetime | None = None) -> int:
+        """One refresh: read, build, upsert, then commit the cursor with the data."""
+        as_of = as_of or datetime.utcnow()
+        cursor = self._start_cursor(as_of)
+        t = Tables(self.spark, self.root)
+        c = ts_literal(cursor)
+        changed = t[self.source].where(F.col(self.ts) >= c if self.inclusive else F.col(self.ts) > c)
+        newest = changed.agg(F.max(self.ts)).first()[0]
+        if newest is None:
+            return 0
+        last = self.store.last_commit()
+        batch_id = 0 if last is None or last.get("batch_id") is None else last["batch_id"] + 1
+        view = self.build(t, as_of, changed)
+        rows = self.store.upsert(view, batch_id=batch_id, cursor=max(newest, cursor).isoformat(sep=" "),
+                                 order_by=self.order_by) or 0
+        if rows:
+            record_status(self.status, self.name, as_of, rows, len(view.columns), batch_id)
+        return rows
+
+
+def order_view_jobs(spark: SparkSession, root: str, folder: str) -> dict[str, IncrementalViewJob]:
+    """The incremental order and shipment views with their first look-backs."""
+    def job(name, build, key, **kw):
+        return IncrementalViewJob(spark, root, f"{folder}/{name}", name, kw.pop("source", "delivery_orders"),
+                                  build, key, **kw)
+    return {
+        "order_monitor": job("order_monitor", lambda t, a, c: orders.order_monitor_view(t, a, versions=c),
+                             "order_id", order_by=["last_updated"]),
+        "clean_orders": job("clean_orders", lambda t, a, c: orders.clean_orders_view(t, a, versions=c),
+                            "order_id", order_by=["last_updated"], first_lookback=None),
+        "slot_tracker": job("slot_tracker", lambda t, a, c: orders.slot_tracker_view(t, versions=c),
+                            "order_id", order_by=["last_updated"], first_lookback=None, inclusive=True),
+        "location_audit": job("location_audit", lambda t, a, c: orders.location_audit_view(t, versions=c),
+                              "order_id", order_by=["last_updated"]),
+        "shipment_lifecycle": job("shipment_lifecycle",
+                                  lambda t, a, c: shipments.shipment_lifecycle_view(t, shipments=c),
+                                  "delivery_request_id", order_by=["last_updated"],
+                                  first_lookback=timedelta(days=1), source="shipments"),
+    }
+
+
+class RefreshJob:
+    """A clock-dependent view recomputed and upserted on every tick.
+
+    ``build(tables, as_of, previous)`` builds the view at a clock, given the
+    clock of the previous refresh (None at first); ``clock()`` gives the
+    clock of a tick (default: the current UTC time).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, folder: str, name: str,
+                 build: Callable[[Tables, datetime, datetime | None], DataFrame], key,
+                 clock: Callable[[], datetime] | None = None):
+        self.spark, self.root, self.folder, self.name, self.build = spark, root, folder, name, build
+        self.clock = clock or datetime.utcnow
+        self.store = KeyedStore(spark, f"{folder}/view", key, buckets=16)
+        self.status = status_store(spark, f"{folder}/_status")
+
+    def process(self, ticks: DataFrame, batch_id: int) -> None:
+        if self.store.is_replay(batch_id):
+            return
+        as_of = self.clock()
+        previous = self.store.cursor()
+        previous = datetime.fromisoformat(previous) if previous else None
+        view = self.build(Tables(self.spark, self.root), as_of, previous)
+        rows = self.store.upsert(view, batch_id=batch_id, cursor=as_of.isoformat(sep=" "))
+        if rows:
+            record_status(self.status, self.name, as_of, rows, len(view.columns), batch_id)
+
+    def start(self, period: str = "60 seconds"):
+        ticks = self.spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+        return start_batches(ticks, self.folder, self.process, trigger={"processingTime": period})
+
+
+def clock_view_jobs(spark: SparkSession, root: str, folder: str, clock=None) -> dict[str, RefreshJob]:
+    """The clock-dependent views: attendance, scorecard, delivery codes (60 s) and tickets (180 s)."""
+    def job(name, build, key):
+        return RefreshJob(spark, root, f"{folder}/{name}", name, build, key, clock)
+    return {
+        "rider_attendance": job("rider_attendance", lambda t, a, p: riders.rider_attendance_view(t, a),
+                                ["rider_id", "order_date"]),
+        "rider_performance": job("rider_performance", lambda t, a, p: riders.rider_performance_view(t, a), "rider_id"),
+        # Delivery codes: after the first refresh, re-read changed checks and today's open ones.
+        "otp_verification": job("otp_verification", lambda t, a, p: orders.otp_verification_view(t, a, cursor=p),
+                                "order_id"),
+        "ticket_monitor": job("ticket_monitor", lambda t, a, p: tickets.ticket_monitor_view(t, a), "ticket_id"),
+    }
+
+#: Refresh period of each clock-dependent view.
+REFRESH_PERIODS = {"rider_attendance": "60 seconds", "rider_performance": "60 seconds",
+                   "otp_verification": "60 seconds", "ticket_monitor": "180 seconds"}
