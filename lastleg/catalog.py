@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import geo, model, orders, pings, publish, reports, riders, shipments, tickets
+from .plans import geo, kpis, model, orders, pings, publish, reports, riders, shipments, tickets
 from .streaming import events, views
 
 BATCH = {
@@ -27,6 +27,7 @@ BATCH = {
         reports.code_verification_rate, reports.verification_distance_outliers, reports.order_stage_distances,
         reports.pickup_address_drift, reports.stage_duration_quantiles,
         geo.nearest_zone_mismatch,
+        kpis.rider_daily_kpis, kpis.zone_hourly_supply_demand, kpis.stale_open_orders,
     )
 }
 

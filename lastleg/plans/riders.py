@@ -162,7 +162,7 @@ def rider_performance_view(t: Tables, as_of=REFERENCE_CLOCK, city: str = SCORECA
          .join(load, v.z_id == load.l_cluster_id, "left")
          .join(ping, v.r_id == ping.p_rider_id, "left"))
     if team_leads is not None:
-        leads = F.broadcast(team_leads.select(F.lower("cluster_name").alias("t_name"), "team_lead"))
+        leads = team_leads.select(F.lower("cluster_name").alias("t_name"), "team_lead")
         v = v.join(leads, F.lower(v.z_cluster_name) == leads.t_name, "left")
         lead = F.col("team_lead")
     else:
