@@ -13,12 +13,15 @@ newer than the last committed one is skipped, so a replayed micro-batch
 changes nothing, and the stored cursor never moves backwards.
 
 The commit log is itself a small table written by Spark, so the store works
-on any file system Spark can write to (local, HDFS, object stores).
+on any file system Spark can write to (local, HDFS, object stores).  Every
+write attempt uses a fresh folder, so a write interrupted by a lost executor
+or driver leaves only unreferenced files and the retry proceeds.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -79,7 +82,8 @@ class KeyedStore:
 
     def _write_commit(self, record: dict) -> None:
         df = self.spark.createDataFrame([(json.dumps(record),)], "record string")
-        df.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/v={record['version']:08d}")
+        attempt = uuid.uuid4().hex[:12]
+        df.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/v={record['version']:08d}-{attempt}")
         self._last, self._loaded = record, True
 
     # ------------------------------------------------------------ reading
@@ -143,7 +147,9 @@ class KeyedStore:
         else:
             carried, old = {}, None
         merged = self._merge(old, tagged.select(*data_cols, _BUCKET), order_by, deletes, combine)
-        out = f"v={version:08d}"
+        # A fresh folder per attempt: a retry after a failed write never meets
+        # the leftovers of the failed one, which no commit points to.
+        out = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
         merged.write.mode("errorifexists").partitionBy(_BUCKET).parquet(f"{self.path}/{out}")
         written = self._written_buckets(f"{self.path}/{out}", merged.schema)
         buckets = {b: p for b, p in carried.items() if b not in touched}
