@@ -64,8 +64,13 @@ def current_orders(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """The current version of every order in the change log, or of the orders in ``ids`` (column ``id``).
 
     Restricting by ids first means only those orders' versions are shuffled
-    to find the newest one.
+    to find the newest one.  When the tables carry a maintained
+    ``current_orders`` table (see :class:`lastleg.streaming.refresh.CurrentOrdersJob`)
+    it is read instead, and no window over the change log is needed.
     """
+    if t.has_override("current_orders"):
+        current = t["current_orders"]
+        return current if ids is None else current.join(ids.select("id").distinct(), "id", "left_semi")
     log = t.delivery_orders
     if ids is not None:
         log = log.join(ids.select("id").distinct(), "id", "left_semi")

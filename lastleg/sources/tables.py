@@ -81,10 +81,12 @@ class Tables:
         self.root = root
         self._loader = loader or (lambda name: parquet_table(spark, root, name))
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._read: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._loader(name)
+            self._read.add(name)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -92,8 +94,12 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def has_override(self, name: str) -> bool:
+        """True when ``name`` was supplied as a DataFrame rather than read from the source."""
+        return name in self._frames and name not in self._read
+
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A copy in which the named tables are replaced."""
-        merged = dict(self._frames)
+        merged = {k: v for k, v in self._frames.items() if k not in self._read}
         merged.update(frames)
         return Tables(self.spark, self.root, self._loader, merged)

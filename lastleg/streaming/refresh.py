@@ -72,6 +72,38 @@ class IncrementalViewJob:
         return rows
 
 
+class CurrentOrdersJob:
+    """The current version of every order, maintained from the change log.
+
+    The cursor is the log position (``change_id``), not the commit time, so a
+    version that arrives late is still read; the keyed upsert keeps the
+    newest ``last_updated`` (then ``change_id``), so the stored table is what
+    a window over the whole log would give, at the cost of reading only the
+    new part of the log.  Pass it to the plans as
+    ``Tables.with_tables(current_orders=job.read())``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, folder: str, buckets: int = 64):
+        self.spark, self.root = spark, root
+        self.store = KeyedStore(spark, f"{folder}/view", "id", buckets=buckets)
+
+    def run_once(self) -> int:
+        last = self.store.last_commit()
+        cursor = None if last is None or last.get("cursor") is None else int(last["cursor"])
+        log = Tables(self.spark, self.root).delivery_orders
+        changed = log if cursor is None else log.where(F.col("change_id") > cursor)
+        newest = changed.agg(F.max("change_id")).first()[0]
+        if newest is None:
+            return 0
+        batch_id = 0 if last is None or last.get("batch_id") is None else last["batch_id"] + 1
+        # The cursor is stored as text; zero-padding keeps its text order numeric.
+        return self.store.upsert(changed, batch_id=batch_id, cursor=f"{newest:020d}",
+                                 order_by=["last_updated", "change_id"]) or 0
+
+    def read(self) -> DataFrame:
+        return self.store.read()
+
+
 def order_view_jobs(spark: SparkSession, root: str, folder: str) -> dict[str, IncrementalViewJob]:
     """The incremental order and shipment views with their first look-backs."""
     def job(name, build, key, **kw):

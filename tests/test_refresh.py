@@ -54,3 +54,19 @@ def test_conform_declares_field_kinds(spark):
     meta = {f.name: f.metadata for f in out.schema.fields}
     assert meta["rider_location"] == {"kind": "geo_point"}
     assert out.columns == view.columns
+
+
+def test_maintained_current_orders_give_the_same_reports(spark):
+    from lastleg.plans import reports, riders
+    from lastleg.sources.tables import Tables
+    from lastleg.streaming.refresh import CurrentOrdersJob
+
+    root = tables("sf0.001")
+    job = CurrentOrdersJob(spark, root, tempfile.mkdtemp(prefix="cur-"), buckets=8)
+    assert job.run_once() > 0
+    assert job.run_once() == 0
+    base = Tables(spark, root)
+    kept = base.with_tables(current_orders=job.read())
+    for view in (reports.payment_mode_daily_view, reports.order_lifecycle_funnel_view, riders.issue_pivot_view):
+        a, b = view(base), view(kept)
+        assert rows(a, a.columns) == rows(b, b.columns)
