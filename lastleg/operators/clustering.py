@@ -1,18 +1,43 @@
 """K-means over a table of points, seeded with given centres.
 
-Each round is one distributed pass: every point is assigned to its nearest
-centre (centres inlined as literals, see :mod:`.nearest`), and per-centre
-sums are combined on the map side.  Only the k new centres come back to the
-driver.  The points are checkpointed once, so the rounds do not recompute
-their lineage.
+Each round is one distributed pass: every task assigns its points to the
+nearest centre with vectorised numpy over Arrow batches and emits one partial
+(count, sums) row per centre; Spark adds the partials up.  Only the k new
+centres come back to the driver.  The points are checkpointed once, so the
+rounds do not recompute their lineage.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .nearest import nearest
+PARTIAL_SCHEMA = "c bigint, n bigint, slat double, slng double"
+
+
+def _partial_sums(ids: np.ndarray, clat: np.ndarray, clng: np.ndarray):
+    """A ``mapInPandas`` function: per-centre counts and coordinate sums of a task's points.
+
+    Ties go to the lower centre id: ids are sorted and ``argmin`` keeps the
+    first minimum.
+    """
+    def run(batches):
+        n = np.zeros(len(ids), dtype=np.int64)
+        slat = np.zeros(len(ids))
+        slng = np.zeros(len(ids))
+        for b in batches:
+            lat = b["lat"].to_numpy(dtype=float)[:, None]
+            lng = b["lng"].to_numpy(dtype=float)[:, None]
+            d = np.sqrt((lat - clat[None, :]) ** 2 + (lng - clng[None, :]) ** 2)
+            k = np.argmin(d, axis=1)
+            n += np.bincount(k, minlength=len(ids))
+            slat += np.bincount(k, weights=lat[:, 0], minlength=len(ids))
+            slng += np.bincount(k, weights=lng[:, 0], minlength=len(ids))
+        hit = n > 0
+        yield pd.DataFrame({"c": ids[hit], "n": n[hit], "slat": slat[hit], "slng": slng[hit]})
+    return run
 
 
 def kmeans(points: DataFrame, seeds, lat: str = "lat", lng: str = "lng", max_rounds: int = 50):
@@ -35,11 +60,13 @@ def kmeans(points: DataFrame, seeds, lat: str = "lat", lng: str = "lng", max_rou
     counts: dict = {}
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        listed = [(cid, c[0], c[1]) for cid, c in sorted(centres.items())]
-        cur = nearest(F.col("lat"), F.col("lng"), listed, metric="euclidean").getField("id")
-        agg = (pts.select(cur.alias("c"), "lat", "lng")
-               .groupBy("c").agg(F.sum("lat").alias("slat"), F.sum("lng").alias("slng"),
-                                 F.count(F.lit(1)).alias("n"))
+        order = sorted(centres)
+        ids = np.array(order, dtype=np.int64)
+        clat = np.array([centres[c][0] for c in order], dtype=float)
+        clng = np.array([centres[c][1] for c in order], dtype=float)
+        agg = (pts.mapInPandas(_partial_sums(ids, clat, clng), PARTIAL_SCHEMA)
+               .groupBy("c").agg(F.sum("slat").alias("slat"), F.sum("slng").alias("slng"),
+                                 F.sum("n").alias("n"))
                .collect())
         stats = {r["c"]: (r["n"], r["slat"], r["slng"]) for r in agg}
         counts = {c: v[0] for c, v in stats.items()}

@@ -4,6 +4,7 @@ record per run, and views turned into JSON documents."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,17 +51,24 @@ def publish_view(store: KeyedStore, status: KeyedStore, name: str, view: DataFra
     return rows
 
 
-def publish_all(spark: SparkSession, root: str, folder: str, as_of=REFERENCE_CLOCK) -> DataFrame:
-    """Run every view once over the whole input as one batch; return the status records."""
+def publish_all(spark: SparkSession, root: str, folder: str, as_of=REFERENCE_CLOCK, parallel: int = 4) -> DataFrame:
+    """Run every view once over the whole input as one batch; return the status records.
+
+    The views are independent, so up to ``parallel`` of them are submitted at
+    once; Spark schedules their jobs side by side on the cluster.
+    """
     as_of = as_datetime(as_of)
-    t = Tables(spark, root)
     status = status_store(spark, f"{folder}/_status")
-    records = []
-    for name, (build, key, order_by) in VIEWS.items():
+
+    def publish(name):
+        build, key, order_by = VIEWS[name]
         store = KeyedStore(spark, f"{folder}/{name}", key, buckets=16)
-        view = build(t, as_of)
+        view = build(Tables(spark, root), as_of)
         rows = write_batch(store, name, view, order_by)
-        records.append((name, as_of, rows or 0, len(view.columns)))
+        return name, as_of, rows or 0, len(view.columns)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        records = list(pool.map(publish, VIEWS))
     record_statuses(status, records)
     return read_status(status)
 

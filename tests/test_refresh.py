@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from lastleg import REFERENCE_CLOCK
 from lastleg.plans import orders
 from lastleg.sinks.schemas import conform, declared_schema
-from lastleg.streaming.refresh import RefreshJob, clock_view_jobs, order_view_jobs
+from lastleg.streaming.refresh import clock_view_jobs, order_view_jobs
 
 from .conftest import tables
 
