@@ -38,9 +38,9 @@ def todays_orders(t: Tables, as_of) -> DataFrame:
     return current_orders_on_day(t, "scheduled_time", as_datetime(as_of).date())
 
 
-def rider_order_counts_view(t: Tables, as_of=REFERENCE_CLOCK) -> DataFrame:
+def rider_order_counts_view(t: Tables, as_of=REFERENCE_CLOCK, today: DataFrame | None = None) -> DataFrame:
     """Per rider: today's orders and how many were cancelled or rejected."""
-    return aggregates.rider_order_counts(todays_orders(t, as_of))
+    return aggregates.rider_order_counts(today if today is not None else todays_orders(t, as_of))
 
 
 def rider_order_counts(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
@@ -48,23 +48,25 @@ def rider_order_counts(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
     return rider_order_counts_view(Tables(spark, root), as_of)
 
 
-def eligible_load_orders(t: Tables, as_of, city: str = SCORECARD_CITY) -> DataFrame:
+def eligible_load_orders(t: Tables, as_of, city: str = SCORECARD_CITY, today: DataFrame | None = None) -> DataFrame:
     """Today's orders that count toward a zone's load.
 
     Zone in the city and not a test or hub zone; not e-commerce; outlet of a
     chain other than 85 with a name that does not mention 'reverse'; status
     0-6 or 8.
     """
-    o = todays_orders(t, as_of).where((F.col("source") != 9) & F.col("status").isin(0, 1, 2, 3, 4, 5, 6, 8))
+    today = today if today is not None else todays_orders(t, as_of)
+    o = today.where((F.col("source") != 9) & F.col("status").isin(0, 1, 2, 3, 4, 5, 6, 8))
     z = zones_dim(t).where((F.col("z_city") == city) & contains_none("z_cluster_name", ["test", "hub"]))
     s = outlets_dim(t).where((F.col("s_chain_id") != 85) & F.col("s_outlet_name").isNotNull()
                              & contains_none("s_outlet_name", ["reverse"]))
     return o.join(z, o.cluster_id == z.z_id, "left_semi").join(s, o.seller_id == s.s_id, "left_semi")
 
 
-def cluster_load_view(t: Tables, as_of=REFERENCE_CLOCK, city: str = SCORECARD_CITY) -> DataFrame:
+def cluster_load_view(t: Tables, as_of=REFERENCE_CLOCK, city: str = SCORECARD_CITY,
+                      today: DataFrame | None = None) -> DataFrame:
     """Per zone: today's eligible orders, distinct riders and orders per rider."""
-    return aggregates.cluster_load(eligible_load_orders(t, as_of, city))
+    return aggregates.cluster_load(eligible_load_orders(t, as_of, city, today))
 
 
 def cluster_load(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
@@ -147,12 +149,15 @@ def rider_performance_view(t: Tables, as_of=REFERENCE_CLOCK, city: str = SCORECA
     r = riders_dim(t).where((F.col("r_status") == 1) & contains_none("r_first_name", ["dummy"]))
     z = zones_dim(t).where((F.col("z_city") == city) & contains_none("z_cluster_name", ["test", "hub"]))
     v = r.join(z, r.r_cluster_id == z.z_id)
-    counts = rider_order_counts_view(t, as_of).withColumnRenamed("rider_id", "c_rider_id")
+    # Today's current orders feed both the rider's counts and the zone's load:
+    # built once, so both branches share one shuffle of the change log.
+    today = todays_orders(t, as_of)
+    counts = rider_order_counts_view(t, as_of, today).withColumnRenamed("rider_id", "c_rider_id")
     open_today = (t.duty_sessions.where(on_day("in_time", day) & F.col("out_time").isNull())
                   .select(F.col("rider_id").alias("o_rider_id")).distinct())
     marks = _day_marks(t.attendance_marks.where(F.col("attendancedate") == F.lit(day))).select(
         F.col("rider_id").alias("m_rider_id"), F.col("status").alias("m_status"), "total_working_hours")
-    load = cluster_load_view(t, as_of, city).withColumnRenamed("cluster_id", "l_cluster_id")
+    load = cluster_load_view(t, as_of, city, today).withColumnRenamed("cluster_id", "l_cluster_id")
     ping = last_ping_today(t.rider_pings, as_of).select(
         F.col("rider_id").alias("p_rider_id"), F.col("latitude").alias("rider_lat"),
         F.col("longitude").alias("rider_lng"))
