@@ -22,9 +22,9 @@ def clock(as_of) -> F.Column:
 
 
 def zones_dim(t: Tables, prefix: str = "z_") -> DataFrame:
-    """Zones with prefixed columns.  The zone table has a fixed, small size, so it is broadcast."""
+    """Zones with prefixed columns.  The planner broadcasts the table from its measured size."""
     z = t.zones
-    return F.broadcast(z.select(*[F.col(c).alias(prefix + c) for c in z.columns]))
+    return z.select(*[F.col(c).alias(prefix + c) for c in z.columns])
 
 
 def outlets_dim(t: Tables, prefix: str = "s_") -> DataFrame:

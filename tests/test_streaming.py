@@ -4,6 +4,7 @@ same view as the batch query.  Replayed and empty batches change nothing."""
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,26 @@ def test_change_log_streams_equal_batch(spark):
                      F.count_if(F.col("status") == 5).alias("delivered")))
     cols = ["cluster_id", "window_start", "window_end", "changes", "orders", "delivered"]
     assert rows(win.windows.read(), cols) == rows(expected, cols)
+
+
+def test_watermark_windows_drop_late_pings(spark):
+    # Hand-built pings of one rider.  The second file moves the watermark
+    # past the first windows, which are then emitted; the third file brings a
+    # ping for one of those closed windows, and it is discarded.
+    root = tempfile.mkdtemp(prefix="wm-")
+    path = os.path.join(root, "rider_pings.parquet")
+    schema = "id bigint, rider_id bigint, latitude decimal(9,6), longitude decimal(9,6), update_timestamp timestamp_ntz"
+    base = __import__("datetime").datetime(2024, 1, 30, 10, 0)
+    minute = __import__("datetime").timedelta(minutes=1)
+    first = [(i, 7, None, None, base + i * minute) for i in range(0, 25, 2)]
+    second = [(101, 7, None, None, base + 60 * minute)]
+    third = [(100, 7, None, None, base + 2 * minute)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(path)
+    for rows_ in (second, third):
+        time.sleep(1.1)
+        spark.createDataFrame(rows_, schema).coalesce(1).write.mode("append").parquet(path)
+    job = events.PingWindowsJob(spark, root, tempfile.mkdtemp(prefix="wmout-"), max_files_per_trigger=1)
+    run(job)
+    got = {r.window_start: r.pings for r in job.read().collect()}
+    assert got[base] == 3
+    assert got[base + 5 * minute] == 2
