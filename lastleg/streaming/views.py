@@ -14,7 +14,7 @@ newest ``last_updated`` seen) never moves backwards.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,13 @@ from ..sources.tables import Tables
 from .runner import run_to_end, start_batches
 
 
+def _utc_now() -> datetime:
+    """The wall clock in UTC as a naive timestamp, like the tables' timestamps."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _clock(as_of) -> datetime:
-    return as_datetime(as_of) if as_of is not None else datetime.utcnow()
+    return as_datetime(as_of) if as_of is not None else _utc_now()
 
 
 def _newest(df: DataFrame, col: str):
@@ -130,7 +135,7 @@ class ShipmentLifecycleJob:
         view = shipments.shipment_lifecycle_view(t, t.shipments.join(ids, "id", "left_semi"))
         rows = write_batch(self.store, self.name, view, None, batch_id, _newest(changed, "changed_at"))
         if rows:
-            record_status(self.status, self.name, datetime.utcnow(), rows, len(view.columns), batch_id)
+            record_status(self.status, self.name, _utc_now(), rows, len(view.columns), batch_id)
 
     def start(self, trigger: dict | None = None):
         s = stream_table(self.spark, self.root, "shipments", self.max_files).select(
