@@ -129,12 +129,16 @@ class KeyedStore:
             tagged.unpersist()
 
     def _apply(self, tagged, rows, last, batch_id, cursor, order_by, deletes, combine) -> int:
-        count = tagged.count()
-        touched_df = tagged.select(_BUCKET)
+        # One job gives both the batch size and the buckets it touches: rows
+        # are counted per bucket (map-side partial counts, at most one row
+        # per bucket reaches the driver).
+        per_bucket = tagged.select(_BUCKET, F.lit(1).alias("n"))
         if deletes is not None:
             deletes = deletes.select(*self.key).withColumn(_BUCKET, self._bucket_of(self.group_key))
-            touched_df = touched_df.unionByName(deletes.select(_BUCKET))
-        touched = sorted(r[0] for r in touched_df.distinct().collect())
+            per_bucket = per_bucket.unionByName(deletes.select(_BUCKET, F.lit(0).alias("n")))
+        stats = per_bucket.groupBy(_BUCKET).agg(F.sum("n").alias("n")).collect()
+        count = sum(int(r["n"]) for r in stats)
+        touched = sorted(r[_BUCKET] for r in stats)
         if not touched:
             return 0
         data_cols = rows.columns
@@ -183,7 +187,8 @@ class KeyedStore:
             old = old.join(deletes.drop(_BUCKET), [old[k].eqNullSafe(deletes[k]) for k in keys], "left_anti")
         if combine:
             both = new if old is None else old.unionByName(new)
-            aggs = [getattr(F, fn)(c).alias(c) for c, fn in combine.items()]
+            # Keep each merged column's type (a sum would widen int to bigint).
+            aggs = [getattr(F, fn)(c).cast(new.schema[c].dataType).alias(c) for c, fn in combine.items()]
             rest = [F.first(c).alias(c) for c in new.columns if c not in combine and c not in keys + [_BUCKET]]
             return both.groupBy(*keys, _BUCKET).agg(*aggs, *rest).select(*new.columns)
         new = new.withColumn(_SRC, F.lit(1))

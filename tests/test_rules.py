@@ -157,3 +157,14 @@ def test_store_keeps_newest_and_ignores_replays(spark, tmp_path):
     assert store.upsert(a.limit(0), batch_id=2) == 0
     assert sorted(map(tuple, store.read().collect()), key=str) == [(1, 10, "a"), (None, 2, "n2")]
     assert store.cursor() == "2024-01-01"
+
+
+def test_store_deletes_and_combines(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path / "v"), "k", buckets=4)
+    rows = spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "k int, n int")
+    assert store.upsert(rows, combine={"n": "sum"}) == 3
+    assert store.upsert(rows.where("k = 1"), combine={"n": "sum"}) == 1
+    gone = spark.createDataFrame([(2,)], "k int")
+    # A batch of deletes alone still commits: the deleted key's bucket is rewritten.
+    assert store.upsert(rows.limit(0), deletes=gone) == 0
+    assert sorted(map(tuple, store.read().collect())) == [(1, 4), (3, 4)]
