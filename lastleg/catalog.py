@@ -28,6 +28,7 @@ BATCH = {
         reports.pickup_address_drift, reports.stage_duration_quantiles,
         geo.nearest_zone_mismatch,
         kpis.rider_daily_kpis, kpis.zone_hourly_supply_demand, kpis.stale_open_orders,
+        kpis.uncovered_zone_hours, reports.chain_daily_scorecard,
     )
 }
 

@@ -1,5 +1,6 @@
 """Operational KPIs built from the same tables: one row per rider and day,
-zone supply against demand per hour, and open orders that stopped moving."""
+zone supply against demand per hour, zone hours with demand and no rider on
+duty, and open orders that stopped moving."""
 
 from __future__ import annotations
 
@@ -52,26 +53,40 @@ def rider_daily_kpis(spark, root: str) -> DataFrame:
     return rider_daily_kpis_view(Tables(spark, root))
 
 
-def zone_hourly_supply_demand_view(t: Tables, as_of=REFERENCE_CLOCK) -> DataFrame:
-    """Per zone and UTC hour: orders scheduled in the hour against riders of the
-    zone on duty at any time in the hour (open sessions run to the clock).
+def _zone_hourly_demand(t: Tables) -> DataFrame:
+    """Orders scheduled per zone and UTC hour."""
+    return (current_orders(t).where(F.col("cluster_id").isNotNull())
+            .groupBy("cluster_id", F.date_trunc("hour", "scheduled_time").cast("timestamp_ntz").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("orders")))
+
+
+def _zone_duty_hours(t: Tables, as_of) -> DataFrame:
+    """(rider, zone, UTC hour) for every hour a rider of a zone is on duty at
+    any time (open sessions run to the clock).
 
     Each session is expanded into the hours it overlaps, so the work grows
     with total duty time, never with pairs of riders.
     """
     now = ts_literal(as_datetime(as_of))
-    demand = (current_orders(t).where(F.col("cluster_id").isNotNull())
-              .groupBy("cluster_id", F.date_trunc("hour", "scheduled_time").cast("timestamp_ntz").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("orders")))
     r = t.riders.where(F.col("cluster_id").isNotNull()).select(F.col("id").alias("rider_id"), "cluster_id")
     end = F.coalesce(F.col("out_time"), F.greatest(now, F.col("in_time")))
     s = t.duty_sessions.where(F.col("out_time").isNull() | (F.col("out_time") >= F.col("in_time")))
     hours = s.select("rider_id", F.explode(F.sequence(
         F.date_trunc("hour", "in_time").cast("timestamp_ntz"), F.date_trunc("hour", end).cast("timestamp_ntz"),
         F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    supply = (hours.join(r, "rider_id").groupBy("cluster_id", "hour")
-              .agg(F.count_distinct("rider_id").alias("riders_on_duty")))
-    v = demand.join(supply, ["cluster_id", "hour"], "full_outer")
+    return hours.join(r, "rider_id")
+
+
+def _zone_hourly_supply(t: Tables, as_of) -> DataFrame:
+    """Distinct riders of each zone on duty at any time in each UTC hour."""
+    return (_zone_duty_hours(t, as_of).groupBy("cluster_id", "hour")
+            .agg(F.count_distinct("rider_id").alias("riders_on_duty")))
+
+
+def zone_hourly_supply_demand_view(t: Tables, as_of=REFERENCE_CLOCK) -> DataFrame:
+    """Per zone and UTC hour: orders scheduled in the hour against riders of the
+    zone on duty at any time in the hour (open sessions run to the clock)."""
+    v = _zone_hourly_demand(t).join(_zone_hourly_supply(t, as_of), ["cluster_id", "hour"], "full_outer")
     orders = F.coalesce("orders", F.lit(0).cast("bigint"))
     riders = F.coalesce("riders_on_duty", F.lit(0).cast("bigint"))
     return v.select("cluster_id", "hour", orders.alias("orders"), riders.alias("riders_on_duty"),
@@ -98,3 +113,18 @@ def stale_open_orders_view(t: Tables, as_of=REFERENCE_CLOCK, stale_after: timede
 def stale_open_orders(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
     """Open orders that stopped moving (see :func:`stale_open_orders_view`)."""
     return stale_open_orders_view(Tables(spark, root), as_of)
+
+
+def uncovered_zone_hours_view(t: Tables, as_of=REFERENCE_CLOCK) -> DataFrame:
+    """Per zone and UTC hour: hours with orders scheduled but no rider of the
+    zone on duty at any time in the hour, with the day and the orders left
+    without a local rider.  An anti join on (zone, hour): both sides are
+    already aggregated, so only one row per zone-hour is shuffled."""
+    covered = _zone_duty_hours(t, as_of).select("cluster_id", "hour").distinct()
+    gaps = _zone_hourly_demand(t).join(covered, ["cluster_id", "hour"], "left_anti")
+    return gaps.select("cluster_id", F.to_date("hour").alias("day"), "hour", "orders")
+
+
+def uncovered_zone_hours(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
+    """Zone hours with demand and no rider on duty (see :func:`uncovered_zone_hours_view`)."""
+    return uncovered_zone_hours_view(Tables(spark, root), as_of)

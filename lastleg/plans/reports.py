@@ -235,6 +235,32 @@ def cancellation_reasons_by_chain(spark, root: str) -> DataFrame:
     return cancellation_reasons_by_chain_view(Tables(spark, root))
 
 
+def chain_daily_scorecard_view(t: Tables) -> DataFrame:
+    """Per chain and order date, in one row: orders, cancellations, the share
+    of orders meeting both the pickup and the delivery SLA, and the mean
+    minutes from order to delivery over delivered orders (null with none).
+
+    One aggregation over current orders joined to their outlet; every figure
+    is a partial-then-final aggregate, so no group is gathered in one task.
+    """
+    o = _with_outlet(t, current_orders(t), ["chain_id", "pickup_sla", "delivered_sla"])
+    met_p = minutes_exact("order_time", "pickup_time") < _pickup_sla()
+    met_d = minutes_exact("order_time", "delivered_time") < F.coalesce("delivered_sla", F.lit(DEFAULT_DELIVERED_SLA))
+    both = F.coalesce(met_p, F.lit(False)) & F.coalesce(met_d, F.lit(False))
+    delivered = (F.col("status") == 5) & F.col("delivered_time").isNotNull()
+    return o.groupBy("chain_id", F.to_date("order_time").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("status") == 302).alias("cancelled"),
+        (F.count_if(both) / F.count(F.lit(1))).alias("sla_met_share"),
+        F.avg(F.when(delivered, minutes_exact("order_time", "delivered_time"))).alias("avg_delivery_minutes"),
+    )
+
+
+def chain_daily_scorecard(spark, root: str) -> DataFrame:
+    """Daily scorecard per chain (see :func:`chain_daily_scorecard_view`)."""
+    return chain_daily_scorecard_view(Tables(spark, root))
+
+
 def top_riders_by_deliveries_view(t: Tables, top: int = 5) -> DataFrame:
     """The ``top`` riders of each zone by delivered orders (ties: lower rider id)."""
     o = current_orders(t).where((F.col("status") == 5) & F.col("cluster_id").isNotNull()
