@@ -54,19 +54,23 @@ class KeyedStore:
 
     # ------------------------------------------------------------ commit log
 
-    def _commits(self) -> list[dict]:
+    def _newest_commit(self) -> dict | None:
+        """The commit record with the highest version.  The log grows by one
+        record per batch, so Spark picks the newest and only that record
+        reaches the driver."""
         try:
-            rows = self.spark.read.json(f"{self.path}/_commits").collect()
+            log = self.spark.read.schema("record string").json(f"{self.path}/_commits")
         except AnalysisException:
-            return []
-        return sorted((json.loads(r["record"]) for r in rows), key=lambda c: c["version"])
+            return None
+        version = F.get_json_object("record", "$.version").cast("long")
+        row = log.agg(F.max_by("record", version).alias("record")).first()
+        return None if row is None or row["record"] is None else json.loads(row["record"])
 
     def last_commit(self) -> dict | None:
         """The newest commit record.  The log is read once per store object;
         each view has a single writer, which keeps it current afterwards."""
         if not self._loaded:
-            commits = self._commits()
-            self._last = commits[-1] if commits else None
+            self._last = self._newest_commit()
             self._loaded = True
         return self._last
 

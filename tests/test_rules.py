@@ -168,3 +168,17 @@ def test_store_deletes_and_combines(spark, tmp_path):
     # A batch of deletes alone still commits: the deleted key's bucket is rewritten.
     assert store.upsert(rows.limit(0), deletes=gone) == 0
     assert sorted(map(tuple, store.read().collect())) == [(1, 4), (3, 4)]
+
+
+def test_store_reopens_at_newest_version(spark, tmp_path):
+    path = str(tmp_path / "v")
+    for i in range(1, 12):
+        store = KeyedStore(spark, path, "k", buckets=2)
+        assert store.upsert(spark.createDataFrame([(i % 3, i)], "k int, n int"), batch_id=i, cursor=f"2024-01-{i:02d} 00:00:00") == 1
+    # A new store object finds the newest of many versions in the commit log.
+    reopened = KeyedStore(spark, path, "k", buckets=2)
+    assert reopened.last_commit()["version"] == 11
+    assert reopened.cursor() == "2024-01-11 00:00:00"
+    assert reopened.upsert(spark.createDataFrame([(0, 0)], "k int, n int"), batch_id=11) is None
+    assert sorted(map(tuple, reopened.read().collect())) == [(0, 9), (1, 10), (2, 11)]
+    assert KeyedStore(spark, str(tmp_path / "none"), "k").last_commit() is None
