@@ -169,10 +169,11 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
             for k, (mask, masks) in enumerate(plan) for change in (masks if changes else [0])])).alias("key")
         ).select("print", "key.part", "key.value")
 
-    # A bucket is compared in pairs only while that makes fewer rows than filing its members under nearby values.
+    # A bucket is compared in pairs only while that makes fewer rows than filing its members under nearby values;
+    # a pair comes from both its ends, and from each part on which it agrees.
     crowds = keys(True).groupBy("part", "value").agg(F.count("*").alias("crowd"))
     probes = cut(keys(True).join(crowds, ["part", "value"]))
-    small = F.col("crowd") <= len(far)
+    small = F.col("crowd") <= len(far) / (2 * len(plan))
     pairs = (probes.where(small).select("part", "value", F.col("print").alias("a"))
              .join(keys(False).withColumnRenamed("print", "b"), ["part", "value"])
              .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
