@@ -185,6 +185,19 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     return pairs.unionByName(tied.where("a != b"))
 
 
+def groups(rows: DataFrame, distance: int) -> DataFrame:
+    """``(print, root, component_id)`` for each fingerprint in ``rows``, which has columns ``doc_id`` and ``print``.
+
+    Fingerprints of one group share ``root``; ``component_id`` is the smallest ``doc_id`` of the group.
+    """
+    prints = cut(rows.groupBy("print").agg(F.min("doc_id").alias("first")))
+    roots = components(near_links(prints.select("print"), distance), "a", "b")
+    member = cut(prints.join(roots, prints["print"] == roots["node"], "left")
+                 .select("print", "first", F.coalesce("root", "print").alias("root")))
+    smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))
+    return member.join(smallest, "root").select("print", "root", "component_id")
+
+
 def near_duplicates(documents: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` of every row of ``documents``.
 
@@ -193,13 +206,16 @@ def near_duplicates(documents: DataFrame, words: int = 3, distance: int = 2) ->
     among all documents that links lead to, the document's own included.
     """
     rows = cut(documents.select("doc_id", fingerprint("text", words).alias("print")))
-    prints = cut(rows.groupBy("print").agg(F.min("doc_id").alias("first")))
-    roots = components(near_links(prints.select("print"), distance), "a", "b")
-    member = cut(prints.join(roots, prints["print"] == roots["node"], "left")
-                 .select("print", "first", F.coalesce("root", "print").alias("root")))
-    smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = member.join(smallest, "root").select("print", "component_id")
-    return rows.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return rows.join(groups(rows, distance), "print").select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(documents: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
+    """``documents`` with one row of each group of near-duplicates: one with the smallest ``doc_id``."""
+    rows = cut(documents.select("doc_id", fingerprint("text", words).alias("print")))
+    found = groups(rows, distance).select(F.col("print").alias("_print"), F.col("root").alias("_root"), F.col("component_id").alias("_first"))
+    return (documents.withColumn("_print", fingerprint("text", words)).join(found, "_print")
+            .where(F.col("doc_id").eqNullSafe(F.col("_first"))).dropDuplicates(["_root"]).select(documents.columns))
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
