@@ -184,7 +184,7 @@ def alike_ranges(texts: DataFrame, buckets: int) -> DataFrame:
         every, state = np.concatenate(entries), np.concatenate(known)
         return pa.table(told(every, state if state.any() else settle(every)[0], names))
 
-    sent = texts.select("key", "body").mapInArrow(filed, "bucket int, keys binary, entries binary, known binary")
+    sent = texts.select("key", "body", "copies").mapInArrow(filed, "bucket int, keys binary, entries binary, known binary")
     return sent.groupBy("bucket").applyInArrow(met, "key binary, start int, more int, state int")
 
 
@@ -234,19 +234,21 @@ def partial_repeats(texts: DataFrame, found: DataFrame, buckets: int) -> DataFra
         return pa.table({"key": table["key"].take(pa.array(owner[at])), "start": pa.array(begin.astype(np.int32)), "more": pa.array((last - at).astype(np.int32))})
 
     open_ones = found.where(F.exists("ranges", lambda r: r["state"].bitwiseAND(OPEN) > 0))
-    pieces = texts.join(open_ones, "key").select("key", "body", "ranges").mapInArrow(cut_out, "part long, key binary, start int, piece binary")
+    pieces = texts.join(open_ones, "key").select("key", "body", "copies", "ranges").mapInArrow(cut_out, "part long, key binary, start int, piece binary")
     return pieces.groupBy(F.pmod("part", F.lit(buckets)).alias("bucket")).applyInArrow(sort_suffixes, "key binary, start int, more int")
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
-    """``(doc_id, kept, n_bytes, n_removed, n_spans)`` of every row: the bytes that are left, and what was removed.
+def keyed(documents: DataFrame) -> DataFrame:
+    """``(doc_id, body, key)``: the bytes of each text, and their digest."""
+    bodies = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("body"))
+    return bodies.withColumn("key", F.coalesce(F.unhex(F.md5("body")), F.lit(b"")))
 
-    A null text is empty.  Of repeated texts of WINDOW bytes or more nothing is
-    left.  ``kept`` is binary, as a cut may go through a character.
-    """
-    rows = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("body")).withColumn("key", F.unhex(F.md5("body")))
+
+def clean_texts(rows: DataFrame) -> DataFrame:
+    """``(key, kept, n_bytes, n_removed, n_spans)`` of each different text in ``rows``, which has ``key`` and ``body``."""
     volume = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     buckets = 1 + volume // BYTES_A_BUCKET
+    # All three uses read the same columns and none filters the texts, so Spark shuffles them once.
     texts = rows.groupBy("key").agg(F.first("body").alias("body"), F.count("*").alias("copies"))
     found = alike_ranges(texts, buckets).groupBy("key").agg(F.collect_set(F.struct("start", "more", "state")).alias("ranges"))
     partly = partial_repeats(texts, found, 4 * buckets).groupBy("key").agg(F.collect_set(F.struct("start", "more")).alias("runs"))
@@ -273,11 +275,21 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                                               *(pa.array(out[c], pa.int64()) for c in ("n_bytes", "n_removed", "n_spans"))], list(out))
 
     whole = texts.join(found, "key", "left").join(partly, "key", "left").select("key", "body", "copies", "ranges", "runs")
-    clean = whole.mapInArrow(remove, "key binary, kept binary, n_bytes long, n_removed long, n_spans long")
-    return rows.select("doc_id", "key").join(clean, "key").drop("key")
+    return whole.mapInArrow(remove, "key binary, kept binary, n_bytes long, n_removed long, n_spans long")
+
+
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """``(doc_id, kept, n_bytes, n_removed, n_spans)`` of every row: the bytes that are left, and what was removed.
+
+    A null text is empty.  Of repeated texts of WINDOW bytes or more nothing is
+    left.  ``kept`` is binary, as a cut may go through a character.
+    """
+    rows = keyed(documents)
+    return rows.select("doc_id", "key").join(clean_texts(rows), "key").drop("key")
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, how much of it occurs elsewhere too, and a digest of the rest."""
-    kept = without_repeats(spark.read.parquet(f"{tables}/documents.parquet"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    rows = keyed(spark.read.parquet(f"{tables}/documents.parquet"))
+    digests = clean_texts(rows).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")  # before the join, which moves less so
+    return rows.select("doc_id", "key").join(digests, "key").drop("key")
