@@ -134,16 +134,29 @@ def allocate(costs: list[dict[int, float]], total: int) -> tuple[float, list[int
     return best[total]
 
 
+def pairwise_limit(distance: int) -> int:
+    """How many fingerprints may share a part's value and still be compared in pairs.
+
+    Filing one under every value half the distance away takes a row for each.
+    A pair comes from both its ends, and from each of up to four parts on which it agrees.
+    """
+    return len(flips(list(range(BITS)), distance - distance // 2)) // (2 * max(PART_COUNTS))
+
+
 def search_plan(prints: DataFrame, distance: int) -> list[tuple[int, list[int]]]:
-    """``(mask, flips)`` of each part to search, by the cheapest partition and thresholds."""
+    """``(mask, flips)`` of each part to search, by the cheapest partition and thresholds.
+
+    A threshold costs the rows that it makes: one for each changed value, and one for each comparison there.
+    """
     correlation = bit_correlation(prints)
     dealt = {n: deal(correlation, n) for n in PART_COUNTS}
     masks = {(n, k): signed(sum(1 << b for b in bits)) for n in dealt for k, bits in enumerate(dealt[n])}
     values = F.explode(F.array(*[F.struct(F.lit(n).alias("n"), F.lit(k).alias("k"), F.col("print").bitwiseAND(F.lit(m)).alias("value"))
                                  for (n, k), m in masks.items()])).alias("part")
+    crowd = pairwise_limit(distance)
     sizes = prints.select(values).groupBy("part.n", "part.k", "part.value").count()
     agreeing = {(r.n, r.k): r.pairs for r in sizes.groupBy("n", "k").agg(
-        F.sum(F.col("count").cast("double") * F.col("count")).alias("pairs")).collect()}
+        F.sum(F.col("count").cast("double") * (1 + F.least("count", F.lit(crowd)))).alias("pairs")).collect()}
     options = []
     for n, parts in dealt.items():
         costs = [{-1: 0.0} | {t: len(flips(bits, t)) * agreeing.get((n, k), 0.0) for t in range(distance + 1)}
@@ -169,11 +182,9 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
             for k, (mask, masks) in enumerate(plan) for change in (masks if changes else [0])])).alias("key")
         ).select("print", "key.part", "key.value")
 
-    # A bucket is compared in pairs only while that makes fewer rows than filing its members under nearby values;
-    # a pair comes from both its ends, and from each part on which it agrees.
     crowds = keys(True).groupBy("part", "value").agg(F.count("*").alias("crowd"))
     probes = cut(keys(True).join(crowds, ["part", "value"]))
-    small = F.col("crowd") <= len(far) / (2 * len(plan))
+    small = F.col("crowd") <= pairwise_limit(distance)
     pairs = (probes.where(small).select("part", "value", F.col("print").alias("a"))
              .join(keys(False).withColumnRenamed("print", "b"), ["part", "value"])
              .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
