@@ -20,6 +20,7 @@ import os
 import re
 import unicodedata
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words remembered by a worker between batches; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 200_000
-#: Characters of text that are encoded at once.
-BATCH_CHARS = 4_000_000
+#: Pieces between spaces that a worker remembers; beyond it, the memory starts anew.
+REMEMBERED_PIECES = 400_000
+#: Texts that are encoded or decoded at once.
+TEXTS_AT_ONCE = 256
 NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -64,7 +65,23 @@ class Codec:
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
         self.tokens = {i: t for t, i in [*vocab.items(), *self.special.items()]}
-        self.known: dict[str, np.ndarray] = {}
+        self.spaced = any(" " in t for t in self.special)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start the memory of pieces anew: a number for each, and where its tokens lie."""
+        self.known: dict[str, int] = {"": 0}
+        self.flat = np.empty(0, np.int32)
+        self.ends = np.zeros(2, np.int64)
+
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the tokens of new pieces."""
+        split = [self.split(p) for p in pieces]
+        ids, size = self.merge(list(chain.from_iterable(split)))
+        words = np.append(0, np.cumsum([len(own) for own in split]))
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.flat = np.append(self.flat, ids)
+        self.ends = np.append(self.ends, self.ends[-1] + np.append(0, np.cumsum(size))[words[1:]])
 
     def split(self, text: str) -> list[str]:
         """The words of a text in order; special tokens are words of their own."""
@@ -77,15 +94,21 @@ class Codec:
                 out += self.words(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
         return out
 
-    def merge(self, words: list[str]) -> list[np.ndarray]:
-        """Token ids of each word."""
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in one row, and how many each has."""
+        if not words:
+            return np.empty(0, np.int32), np.empty(0, np.int64)
+        special = [k for k, w in enumerate(words) if w in self.special]
         raw = [w.encode() for w in words]
+        for k in special:
+            raw[k] = b"!"  # takes the place of the token's one symbol
         size = np.array([len(w) for w in raw], dtype=np.int64)
         data = np.frombuffer(b"".join(raw), dtype=np.uint8)
         owner = np.repeat(np.arange(len(raw)), size)
         symbol = self.inner[data]
         ends = np.cumsum(size) - 1
         symbol[ends] = self.last[data[ends]]
+        symbol[ends[np.array(special, dtype=np.int64)]] = [self.special[words[k]] for k in special]
         done_symbol, done_owner = [], []
         while len(symbol):
             key = symbol[:-1] * self.base + symbol[1:]
@@ -111,19 +134,24 @@ class Codec:
             symbol, owner = symbol[keep], owner[keep]
         owner = np.concatenate(done_owner)
         flat = np.concatenate(done_symbol)[np.argsort(owner, kind="stable")].astype(np.int32)
-        return np.split(flat, np.cumsum(np.bincount(owner, minlength=len(words)))[:-1])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        split = [self.split(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        if not self.known:
-            self.known = {t: np.array([i], dtype=np.int32) for t, i in self.special.items()}
-        if new := list({w for words in split for w in words}.difference(self.known)):
-            self.known.update(zip(new, self.merge(new)))
-        known = self.known
-        return [np.concatenate([known[w] for w in words]) if words else np.empty(0, np.int32) for words in split]
+        return flat, np.bincount(owner, minlength=len(words))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in one row, and where each text's begin and end.
+
+        No word reaches over a space, so pieces between spaces are encoded once and looked up after.
+        """
+        split = [[t] if self.spaced else t.split(" ") for t in texts]
+        if len(self.known) > REMEMBERED_PIECES:
+            self.forget()
+        if new := list(set(chain.from_iterable(split)).difference(self.known)):
+            self.learn(new)
+        size = np.array([len(pieces) for pieces in split], dtype=np.int64)
+        number = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=size.sum())
+        start, count = self.ends[number], self.ends[number + 1] - self.ends[number]
+        before = np.append(0, np.cumsum(count))
+        ids = self.flat[np.repeat(start - before[:-1], count) + np.arange(before[-1])]
+        return ids, before[np.append(0, np.cumsum(size))]
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of the ids, word ends included, joined by single spaces."""
@@ -142,19 +170,6 @@ def read_description(path: str) -> str:
         return f.read()
 
 
-def in_batches(texts: list[str]):
-    """Consecutive slices of about BATCH_CHARS characters; a longer text is a slice of its own."""
-    batch, size = [], 0
-    for text in texts:
-        if batch and size + len(text) > BATCH_CHARS:
-            yield batch
-            batch, size = [], 0
-        batch.append(text)
-        size += len(text)
-    if batch:
-        yield batch
-
-
 def encode(df: DataFrame, text: str, ids: str, tokenizer: str) -> DataFrame:
     """``df`` with the token ids of column ``text`` as array column ``ids``.
 
@@ -165,9 +180,11 @@ def encode(df: DataFrame, text: str, ids: str, tokenizer: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encoded(column: pa.Array) -> pa.Array:
         own = codec(sent.value)
-        found = [x for batch in in_batches([t or "" for t in column.to_pylist()]) for x in own.encode(batch)]
-        offsets = np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *found]))
+        found = [pa.array([], pa.list_(pa.int32()))]
+        for at in range(0, len(column), TEXTS_AT_ONCE):
+            ids, ends = own.encode([t or "" for t in column[at : at + TEXTS_AT_ONCE].to_pylist()])
+            found.append(pa.ListArray.from_arrays(ends.astype(np.int32), ids))
+        return pa.concat_arrays(found)
 
     return df.withColumn(ids, encoded(F.col(text)))
 
@@ -182,7 +199,10 @@ def decode(df: DataFrame, ids: str, text: str, tokenizer: str) -> DataFrame:
     @F.arrow_udf("string")
     def decoded(column: pa.Array) -> pa.Array:
         own = codec(sent.value)
-        return pa.array([own.decode(x.values.tolist()) if x.is_valid else "" for x in column], pa.string())
+        found = [pa.array([], pa.string())]
+        for at in range(0, len(column), TEXTS_AT_ONCE):
+            found.append(pa.array([own.decode(ids or []) for ids in column[at : at + TEXTS_AT_ONCE].to_pylist()], pa.string()))
+        return pa.concat_arrays(found)
 
     return df.withColumn(text, decoded(F.col(ids)))
 

@@ -4,6 +4,7 @@ import os
 import random
 import unicodedata
 
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,7 +27,8 @@ def test_codec_equals_library():
     noise = ["".join(chr(rng.choice(points)) for _ in range(60)) for _ in range(300)]
     words = [" ".join("".join(rng.choice("aehinorst'") for _ in range(rng.randint(1, 14))) for _ in range(50)) for _ in range(50)]
     texts = [t or "" for t in TEXTS] + words + noise
-    for text, ids in zip(texts, own.encode(texts)):
+    flat, ends = own.encode(texts)
+    for text, ids in zip(texts, np.split(flat, ends[1:-1])):
         expected = library.encode(text, add_special_tokens=False).ids
         assert ids.tolist() == expected, text
         assert own.decode(ids.tolist()) == library.decode(expected, skip_special_tokens=False)
