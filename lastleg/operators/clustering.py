@@ -14,29 +14,35 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARTIAL_SCHEMA = "c bigint, n bigint, slat double, slng double"
+PARTIAL_SCHEMA = "c bigint, n bigint, slat double, slng double, moved bigint"
 
 
-def _partial_sums(ids: np.ndarray, clat: np.ndarray, clng: np.ndarray):
-    """A ``mapInPandas`` function: per-centre counts and coordinate sums of a task's points.
+def _partial_sums(ids: np.ndarray, clat: np.ndarray, clng: np.ndarray, before):
+    """A ``mapInPandas`` function: per-centre counts and coordinate sums of a task's points,
+    and how many of them had another centre ``before``, given the centres then (None: all).
 
     Ties go to the lower centre id: ids are sorted and ``argmin`` keeps the
     first minimum.
     """
+    def closest(lat, lng, to_lat, to_lng):
+        return np.argmin(np.sqrt((lat - to_lat[None, :]) ** 2 + (lng - to_lng[None, :]) ** 2), axis=1)
+
     def run(batches):
         n = np.zeros(len(ids), dtype=np.int64)
         slat = np.zeros(len(ids))
         slng = np.zeros(len(ids))
+        moved = np.zeros(len(ids), dtype=np.int64)
         for b in batches:
             lat = b["lat"].to_numpy(dtype=float)[:, None]
             lng = b["lng"].to_numpy(dtype=float)[:, None]
-            d = np.sqrt((lat - clat[None, :]) ** 2 + (lng - clng[None, :]) ** 2)
-            k = np.argmin(d, axis=1)
+            k = closest(lat, lng, clat, clng)
+            changed = np.ones(len(k), bool) if before is None else k != closest(lat, lng, *before)
+            moved += np.bincount(k[changed], minlength=len(ids))
             n += np.bincount(k, minlength=len(ids))
             slat += np.bincount(k, weights=lat[:, 0], minlength=len(ids))
             slng += np.bincount(k, weights=lng[:, 0], minlength=len(ids))
         hit = n > 0
-        yield pd.DataFrame({"c": ids[hit], "n": n[hit], "slat": slat[hit], "slng": slng[hit]})
+        yield pd.DataFrame({"c": ids[hit], "n": n[hit], "slat": slat[hit], "slng": slng[hit], "moved": moved[hit]})
     return run
 
 
@@ -50,9 +56,9 @@ def kmeans(points: DataFrame, seeds, lat: str = "lat", lng: str = "lng", max_rou
     rounds)`` with ``centres`` as ``{id: (lat, lng)}`` and ``counts`` as the
     points assigned in the last round.
 
-    An unchanged assignment is recognised by unchanged per-centre point
-    counts and coordinate sums, which one aggregation pass per round gives;
-    only a swap of points with exactly equal sums could go unnoticed.
+    Each pass also assigns its points to the centres of the round before, and
+    counts those that changed; so the order in which sums are added up has no
+    say in when to stop.
     """
     pts = points.select(F.col(lat).cast("double").alias("lat"), F.col(lng).cast("double").alias("lng")).checkpoint()
     centres = {cid: (clat, clng) for cid, clat, clng in seeds}
@@ -64,15 +70,15 @@ def kmeans(points: DataFrame, seeds, lat: str = "lat", lng: str = "lng", max_rou
         ids = np.array(order, dtype=np.int64)
         clat = np.array([centres[c][0] for c in order], dtype=float)
         clng = np.array([centres[c][1] for c in order], dtype=float)
-        agg = (pts.mapInPandas(_partial_sums(ids, clat, clng), PARTIAL_SCHEMA)
+        agg = (pts.mapInPandas(_partial_sums(ids, clat, clng, previous), PARTIAL_SCHEMA)
                .groupBy("c").agg(F.sum("slat").alias("slat"), F.sum("slng").alias("slng"),
-                                 F.sum("n").alias("n"))
+                                 F.sum("n").alias("n"), F.sum("moved").alias("moved"))
                .collect())
         stats = {r["c"]: (r["n"], r["slat"], r["slng"]) for r in agg}
         counts = {c: v[0] for c, v in stats.items()}
-        if previous is not None and stats == previous:
+        if not sum(r["moved"] for r in agg):
             break
-        previous = stats
+        previous = (clat, clng)
         centres = dict(centres)
         for c, (n, slat, slng) in stats.items():
             centres[c] = (slat / n, slng / n)

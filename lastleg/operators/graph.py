@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000):
+def bipartite_components(edges: DataFrame, left: str, right: str):
     """Label every vertex with the smallest ``left`` id of its component.
 
     Returns ``(left_labels, right_labels)``: DataFrames ``(left, label)`` and
@@ -22,7 +22,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     """
     e = edges.select(left, right).distinct().checkpoint()
     labels = e.select(left).distinct().withColumn("label", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         updated = (e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("new"))
                    .join(labels, left)

@@ -71,8 +71,10 @@ def _zone_duty_hours(t: Tables, as_of) -> DataFrame:
     r = t.riders.where(F.col("cluster_id").isNotNull()).select(F.col("id").alias("rider_id"), "cluster_id")
     end = F.coalesce(F.col("out_time"), F.greatest(now, F.col("in_time")))
     s = t.duty_sessions.where(F.col("out_time").isNull() | (F.col("out_time") >= F.col("in_time")))
+    # A session that ends on the hour doesn't reach into the next one.
+    last = F.greatest("in_time", end - F.expr("INTERVAL 0.000001 SECOND"))
     hours = s.select("rider_id", F.explode(F.sequence(
-        F.date_trunc("hour", "in_time").cast("timestamp_ntz"), F.date_trunc("hour", end).cast("timestamp_ntz"),
+        F.date_trunc("hour", "in_time").cast("timestamp_ntz"), F.date_trunc("hour", last).cast("timestamp_ntz"),
         F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     return hours.join(r, "rider_id")
 

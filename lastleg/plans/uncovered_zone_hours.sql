@@ -5,7 +5,7 @@ WITH cur AS (SELECT * FROM delivery_orders QUALIFY row_number() OVER (PARTITION
   FROM cur WHERE cluster_id IS NOT NULL GROUP BY 1, 2
 ), hrs AS (
   SELECT s.rider_id, unnest(generate_series(date_trunc('hour', s.in_time),
-      date_trunc('hour', coalesce(s.out_time, greatest(TIMESTAMP '2024-01-30 18:00:00', s.in_time))), INTERVAL 1 HOUR)) AS hour
+      date_trunc('hour', greatest(s.in_time, coalesce(s.out_time, greatest(TIMESTAMP '2024-01-30 18:00:00', s.in_time)) - INTERVAL 1 MICROSECOND)), INTERVAL 1 HOUR)) AS hour
   FROM duty_sessions s WHERE s.out_time IS NULL OR s.out_time >= s.in_time
 ), supply AS (
   SELECT DISTINCT r.cluster_id, h.hour FROM hrs h JOIN riders r ON r.id = h.rider_id WHERE r.cluster_id IS NOT NULL

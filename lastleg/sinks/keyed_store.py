@@ -60,7 +60,9 @@ class KeyedStore:
         reaches the driver."""
         try:
             log = self.spark.read.schema("record string").json(f"{self.path}/_commits")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         version = F.get_json_object("record", "$.version").cast("long")
         row = log.agg(F.max_by("record", version).alias("record")).first()
@@ -120,8 +122,9 @@ class KeyedStore:
         * With ``combine`` (column -> "sum" or "max") rows are merged into the
           stored row of the same key instead of replacing it.
         * ``deletes`` holds keys whose stored rows are removed first.
-        * An empty batch with no deletes commits nothing: the view and the
-          stored cursor stay as they are.
+        * An empty batch with no deletes leaves the view as it is.  It commits
+          only a ``cursor`` that moves on, so input of which no row passed a
+          view counts as read.
         """
         last = self.last_commit()
         if self.is_replay(batch_id):
@@ -143,10 +146,21 @@ class KeyedStore:
         stats = per_bucket.groupBy(_BUCKET).agg(F.sum("n").alias("n")).collect()
         count = sum(int(r["n"]) for r in stats)
         touched = sorted(r[_BUCKET] for r in stats)
-        if not touched:
-            return 0
         data_cols = rows.columns
         version = 1 if last is None else last["version"] + 1
+        prev_cursor = None if last is None else last.get("cursor")
+        moves = cursor is not None and (prev_cursor is None or str(cursor) > prev_cursor)
+        commit = {
+            "version": version,
+            "batch_id": batch_id if batch_id is not None else (None if last is None else last.get("batch_id")),
+            "cursor": str(cursor) if moves else prev_cursor,
+            "rows": count,
+        }
+        if not touched:
+            if moves:
+                kept = {"schema": json.dumps(json.loads(rows.schema.json())), "buckets": {}} if last is None else last
+                self._write_commit(commit | {"schema": kept["schema"], "buckets": kept["buckets"]})
+            return 0
         if last is not None:
             carried = {int(b): p for b, p in last["buckets"].items()}
             old_paths = [carried[b] for b in touched if b in carried]
@@ -162,13 +176,7 @@ class KeyedStore:
         written = self._written_buckets(f"{self.path}/{out}", merged.schema)
         buckets = {b: p for b, p in carried.items() if b not in touched}
         buckets.update({b: f"{out}/{_BUCKET}={b}" for b in written})
-        prev_cursor = None if last is None else last.get("cursor")
-        new_cursor = cursor if prev_cursor is None or (cursor is not None and str(cursor) > prev_cursor) \
-            else prev_cursor
-        self._write_commit({
-            "version": version,
-            "batch_id": batch_id if batch_id is not None else (None if last is None else last.get("batch_id")),
-            "cursor": None if new_cursor is None else str(new_cursor),
+        self._write_commit(commit | {
             "schema": json.dumps(json.loads(rows.schema.json())),
             "buckets": {str(b): p for b, p in sorted(buckets.items())},
         })

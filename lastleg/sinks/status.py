@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,14 @@ def record_status(store: KeyedStore, view: str, run_time: datetime, row_count: i
     record_statuses(store, [(view, run_time, row_count, column_count)], batch_id)
 
 
+def restate(store: KeyedStore, view_store: KeyedStore, view: str, run_time: datetime, batch_id: int) -> None:
+    """Record a batch that the view has committed already, if a crash kept its status from being written."""
+    last = view_store.last_commit()
+    if last.get("batch_id") == batch_id and not store.is_replay(batch_id):
+        columns = len(json.loads(last["schema"])["fields"])
+        record_status(store, view, run_time, last.get("rows", 0), columns, batch_id)
+
+
 def record_statuses(store: KeyedStore, records, batch_id: int | None = None) -> None:
     """Upsert several status records ``(view, run_time, rows, columns)`` in one commit."""
     rows = [(v, t, int(n), int(c)) for v, t, n, c in records]

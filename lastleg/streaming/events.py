@@ -30,23 +30,15 @@ class ChangeDedupJob:
 
     Seen change ids live in checkpointed operator state; the output is a
     file sink, whose own commit log makes every change appear exactly once
-    across replays and restarts.  ``within`` bounds the state: with it, only
-    copies arriving within that time of the first delivery are recognised.
+    across replays and restarts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, folder: str, within: str | None = None,
-                 max_files_per_trigger=None):
-        self.spark, self.root, self.folder, self.within, self.max_files = spark, root, folder, within, \
-            max_files_per_trigger
+    def __init__(self, spark: SparkSession, root: str, folder: str, max_files_per_trigger=None):
+        self.spark, self.root, self.folder, self.max_files = spark, root, folder, max_files_per_trigger
 
     def start(self, trigger: dict | None = None):
         s = stream_table(self.spark, self.root, "delivery_orders", self.max_files)
-        if self.within:
-            s = (s.withColumn("__arrived", F.col("ingested_at").cast("timestamp"))
-                 .withWatermark("__arrived", self.within).dropDuplicatesWithinWatermark(["change_id"])
-                 .drop("__arrived"))
-        else:
-            s = s.dropDuplicates(["change_id"])
+        s = s.dropDuplicates(["change_id"])
         return (s.writeStream.format("parquet").option("path", f"{self.folder}/log")
                 .option("checkpointLocation", f"{self.folder}/_checkpoint")
                 .trigger(**(trigger or {"availableNow": True})).start())

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from ..functions.exprs import ts_literal
 from ..plans import orders, riders, shipments, tickets
 from ..sinks.keyed_store import KeyedStore
-from ..sinks.status import record_status, status_store
+from ..sinks.status import record_status, restate, status_store
 from ..sources.tables import Tables
 from .runner import start_batches
+from .views import utc_now
 
 
 class IncrementalViewJob:
@@ -32,43 +33,55 @@ class IncrementalViewJob:
     ``build(tables, as_of, changed)`` returns the view rows for the changed
     input rows.  ``first_lookback`` sets the cursor of the very first run
     relative to its clock (``None``: midnight of the clock's day).
+
+    With ``position``, a column that only grows as rows arrive, rows behind the
+    cursor's time that arrived after the last run are read too.  The cursor
+    moves on whenever rows were read, also if none of them passes the view.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str, name: str, source: str,
                  build: Callable[[Tables, datetime, DataFrame], DataFrame], key, order_by=None,
                  first_lookback: timedelta | None = timedelta(minutes=5), inclusive: bool = False,
-                 overlap: timedelta = timedelta(0), ts: str = "last_updated"):
+                 overlap: timedelta = timedelta(0), ts: str = "last_updated", position: str | None = None):
         self.spark, self.root, self.name, self.source, self.build = spark, root, name, source, build
         self.order_by, self.first_lookback, self.inclusive, self.overlap, self.ts = \
             order_by, first_lookback, inclusive, overlap, ts
+        self.position = position
         self.store = KeyedStore(spark, f"{folder}/view", key, buckets=16)
         self.status = status_store(spark, f"{folder}/_status")
 
-    def _start_cursor(self, as_of: datetime) -> datetime:
+    def _start_cursor(self, as_of: datetime) -> tuple[datetime, int | None]:
+        """Time and position up to which the source has been read."""
         stored = self.store.cursor()
         if stored is not None:
-            return datetime.fromisoformat(stored) - self.overlap
+            time, _, place = stored.partition("|")
+            return datetime.fromisoformat(time), int(place) if place else None
         if self.first_lookback is None:
-            return datetime(as_of.year, as_of.month, as_of.day)
-        return as_of - self.first_lookback
+            return datetime(as_of.year, as_of.month, as_of.day), None
+        return as_of - self.first_lookback, None
 
     def run_once(self, as_of: datetime | None = None) -> int:
         """One refresh: read, build, upsert, then commit the cursor with the data."""
-        as_of = as_of or datetime.utcnow()
-        cursor = self._start_cursor(as_of)
+        as_of = as_of or utc_now()
+        cursor, place = self._start_cursor(as_of)
         t = Tables(self.spark, self.root)
-        c = ts_literal(cursor)
-        changed = t[self.source].where(F.col(self.ts) >= c if self.inclusive else F.col(self.ts) > c)
-        newest = changed.agg(F.max(self.ts)).first()[0]
+        c = ts_literal(cursor - self.overlap if self.store.cursor() else cursor)
+        new = F.col(self.ts) >= c if self.inclusive else F.col(self.ts) > c
+        if place is not None:
+            new = new | (F.col(self.position) > place)
+        changed = t[self.source].where(new)
+        last_place = F.max(self.position) if self.position else F.lit(None)
+        newest, furthest = changed.agg(F.max(self.ts), last_place).first()
         if newest is None:
             return 0
         last = self.store.last_commit()
         batch_id = 0 if last is None or last.get("batch_id") is None else last["batch_id"] + 1
         view = self.build(t, as_of, changed)
-        rows = self.store.upsert(view, batch_id=batch_id, cursor=max(newest, cursor).isoformat(sep=" "),
-                                 order_by=self.order_by) or 0
-        if rows:
-            record_status(self.status, self.name, as_of, rows, len(view.columns), batch_id)
+        read_to = max(newest, cursor).isoformat(sep=" ", timespec="microseconds")
+        if furthest is not None:  # zero-padding keeps the text order numeric
+            read_to += f"|{max(furthest, place or 0):020d}"
+        rows = self.store.upsert(view, batch_id=batch_id, cursor=read_to, order_by=self.order_by) or 0
+        record_status(self.status, self.name, as_of, rows, len(view.columns), batch_id)
         return rows
 
 
@@ -106,9 +119,10 @@ class CurrentOrdersJob:
 
 def order_view_jobs(spark: SparkSession, root: str, folder: str) -> dict[str, IncrementalViewJob]:
     """The incremental order and shipment views with their first look-backs."""
-    def job(name, build, key, **kw):
-        return IncrementalViewJob(spark, root, f"{folder}/{name}", name, kw.pop("source", "delivery_orders"),
-                                  build, key, **kw)
+    def job(name, build, key, source="delivery_orders", **kw):
+        position = "change_id" if source == "delivery_orders" else None
+        return IncrementalViewJob(spark, root, f"{folder}/{name}", name, source, build, key, position=position, **kw)
+
     return {
         "order_monitor": job("order_monitor", lambda t, a, c: orders.order_monitor_view(t, a, versions=c),
                              "order_id", order_by=["last_updated"]),
@@ -137,20 +151,20 @@ class RefreshJob:
                  build: Callable[[Tables, datetime, datetime | None], DataFrame], key,
                  clock: Callable[[], datetime] | None = None):
         self.spark, self.root, self.folder, self.name, self.build = spark, root, folder, name, build
-        self.clock = clock or datetime.utcnow
+        self.clock = clock or utc_now
         self.store = KeyedStore(spark, f"{folder}/view", key, buckets=16)
         self.status = status_store(spark, f"{folder}/_status")
 
     def process(self, ticks: DataFrame, batch_id: int) -> None:
         if self.store.is_replay(batch_id):
+            restate(self.status, self.store, self.name, datetime.fromisoformat(self.store.cursor()), batch_id)
             return
         as_of = self.clock()
         previous = self.store.cursor()
         previous = datetime.fromisoformat(previous) if previous else None
         view = self.build(Tables(self.spark, self.root), as_of, previous)
-        rows = self.store.upsert(view, batch_id=batch_id, cursor=as_of.isoformat(sep=" "))
-        if rows:
-            record_status(self.status, self.name, as_of, rows, len(view.columns), batch_id)
+        rows = self.store.upsert(view, batch_id=batch_id, cursor=as_of.isoformat(sep=" ")) or 0
+        record_status(self.status, self.name, as_of, rows, len(view.columns), batch_id)
 
     def start(self, period: str = "60 seconds"):
         ticks = self.spark.readStream.format("rate").option("rowsPerSecond", "1").load()

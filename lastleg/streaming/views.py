@@ -25,19 +25,19 @@ from ..plans.common import as_datetime, unique_calls
 from ..plans.publish import write_batch
 from ..session import run_folder
 from ..sinks.keyed_store import KeyedStore
-from ..sinks.status import record_status, status_store
+from ..sinks.status import record_status, restate, status_store
 from ..sources.streams import stream_table
 from ..sources.tables import Tables
 from .runner import run_to_end, start_batches
 
 
-def _utc_now() -> datetime:
+def utc_now() -> datetime:
     """The wall clock in UTC as a naive timestamp, like the tables' timestamps."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
 def _clock(as_of) -> datetime:
-    return as_datetime(as_of) if as_of is not None else _utc_now()
+    return as_datetime(as_of) if as_of is not None else utc_now()
 
 
 def _newest(df: DataFrame, col: str):
@@ -57,11 +57,13 @@ class OrderMonitorJob:
 
     def process(self, versions: DataFrame, batch_id: int) -> None:
         if self.store.is_replay(batch_id):
+            restate(self.status, self.store, self.name, _clock(self.as_of), batch_id)
             return
         now = _clock(self.as_of)
         view = orders.order_monitor_view(Tables(self.spark, self.root), now, versions=versions)
-        rows = write_batch(self.store, self.name, view, ["last_updated"], batch_id, _newest(versions, "last_updated"))
-        if rows:
+        newest = _newest(versions, "last_updated")
+        rows = write_batch(self.store, self.name, view, ["last_updated"], batch_id, newest)
+        if newest is not None:
             record_status(self.status, self.name, now, rows, len(view.columns), batch_id)
 
     def start(self, trigger: dict | None = None):
@@ -90,15 +92,17 @@ class OrderSlaJob:
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         if self.store.is_replay(batch_id):
+            restate(self.status, self.store, self.name, _clock(self.as_of), batch_id)
             return
         now = _clock(self.as_of)
         t = Tables(self.spark, self.root)
         ids = changed.select("order_id").distinct()
         versions = t.delivery_orders.join(ids.withColumnRenamed("order_id", "id"), "id", "left_semi")
-        calls = unique_calls(t).join(ids, "order_id", "left_semi")
+        calls = unique_calls(t.with_tables(order_calls=t.order_calls.join(ids, "order_id", "left_semi")))
         view = orders.order_sla_view(t, now, versions=versions, calls=calls)
-        rows = write_batch(self.store, self.name, view, None, batch_id, _newest(changed, "changed_at"))
-        if rows:
+        newest = _newest(changed, "changed_at")
+        rows = write_batch(self.store, self.name, view, None, batch_id, newest)
+        if newest is not None:
             record_status(self.status, self.name, now, rows, len(view.columns), batch_id)
 
     def start(self, trigger: dict | None = None):
@@ -129,13 +133,15 @@ class ShipmentLifecycleJob:
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         if self.store.is_replay(batch_id):
+            restate(self.status, self.store, self.name, utc_now(), batch_id)
             return
         t = Tables(self.spark, self.root)
         ids = changed.select(F.col("delivery_request_id").alias("id")).distinct()
         view = shipments.shipment_lifecycle_view(t, t.shipments.join(ids, "id", "left_semi"))
-        rows = write_batch(self.store, self.name, view, None, batch_id, _newest(changed, "changed_at"))
-        if rows:
-            record_status(self.status, self.name, _utc_now(), rows, len(view.columns), batch_id)
+        newest = _newest(changed, "changed_at")
+        rows = write_batch(self.store, self.name, view, None, batch_id, newest)
+        if newest is not None:
+            record_status(self.status, self.name, utc_now(), rows, len(view.columns), batch_id)
 
     def start(self, trigger: dict | None = None):
         s = stream_table(self.spark, self.root, "shipments", self.max_files).select(

@@ -70,3 +70,27 @@ def test_maintained_current_orders_give_the_same_reports(spark):
     for view in (reports.payment_mode_daily_view, reports.order_lifecycle_funnel_view, riders.issue_pivot_view):
         a, b = view(base), view(kept)
         assert rows(a, a.columns) == rows(b, b.columns)
+
+
+def test_input_that_passes_no_row_counts_as_read(spark, tmp_path):
+    from lastleg.streaming.refresh import IncrementalViewJob
+
+    # Change log rows made up for the test: (id, change_id, last_updated, passes)
+    noon = datetime(2024, 1, 30, 12)
+    schema = "id long, change_id long, last_updated timestamp_ntz, passes boolean"
+
+    def arrive(rows, mode="append"):
+        spark.createDataFrame(rows, schema).write.mode(mode).parquet(f"{tmp_path}/delivery_orders.parquet")
+
+    job = IncrementalViewJob(spark, str(tmp_path), str(tmp_path / "out"), "passing", "delivery_orders",
+                             lambda t, a, c: c.where("passes"), "id", order_by=["last_updated"], position="change_id")
+    arrive([(1, 1, noon - timedelta(minutes=1), False)])
+    assert job.run_once(noon) == 0
+    assert job.status.read().first().row_count == 0
+    arrive([(2, 2, noon + timedelta(minutes=1), True)])
+    assert job.run_once(noon + timedelta(minutes=10)) == 1
+    # A version that arrives late lies behind the cursor's time, but not behind its position.
+    arrive([(3, 3, noon - timedelta(hours=2), True)])
+    assert job.run_once(noon + timedelta(minutes=11)) == 1
+    assert job.run_once(noon + timedelta(minutes=12)) == 0
+    assert sorted(r.id for r in job.store.read().collect()) == [2, 3]
