@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,7 +202,10 @@ def decode(df: DataFrame, ids: str, text: str, tokenizer: str) -> DataFrame:
         own = codec(sent.value)
         found = [pa.array([], pa.string())]
         for at in range(0, len(column), TEXTS_AT_ONCE):
-            found.append(pa.array([own.decode(ids or []) for ids in column[at : at + TEXTS_AT_ONCE].to_pylist()], pa.string()))
+            some = column[at : at + TEXTS_AT_ONCE]
+            ids = some.flatten().to_numpy(zero_copy_only=False).tolist()
+            ends = [0, *np.cumsum(pc.fill_null(pc.list_value_length(some), 0).to_numpy(zero_copy_only=False)).tolist()]
+            found.append(pa.array([own.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()))
         return pa.concat_arrays(found)
 
     return df.withColumn(text, decoded(F.col(ids)))
