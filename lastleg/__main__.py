@@ -1,15 +1,22 @@
-"""Command line: list the queries, or run one and write its result.
+"""Command line: list the queries, run one, keep a view current, or write a view's documents.
 
     python -m lastleg list
     python -m lastleg run clean_orders --tables /data/ops --out /data/views/clean_orders
+    python -m lastleg watch clean_orders --tables /data/ops --out /data/live --period "60 seconds"
+    python -m lastleg documents rider_attendance --tables /data/ops --out /data/documents/attendance
 """
 
 from __future__ import annotations
 
 import argparse
 
+from . import REFERENCE_CLOCK
 from .catalog import QUERIES
+from .plans.publish import VIEWS, documents_of
 from .session import local_session
+from .sinks.documents import write_bulk_files
+from .sources.tables import Tables
+from .streaming.refresh import start_view
 
 
 def main(argv=None) -> None:
@@ -18,10 +25,17 @@ def main(argv=None) -> None:
     sub.add_parser("list")
     run = sub.add_parser("run")
     run.add_argument("query", choices=sorted(QUERIES))
-    run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    run.add_argument("--out", required=True, help="folder to write the result to (must not exist)")
+    watch = sub.add_parser("watch", help="keep a published view current until stopped")
+    watch.add_argument("--period", default=None, help="time between refreshes, such as '60 seconds'")
+    documents = sub.add_parser("documents", help="write a published view as JSON documents for bulk loading")
+    documents.add_argument("--as-of", default=REFERENCE_CLOCK, help="clock of the view, as YYYY-MM-DD HH:MM:SS in UTC")
+    for command in (watch, documents):
+        command.add_argument("query", choices=sorted(VIEWS))
+    for command in (run, watch, documents):
+        command.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+        command.add_argument("--out", required=True, help="folder for the result (must not exist, except for watch)")
+        command.add_argument("--local", default=None, help="run on local[N] instead of the configured master")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
-    run.add_argument("--local", default=None, help="run on local[N] instead of the configured master")
     args = parser.parse_args(argv)
     if args.cmd == "list":
         for name in sorted(QUERIES):
@@ -33,6 +47,12 @@ def main(argv=None) -> None:
     else:
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.appName(f"lastleg-{args.query}").getOrCreate()
+    if args.cmd == "watch":
+        start_view(spark, args.tables, args.out, args.query, args.period).awaitTermination()
+        return
+    if args.cmd == "documents":
+        write_bulk_files(documents_of(Tables(spark, args.tables), args.query, args.as_of), args.out, args.query)
+        return
     QUERIES[args.query](spark, args.tables).write.format(args.format).save(args.out)
 
 

@@ -23,10 +23,10 @@ from ..functions.exprs import (contains_any, contains_none, decode, geo_point, g
 from ..functions.rules import (CLEAN_RANGES, DEFAULT_DELIVERED_SLA, DEFAULT_PICKUP_SLA, assigned_flag,
                                delivery_slot, order_tracker)
 from ..operators.aggregates import call_stats
-from ..operators.latest import current_versions
+from ..operators.latest import current_versions, distinct_by
 from ..operators.positions import latest_fresh_ping
 from ..sources.tables import Tables
-from .common import as_datetime, clock, current_orders, outlets_dim, riders_dim, unique_calls, zones_dim
+from .common import as_datetime, clock, current_orders, outlets_dim, riders_dim, zones_dim
 
 #: Chains left out of the stage-time plausibility view.
 CLEAN_EXCLUDED_CHAINS = (85, 1662, 1717)
@@ -149,11 +149,11 @@ def order_sla_view(t: Tables, as_of=REFERENCE_CLOCK, versions: DataFrame | None
     v = o.join(s, o.seller_id == s.s_id).join(z, o.cluster_id == z.z_id)
     v = _latest_passing(v)
     v = v.join(r, v.rider_id == r.r_id, "left")
-    calls = calls if calls is not None else unique_calls(t)
+    calls = calls if calls is not None else t.order_calls
     # Only the calls of orders that can be in the view; the keys come from the
     # day's versions (a pushed-down range scan), not from the finished view.
     calls = calls.join(o.select(F.col("id").alias("order_id")).distinct(), "order_id", "left_semi")
-    stats = call_stats(calls)
+    stats = call_stats(distinct_by(calls, "id"))
     v = v.join(stats, v.id == stats.order_id, "left")
     pickup_sla = F.coalesce(F.col("s_pickup_sla"), F.lit(DEFAULT_PICKUP_SLA))
     delivered_sla = F.coalesce(F.col("s_delivered_sla"), F.lit(DEFAULT_DELIVERED_SLA))

@@ -5,14 +5,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import REFERENCE_CLOCK
 from ..functions.exprs import (SCORECARD_EARTH_RADIUS_M, geo_point, great_circle_m, nonzero_point,
                                seconds_exact, seconds_truncated)
 from ..operators import positions
-from ..operators.sequence import day_bucket, gap_sessions, with_neighbour
+from ..operators.sequence import gap_sessions, hour_bucket, with_neighbour
 from ..sources.tables import Tables
 from .common import as_datetime, riders_dim, unique_pings, zones_dim
 
@@ -108,10 +108,9 @@ def valid_pings(t: Tables) -> DataFrame:
 def rider_daily_distance_view(t: Tables) -> DataFrame:
     """Distance each rider covered per UTC day, summed over consecutive valid fixes."""
     p = valid_pings(t).withColumn("day", F.to_date("update_timestamp"))
-    # Consecutive fixes of the same rider and day: each window holds one rider-day.
-    w = Window.partitionBy("rider_id", "day").orderBy("update_timestamp", "id")
-    step = F.coalesce(great_circle_m(F.lag("latitude").over(w), F.lag("longitude").over(w), "latitude", "longitude"),
-                      F.lit(0.0))
+    p = with_neighbour(p.select("rider_id", "day", "update_timestamp", "id", "latitude", "longitude"), ["rider_id", "day"],
+                       ["update_timestamp", "id"], ["latitude", "longitude"], hour_bucket("update_timestamp"))
+    step = F.coalesce(great_circle_m("prev_latitude", "prev_longitude", "latitude", "longitude"), F.lit(0.0))
     return p.withColumn("__step_m", step).groupBy("rider_id", "day").agg(
         F.count(F.lit(1)).alias("pings"), (F.sum("__step_m") / 1000.0).alias("distance_km"))
 
@@ -129,7 +128,7 @@ def ping_speed_anomalies_view(t: Tables, limit_kmh: float = JUMP_SPEED_KMH) -> D
     """
     p = valid_pings(t).select("rider_id", "id", "update_timestamp", "latitude", "longitude")
     p = with_neighbour(p, "rider_id", ["update_timestamp", "id"],
-                       ["id", "update_timestamp", "latitude", "longitude"], day_bucket("update_timestamp"))
+                       ["id", "update_timestamp", "latitude", "longitude"], hour_bucket("update_timestamp"))
     p = p.where(F.col("prev_update_timestamp") < F.col("update_timestamp"))
     gap = seconds_exact("prev_update_timestamp", "update_timestamp")
     dist = great_circle_m("prev_latitude", "prev_longitude", "latitude", "longitude")

@@ -13,7 +13,8 @@ from .. import REFERENCE_CLOCK
 from ..session import run_folder
 from ..sinks.documents import document_key, to_documents, write_bulk_files
 from ..sinks.keyed_store import KeyedStore
-from ..sinks.status import read_status, record_status, record_statuses, status_store
+from ..sinks.schemas import conform, declared_schema
+from ..sinks.status import read_status, record_statuses, status_store
 from ..sources.tables import Tables
 from . import orders, pings, riders, shipments, tickets
 from .common import as_datetime
@@ -41,16 +42,6 @@ def write_batch(store: KeyedStore, name: str, view: DataFrame, order_by=None, ba
     return store.upsert(view, batch_id=batch_id, cursor=cursor, order_by=order_by)
 
 
-def publish_view(store: KeyedStore, status: KeyedStore, name: str, view: DataFrame, run_time,
-                 order_by=None, batch_id: int | None = None, cursor=None) -> int:
-    """Upsert one batch of a view and record its status; a replayed batch changes neither."""
-    rows = write_batch(store, name, view, order_by, batch_id, cursor)
-    if rows is None:
-        return 0
-    record_status(status, name, run_time, rows, len(view.columns), batch_id)
-    return rows
-
-
 def publish_all(spark: SparkSession, root: str, folder: str, as_of=REFERENCE_CLOCK, parallel: int = 4) -> DataFrame:
     """Run every view once over the whole input as one batch; return the status records.
 
@@ -62,7 +53,7 @@ def publish_all(spark: SparkSession, root: str, folder: str, as_of=REFERENCE_CLO
 
     def publish(name):
         build, key, order_by = VIEWS[name]
-        store = KeyedStore(spark, f"{folder}/{name}", key, buckets=16)
+        store = KeyedStore(spark, f"{folder}/{name}", key)
         view = build(Tables(spark, root), as_of)
         rows = write_batch(store, name, view, order_by)
         return name, as_of, rows or 0, len(view.columns)
@@ -78,13 +69,16 @@ def job_status(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
     return publish_all(spark, root, run_folder(spark, "job_status"), as_of)
 
 
-def view_documents_of(view: DataFrame, key_cols) -> DataFrame:
-    return to_documents(view, document_key(*key_cols))
+def documents_of(t: Tables, name: str, as_of=REFERENCE_CLOCK) -> DataFrame:
+    """One JSON document for each row of a published view, with the view's declared field types."""
+    build, key, _ = VIEWS[name]
+    view = build(t, as_of)
+    return to_documents(conform(view, declared_schema(view, name)), document_key(*key))
 
 
 def view_documents(spark, root: str, as_of=REFERENCE_CLOCK) -> DataFrame:
     """One JSON document per order of the order monitor, also written as bulk-load files."""
-    docs = view_documents_of(orders.order_monitor_view(Tables(spark, root), as_of), ["order_id"])
+    docs = documents_of(Tables(spark, root), "order_monitor", as_of)
     folder = run_folder(spark, "view_documents")
     write_bulk_files(docs, f"{folder}/bulk", "order_monitor")
     return spark.read.text(f"{folder}/bulk").where(~F.col("value").startswith('{"index"')) \

@@ -1,12 +1,12 @@
 """Keyed views on plain Parquet: upserts, deletes and additive merges.
 
-A view lives in a folder of immutable versions.  Rows are spread over a fixed
-number of hash buckets of the key (or of a coarser group key), and each
-version is a set of bucket folders.  An upsert rewrites only the buckets its
-batch touches into a new version folder and carries the other buckets over
-by reference.  The version becomes visible only when its commit record is
-written, after all data files, so a reader never sees a half-written view
-and a path being read is never overwritten.
+A view lives in a folder of immutable parts.  An upsert writes its batch as a
+new part, and reading keeps the row that counts for each key.  So that few
+parts need reading, a batch also takes in the newest parts that are no bigger
+than what it writes: a view of n rows has about log2(n) parts, and a row is
+rewritten about as many times.  A part becomes visible only when its commit
+record is written, after all data files, so a reader never sees a half-written
+view and a path being read is never overwritten.
 
 Each commit records the batch id and a cursor.  A batch whose id is not
 newer than the last committed one is skipped, so a replayed micro-batch
@@ -24,31 +24,25 @@ import json
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 from pyspark.sql.utils import AnalysisException
 
-_BUCKET = "kbucket"
-_SRC = "__src"
+#: Version that wrote a row, and whether the row marks its key as deleted.
+_VERSION = "__version"
+_GONE = "__gone"
+_GONE_AT = "__gone_at"
 _RN = "__rn"
 
 
 class KeyedStore:
-    """A keyed view stored as versioned, hash-bucketed Parquet.
+    """A keyed view stored as Parquet parts; ``key`` identifies a row."""
 
-    ``key`` identifies a row.  ``group_key`` (default: the key) decides the
-    bucket, so all rows of a group share a bucket; it must be a prefix of
-    the information in ``key``.  ``buckets`` bounds how much one upsert
-    rewrites: a batch touching few buckets rewrites few files.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key, group_key=None, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = [key] if isinstance(key, str) else list(key)
-        self.group_key = list(group_key) if group_key is not None else list(self.key)
-        self.buckets = buckets
         self._last: dict | None = None
         self._loaded = False
 
@@ -94,22 +88,46 @@ class KeyedStore:
 
     # ------------------------------------------------------------ reading
 
-    def read(self) -> DataFrame | None:
-        """The current committed view, or None before the first commit."""
-        last = self.last_commit()
-        return None if last is None else self._read_buckets(last, list(last["buckets"].values()))
+    def read(self, only: DataFrame | None = None) -> DataFrame | None:
+        """The current committed view, or None before the first commit.
 
-    def _read_buckets(self, commit: dict, paths) -> DataFrame:
-        schema = StructType.fromJson(json.loads(commit["schema"]))
-        if not paths:
+        ``only`` has some of the key columns; with it, just the rows that match one of its rows are read.
+        """
+        last = self.last_commit()
+        if last is None:
+            return None
+        rows = self._read_parts(last, last["parts"])
+        if only is not None:
+            rows = rows.join(only, [rows[c].eqNullSafe(only[c]) for c in only.columns], "left_semi")
+        columns = StructType.fromJson(json.loads(last["schema"])).names
+        if len(last["parts"]) > 1:
+            rows = self._current(rows, last)
+        return rows.select(*columns)
+
+    def _read_parts(self, commit: dict, parts: list[dict]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(commit["schema"])).add(_VERSION, LongType()).add(_GONE, BooleanType())
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{p}" for p in paths])
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{p['path']}" for p in parts])
+
+    def _current(self, rows: DataFrame, rules: dict) -> DataFrame:
+        """The one row that counts for each key, out of all versions."""
+        if rules["deletes"]:
+            gone_at = F.max(F.when(F.col(_GONE), F.col(_VERSION))).over(Window.partitionBy(*self.key))
+            rows = (rows.withColumn(_GONE_AT, gone_at)
+                    .where(~F.col(_GONE) & (F.col(_GONE_AT).isNull() | (F.col(_VERSION) >= F.col(_GONE_AT)))).drop(_GONE_AT))
+        if rules["combine"]:
+            # Keep each merged column's type (a sum would widen int to bigint).
+            aggs = [getattr(F, fn)(c).cast(rows.schema[c].dataType).alias(c) for c, fn in rules["combine"].items()]
+            rest = [F.max_by(c, _VERSION).alias(c) for c in rows.columns
+                    if c not in rules["combine"] and c not in [*self.key, _VERSION]]
+            return rows.groupBy(*self.key).agg(*aggs, *rest, F.max(_VERSION).alias(_VERSION)).select(*rows.columns)
+        order = [F.col(c).desc_nulls_last() for c in rules["order_by"] or []] + [F.col(_VERSION).desc()]
+        w = Window.partitionBy(*self.key).orderBy(*order)
+        return rows.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
     # ------------------------------------------------------------ writing
 
-    def _bucket_of(self, cols) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(self.buckets)).cast("int")
-
     def upsert(self, rows: DataFrame, batch_id: int | None = None, cursor=None, order_by=None,
                deletes: DataFrame | None = None, combine: dict | None = None) -> int | None:
         """Apply one batch and commit it as a new version.
@@ -122,6 +140,8 @@ class KeyedStore:
         * With ``combine`` (column -> "sum" or "max") rows are merged into the
           stored row of the same key instead of replacing it.
         * ``deletes`` holds keys whose stored rows are removed first.
+        * ``order_by`` and ``combine`` hold for the whole view, and stay in
+          force for later batches that name none.
         * An empty batch with no deletes leaves the view as it is.  It commits
           only a ``cursor`` that moves on, so input of which no row passed a
           view counts as read.
@@ -129,82 +149,52 @@ class KeyedStore:
         last = self.last_commit()
         if self.is_replay(batch_id):
             return None
-        tagged = rows.withColumn(_BUCKET, self._bucket_of(self.group_key)).persist(StorageLevel.MEMORY_AND_DISK)
+        version = 1 if last is None else last["version"] + 1
+        batch = rows.withColumn(_GONE, F.lit(False))
+        if deletes is not None:
+            batch = batch.unionByName(deletes.select(*self.key, F.lit(True).alias(_GONE)), allowMissingColumns=True)
+        batch = batch.withColumn(_VERSION, F.lit(version).cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self._apply(tagged, rows, last, batch_id, cursor, order_by, deletes, combine)
+            return self._apply(batch, rows.schema, version, batch_id, cursor, order_by, combine)
         finally:
-            tagged.unpersist()
-
-    def _apply(self, tagged, rows, last, batch_id, cursor, order_by, deletes, combine) -> int:
-        # One job gives both the batch size and the buckets it touches: rows
-        # are counted per bucket (map-side partial counts, at most one row
-        # per bucket reaches the driver).
-        per_bucket = tagged.select(_BUCKET, F.lit(1).alias("n"))
-        if deletes is not None:
-            deletes = deletes.select(*self.key).withColumn(_BUCKET, self._bucket_of(self.group_key))
-            per_bucket = per_bucket.unionByName(deletes.select(_BUCKET, F.lit(0).alias("n")))
-        stats = per_bucket.groupBy(_BUCKET).agg(F.sum("n").alias("n")).collect()
-        count = sum(int(r["n"]) for r in stats)
-        touched = sorted(r[_BUCKET] for r in stats)
-        data_cols = rows.columns
-        version = 1 if last is None else last["version"] + 1
-        prev_cursor = None if last is None else last.get("cursor")
-        moves = cursor is not None and (prev_cursor is None or str(cursor) > prev_cursor)
+            batch.unpersist()
+
+    def _apply(self, batch, schema, version, batch_id, cursor, order_by, combine) -> int:
+        last = self.last_commit() or {"parts": [], "deletes": False, "order_by": None, "combine": None}
+        sizes = {r[_GONE]: r["count"] for r in batch.groupBy(_GONE).count().collect()}
+        count = sizes.get(False, 0)
+        before = last.get("cursor")
+        moves = cursor is not None and (before is None or str(cursor) > before)
         commit = {
             "version": version,
-            "batch_id": batch_id if batch_id is not None else (None if last is None else last.get("batch_id")),
-            "cursor": str(cursor) if moves else prev_cursor,
+            "batch_id": batch_id if batch_id is not None else last.get("batch_id"),
+            "cursor": str(cursor) if moves else before,
             "rows": count,
+            "schema": last.get("schema") or schema.json(),
+            "parts": last["parts"],
+            "deletes": last["deletes"] or True in sizes,
+            "order_by": order_by or last["order_by"],
+            "combine": combine or last["combine"],
         }
-        if not touched:
+        if not sizes:
             if moves:
-                kept = {"schema": json.dumps(json.loads(rows.schema.json())), "buckets": {}} if last is None else last
-                self._write_commit(commit | {"schema": kept["schema"], "buckets": kept["buckets"]})
+                self._write_commit(commit)
             return 0
-        if last is not None:
-            carried = {int(b): p for b, p in last["buckets"].items()}
-            old_paths = [carried[b] for b in touched if b in carried]
-            old = self._read_buckets(last, old_paths).select(*data_cols) \
-                .withColumn(_BUCKET, self._bucket_of(self.group_key))
-        else:
-            carried, old = {}, None
-        merged = self._merge(old, tagged.select(*data_cols, _BUCKET), order_by, deletes, combine)
+        commit["schema"] = schema.json()
+        older, size = list(last["parts"]), sum(sizes.values())
+        taken = []
+        while older and older[-1]["rows"] <= size:
+            taken.append(older.pop())
+            size += taken[-1]["rows"]
+        if taken:
+            batch = batch.unionByName(self._read_parts(commit, taken))
+        current = self._current(batch, commit)
+        if older and commit["deletes"]:  # older parts may still hold rows of deleted keys
+            marks = batch.where(_GONE).groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION), F.lit(True).alias(_GONE))
+            current = current.unionByName(marks, allowMissingColumns=True)
         # A fresh folder per attempt: a retry after a failed write never meets
         # the leftovers of the failed one, which no commit points to.
         out = f"v={version:08d}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").partitionBy(_BUCKET).parquet(f"{self.path}/{out}")
-        written = self._written_buckets(f"{self.path}/{out}", merged.schema)
-        buckets = {b: p for b, p in carried.items() if b not in touched}
-        buckets.update({b: f"{out}/{_BUCKET}={b}" for b in written})
-        self._write_commit(commit | {
-            "schema": json.dumps(json.loads(rows.schema.json())),
-            "buckets": {str(b): p for b, p in sorted(buckets.items())},
-        })
+        current.write.mode("errorifexists").parquet(f"{self.path}/{out}")
+        self._write_commit(commit | {"parts": [*older, {"path": out, "rows": size}], "deletes": bool(older) and commit["deletes"]})
         return count
-
-    def _written_buckets(self, folder: str, schema: StructType) -> set[int]:
-        """Buckets that have files in a freshly written version (a bucket whose
-        rows were all deleted has none).  Listed from the file index, no job."""
-        files = self.spark.read.schema(schema).parquet(folder).inputFiles()
-        found = set()
-        for f in files:
-            marker = f"/{_BUCKET}="
-            if marker in f:
-                found.add(int(f.split(marker, 1)[1].split("/", 1)[0]))
-        return found
-
-    def _merge(self, old, new, order_by, deletes, combine) -> DataFrame:
-        keys = self.key
-        if old is not None and deletes is not None:
-            old = old.join(deletes.drop(_BUCKET), [old[k].eqNullSafe(deletes[k]) for k in keys], "left_anti")
-        if combine:
-            both = new if old is None else old.unionByName(new)
-            # Keep each merged column's type (a sum would widen int to bigint).
-            aggs = [getattr(F, fn)(c).cast(new.schema[c].dataType).alias(c) for c, fn in combine.items()]
-            rest = [F.first(c).alias(c) for c in new.columns if c not in combine and c not in keys + [_BUCKET]]
-            return both.groupBy(*keys, _BUCKET).agg(*aggs, *rest).select(*new.columns)
-        new = new.withColumn(_SRC, F.lit(1))
-        both = new if old is None else old.withColumn(_SRC, F.lit(0)).unionByName(new)
-        order = [F.col(c).desc_nulls_last() for c in (order_by or [])] + [F.col(_SRC).desc()]
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return both.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN, _SRC)

@@ -13,7 +13,7 @@ STATUS_SCHEMA = "view string, run_time timestamp_ntz, row_count bigint, column_c
 
 
 def status_store(spark: SparkSession, folder: str) -> KeyedStore:
-    return KeyedStore(spark, folder, "view", buckets=4)
+    return KeyedStore(spark, folder, "view")
 
 
 def record_status(store: KeyedStore, view: str, run_time: datetime, row_count: int, column_count: int,

@@ -10,11 +10,12 @@ close at a watermark and discard what arrives after it.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.exprs import ts_literal
 from ..session import run_folder
 from ..sinks.keyed_store import KeyedStore
 from ..sources.streams import stream_table
@@ -70,22 +71,26 @@ class WindowedChangesJob:
         self.spark, self.root, self.folder, self.width, self.max_files = spark, root, folder, width, \
             max_files_per_trigger
         wkey = ["cluster_id", "window_start"]
-        self.grain = KeyedStore(spark, f"{folder}/grain", wkey + ["order_id"], group_key=wkey, buckets=16)
-        self.windows = KeyedStore(spark, f"{folder}/windows", wkey, buckets=16)
+        self.grain = KeyedStore(spark, f"{folder}/grain", wkey + ["order_id"])
+        self.windows = KeyedStore(spark, f"{folder}/windows", wkey)
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
         w = F.window("last_updated", self.width)
         g = (changes.groupBy("cluster_id", w.start.alias("window_start"), w.end.alias("window_end"),
                              F.col("id").alias("order_id"))
-             .agg(F.count(F.lit(1)).alias("changes"), F.count_if(F.col("status") == 5).alias("delivered")))
+             .agg(F.count(F.lit(1)).alias("changes"), F.count_if(F.col("status") == 5).alias("delivered"))).persist()
+        try:
+            self._add(g, batch_id)
+        finally:
+            g.unpersist()
+
+    def _add(self, g: DataFrame, batch_id: int) -> None:
         if not self.grain.is_replay(batch_id):
             self.grain.upsert(g, batch_id=batch_id, combine={"changes": "sum", "delivered": "sum"})
         if self.windows.is_replay(batch_id):
             return
         touched = g.select("cluster_id", "window_start").distinct()
-        cur = self.grain.read()
-        cur = cur.join(touched, [cur.cluster_id.eqNullSafe(touched.cluster_id),
-                                 cur.window_start == touched.window_start], "left_semi")
+        cur = self.grain.read(touched)
         counts = cur.groupBy("cluster_id", "window_start", "window_end").agg(
             F.sum("changes").alias("changes"), F.count(F.lit(1)).alias("orders"),
             F.sum("delivered").alias("delivered"))
@@ -115,7 +120,7 @@ class LatestPingJob:
 
     def __init__(self, spark: SparkSession, root: str, folder: str, max_files_per_trigger=None):
         self.spark, self.root, self.folder, self.max_files = spark, root, folder, max_files_per_trigger
-        self.store = KeyedStore(spark, f"{folder}/view", "rider_id", buckets=16)
+        self.store = KeyedStore(spark, f"{folder}/view", "rider_id")
 
     def process(self, updated: DataFrame, batch_id: int) -> None:
         rows = updated.select("rider_id", F.col("p.id").alias("ping_id"), "p.update_timestamp",
@@ -141,16 +146,25 @@ def ping_stream_latest(spark, root: str) -> DataFrame:
 
 def merge_intervals(intervals: DataFrame, gap: timedelta) -> DataFrame:
     """Merge ``(rider_id, session_start, session_end, pings)`` intervals of each
-    rider whose gap to everything before them is at most ``gap``."""
+    rider whose gap to everything before them is at most ``gap``.
+
+    Those that start within the same hour are merged first, so a rider with
+    very many pings is spread over tasks.
+    """
+    hourly = intervals.withColumn("__hour", F.date_trunc("hour", "session_start"))
+    return _merged(_merged(hourly, ["rider_id", "__hour"], gap).drop("__hour"), ["rider_id"], gap)
+
+
+def _merged(intervals: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
     gap_us = int(gap.total_seconds() * 1_000_000)
-    order = Window.partitionBy("rider_id").orderBy("session_start", "session_end")
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_end = F.max("session_end").over(before)
     brk = F.when(prev_end.isNull() | (F.timestamp_diff("MICROSECOND", prev_end, F.col("session_start")) > gap_us),
                  F.lit(1)).otherwise(F.lit(0))
     tagged = intervals.withColumn("__brk", brk).withColumn("__sid", F.sum("__brk").over(running))
-    return tagged.groupBy("rider_id", "__sid").agg(
+    return tagged.groupBy(*keys, "__sid").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("pings").alias("pings")).drop("__sid")
 
@@ -162,22 +176,32 @@ class PingSessionsJob:
     its pings with the stored sessions they can touch (those ending within
     the gap before the rider's earliest new ping) and replaces those
     sessions, so late pings extend, split nothing and bridge sessions exactly
-    as a batch recomputation would.
+    as a batch recomputation would.  :meth:`closed` leaves out sessions that
+    the next pings may still extend.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str, gap: timedelta = SESSION_GAP,
                  max_files_per_trigger=None):
         self.spark, self.root, self.folder, self.gap, self.max_files = spark, root, folder, gap, \
             max_files_per_trigger
-        self.store = KeyedStore(spark, f"{folder}/sessions", ["rider_id", "session_start"],
-                                group_key=["rider_id"], buckets=16)
+        self.store = KeyedStore(spark, f"{folder}/sessions", ["rider_id", "session_start"])
 
     def process(self, pings: DataFrame, batch_id: int) -> None:
         if self.store.is_replay(batch_id):
             return
+        pings = pings.select("rider_id", "update_timestamp").persist()
+        try:
+            self._add(pings, batch_id)
+        finally:
+            pings.unpersist()
+
+    def _add(self, pings: DataFrame, batch_id: int) -> None:
+        newest = pings.agg(F.max("update_timestamp")).first()[0]
+        if newest is None:
+            return
         new = pings.select("rider_id", F.col("update_timestamp").alias("session_start"),
                            F.col("update_timestamp").alias("session_end"), F.lit(1).cast("bigint").alias("pings"))
-        stored = self.store.read()
+        stored = self.store.read(pings.select("rider_id").distinct())
         if stored is None:
             near = None
             intervals = new
@@ -189,7 +213,14 @@ class PingSessionsJob:
             intervals = new.unionByName(near)
         merged = merge_intervals(intervals, self.gap).select("rider_id", "session_start", "session_end", "pings")
         deletes = None if near is None else near.select("rider_id", "session_start")
-        self.store.upsert(merged, batch_id=batch_id, deletes=deletes)
+        self.store.upsert(merged, batch_id=batch_id, deletes=deletes,
+                          cursor=newest.isoformat(sep=" ", timespec="microseconds"))
+
+    def closed(self) -> DataFrame | None:
+        """Sessions that ended longer than the gap before the newest ping of all riders."""
+        if self.store.cursor() is None:
+            return None
+        return self.store.read().where(F.col("session_end") < ts_literal(datetime.fromisoformat(self.store.cursor()) - self.gap))
 
     def start(self, trigger: dict | None = None):
         s = stream_table(self.spark, self.root, "rider_pings", self.max_files).dropDuplicates(["id"])
@@ -219,11 +250,12 @@ class PingWindowsJob:
         self.width, self.delay, self.max_files = width, delay, max_files_per_trigger
 
     def start(self, trigger: dict | None = None):
-        s = stream_table(self.spark, self.root, "rider_pings", self.max_files).dropDuplicates(["id"])
+        s = stream_table(self.spark, self.root, "rider_pings", self.max_files)
         # The watermark needs a zoned timestamp; the session time zone is UTC.
-        s = s.withColumn("event_time", F.col("update_timestamp").cast("timestamp"))
+        s = s.withColumn("event_time", F.col("update_timestamp").cast("timestamp")).withWatermark("event_time", self.delay)
+        s = s.dropDuplicates(["id", "event_time"])  # repeated rows are exact copies; the watermark clears old ids
         w = F.window("event_time", self.width)
-        counts = (s.withWatermark("event_time", self.delay).groupBy("rider_id", w.alias("w"))
+        counts = (s.groupBy("rider_id", w.alias("w"))
                   .agg(F.count(F.lit(1)).alias("pings"))
                   .select("rider_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                           F.col("w.end").cast("timestamp_ntz").alias("window_end"), "pings"))
@@ -237,6 +269,6 @@ class PingWindowsJob:
 
 def ping_windows_late_drop(spark, root: str) -> DataFrame:
     """Closed five-minute ping windows per rider from the streamed pings."""
-    job = PingWindowsJob(spark, root, run_folder(spark, "ping_windows_late_drop"))
+    job = PingWindowsJob(spark, root, run_folder(spark, "ping_windows_late_drop"), max_files_per_trigger=1)
     run_to_end(job.start)
     return job.read()

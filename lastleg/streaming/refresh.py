@@ -17,14 +17,20 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.exprs import ts_literal
-from ..plans import orders, riders, shipments, tickets
+from ..plans import orders, pings, riders, shipments, tickets
 from ..sinks.keyed_store import KeyedStore
 from ..sinks.status import record_status, restate, status_store
 from ..sources.tables import Tables
 from .runner import start_batches
-from .views import utc_now
+from .views import OrderSlaJob, ShipmentLifecycleJob, utc_now
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream that only keeps time."""
+    return spark.readStream.format("rate").option("rowsPerSecond", "1").load()
 
 
 class IncrementalViewJob:
@@ -46,8 +52,8 @@ class IncrementalViewJob:
         self.spark, self.root, self.name, self.source, self.build = spark, root, name, source, build
         self.order_by, self.first_lookback, self.inclusive, self.overlap, self.ts = \
             order_by, first_lookback, inclusive, overlap, ts
-        self.position = position
-        self.store = KeyedStore(spark, f"{folder}/view", key, buckets=16)
+        self.position, self.folder = position, folder
+        self.store = KeyedStore(spark, f"{folder}/view", key)
         self.status = status_store(spark, f"{folder}/_status")
 
     def _start_cursor(self, as_of: datetime) -> tuple[datetime, int | None]:
@@ -84,6 +90,10 @@ class IncrementalViewJob:
         record_status(self.status, self.name, as_of, rows, len(view.columns), batch_id)
         return rows
 
+    def start(self, period: str = "60 seconds"):
+        """Refresh the view once in each period."""
+        return start_batches(ticks(self.spark), self.folder, lambda _, __: self.run_once(), trigger={"processingTime": period})
+
 
 class CurrentOrdersJob:
     """The current version of every order, maintained from the change log.
@@ -96,9 +106,9 @@ class CurrentOrdersJob:
     ``Tables.with_tables(current_orders=job.read())``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, folder: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, folder: str):
         self.spark, self.root = spark, root
-        self.store = KeyedStore(spark, f"{folder}/view", "id", buckets=buckets)
+        self.store = KeyedStore(spark, f"{folder}/view", "id")
 
     def run_once(self) -> int:
         last = self.store.last_commit()
@@ -152,10 +162,10 @@ class RefreshJob:
                  clock: Callable[[], datetime] | None = None):
         self.spark, self.root, self.folder, self.name, self.build = spark, root, folder, name, build
         self.clock = clock or utc_now
-        self.store = KeyedStore(spark, f"{folder}/view", key, buckets=16)
+        self.store = KeyedStore(spark, f"{folder}/view", key)
         self.status = status_store(spark, f"{folder}/_status")
 
-    def process(self, ticks: DataFrame, batch_id: int) -> None:
+    def process(self, _: DataFrame, batch_id: int) -> None:
         if self.store.is_replay(batch_id):
             restate(self.status, self.store, self.name, datetime.fromisoformat(self.store.cursor()), batch_id)
             return
@@ -167,12 +177,11 @@ class RefreshJob:
         record_status(self.status, self.name, as_of, rows, len(view.columns), batch_id)
 
     def start(self, period: str = "60 seconds"):
-        ticks = self.spark.readStream.format("rate").option("rowsPerSecond", "1").load()
-        return start_batches(ticks, self.folder, self.process, trigger={"processingTime": period})
+        return start_batches(ticks(self.spark), self.folder, self.process, trigger={"processingTime": period})
 
 
 def clock_view_jobs(spark: SparkSession, root: str, folder: str, clock=None) -> dict[str, RefreshJob]:
-    """The clock-dependent views: attendance, scorecard, delivery codes (60 s) and tickets (180 s)."""
+    """The clock-dependent views: attendance, scorecard, delivery codes, positions (60 s) and tickets (180 s)."""
     def job(name, build, key):
         return RefreshJob(spark, root, f"{folder}/{name}", name, build, key, clock)
     return {
@@ -183,8 +192,20 @@ def clock_view_jobs(spark: SparkSession, root: str, folder: str, clock=None) ->
         "otp_verification": job("otp_verification", lambda t, a, p: orders.otp_verification_view(t, a, cursor=p),
                                 "order_id"),
         "ticket_monitor": job("ticket_monitor", lambda t, a, p: tickets.ticket_monitor_view(t, a), "ticket_id"),
+        "rider_location": job("rider_location", lambda t, a, p: pings.rider_location_view(t), "rider_id"),
     }
 
+
 #: Refresh period of each clock-dependent view.
-REFRESH_PERIODS = {"rider_attendance": "60 seconds", "rider_performance": "60 seconds",
-                   "otp_verification": "60 seconds", "ticket_monitor": "180 seconds"}
+REFRESH_PERIODS = {"rider_attendance": "60 seconds", "rider_performance": "60 seconds", "otp_verification": "60 seconds",
+                   "rider_location": "60 seconds", "ticket_monitor": "180 seconds"}
+
+
+def start_view(spark: SparkSession, root: str, folder: str, name: str, period: str | None = None) -> StreamingQuery:
+    """Keep the published view ``name`` current in ``folder``, refreshed once in each ``period``."""
+    period = period or REFRESH_PERIODS.get(name, "60 seconds")
+    if name == "order_sla":  # depends on orders and on their calls
+        return OrderSlaJob(spark, root, f"{folder}/{name}").start({"processingTime": period})
+    if name == "shipment_lifecycle":  # depends on shipments and on their log
+        return ShipmentLifecycleJob(spark, root, f"{folder}/{name}").start({"processingTime": period})
+    return (order_view_jobs(spark, root, folder) | clock_view_jobs(spark, root, folder))[name].start(period)

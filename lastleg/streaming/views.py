@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .. import REFERENCE_CLOCK
 from ..plans import orders, shipments
-from ..plans.common import as_datetime, unique_calls
+from ..plans.common import as_datetime
 from ..plans.publish import write_batch
 from ..session import run_folder
 from ..sinks.keyed_store import KeyedStore
@@ -52,7 +52,7 @@ class OrderMonitorJob:
     def __init__(self, spark: SparkSession, root: str, folder: str, as_of=None, max_files_per_trigger=None):
         self.spark, self.root, self.folder = spark, root, folder
         self.as_of, self.max_files = as_of, max_files_per_trigger
-        self.store = KeyedStore(spark, f"{folder}/view", "order_id", buckets=16)
+        self.store = KeyedStore(spark, f"{folder}/view", "order_id")
         self.status = status_store(spark, f"{folder}/_status")
 
     def process(self, versions: DataFrame, batch_id: int) -> None:
@@ -87,7 +87,7 @@ class OrderSlaJob:
     def __init__(self, spark: SparkSession, root: str, folder: str, as_of=None, max_files_per_trigger=None):
         self.spark, self.root, self.folder = spark, root, folder
         self.as_of, self.max_files = as_of, max_files_per_trigger
-        self.store = KeyedStore(spark, f"{folder}/view", "order_id", buckets=16)
+        self.store = KeyedStore(spark, f"{folder}/view", "order_id")
         self.status = status_store(spark, f"{folder}/_status")
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
@@ -98,7 +98,7 @@ class OrderSlaJob:
         t = Tables(self.spark, self.root)
         ids = changed.select("order_id").distinct()
         versions = t.delivery_orders.join(ids.withColumnRenamed("order_id", "id"), "id", "left_semi")
-        calls = unique_calls(t.with_tables(order_calls=t.order_calls.join(ids, "order_id", "left_semi")))
+        calls = t.order_calls.join(ids, "order_id", "left_semi")
         view = orders.order_sla_view(t, now, versions=versions, calls=calls)
         newest = _newest(changed, "changed_at")
         rows = write_batch(self.store, self.name, view, None, batch_id, newest)
@@ -128,7 +128,7 @@ class ShipmentLifecycleJob:
 
     def __init__(self, spark: SparkSession, root: str, folder: str, max_files_per_trigger=None):
         self.spark, self.root, self.folder, self.max_files = spark, root, folder, max_files_per_trigger
-        self.store = KeyedStore(spark, f"{folder}/view", "delivery_request_id", buckets=16)
+        self.store = KeyedStore(spark, f"{folder}/view", "delivery_request_id")
         self.status = status_store(spark, f"{folder}/_status")
 
     def process(self, changed: DataFrame, batch_id: int) -> None:

@@ -62,7 +62,7 @@ def test_maintained_current_orders_give_the_same_reports(spark):
     from lastleg.streaming.refresh import CurrentOrdersJob
 
     root = tables("sf0.001")
-    job = CurrentOrdersJob(spark, root, tempfile.mkdtemp(prefix="cur-"), buckets=8)
+    job = CurrentOrdersJob(spark, root, tempfile.mkdtemp(prefix="cur-"))
     assert job.run_once() > 0
     assert job.run_once() == 0
     base = Tables(spark, root)

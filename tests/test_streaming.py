@@ -5,6 +5,7 @@ same view as the batch query.  Replayed and empty batches change nothing."""
 import os
 import tempfile
 import time
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,22 @@ def test_ping_streams_equal_batch(spark):
     assert rows(sess.store.read(), cols) == rows(pings.ping_activity_sessions(spark, source), cols)
 
 
+def test_late_ping_joins_two_sessions(spark, tmp_path):
+    # Pings made up for the test: minutes after ten o'clock, by id.
+    ten = datetime(2024, 1, 30, 10)
+
+    def arrived(minutes):
+        return spark.createDataFrame([(i, 7, ten + timedelta(minutes=m)) for i, m in minutes],
+                                     "id long, rider_id long, update_timestamp timestamp_ntz")
+
+    job = events.PingSessionsJob(spark, str(tmp_path), str(tmp_path / "out"))
+    job.process(arrived([(1, 50), (2, 55), (3, 70), (4, 95)]), 0)
+    assert sorted(r.pings for r in job.closed().collect()) == [1, 2]  # the last one is still open
+    job.process(arrived([(5, 62)]), 1)
+    assert rows(job.closed(), ["session_start", "pings"]) == [(ten + timedelta(minutes=50), 4)]
+    assert job.store.read().count() == 2
+
+
 def test_change_log_streams_equal_batch(spark):
     source = tables("sf0.001")
     target = tempfile.mkdtemp(prefix="split-")
