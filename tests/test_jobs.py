@@ -137,3 +137,12 @@ def test_job_status_has_every_view(spark):
     assert set(st) == set(publish.VIEWS)
     assert st["clean_orders"].row_count == orders.clean_orders(spark, tables("sf0.001")).count()
     assert st["order_monitor"].column_count == len(orders.order_monitor(spark, tables("sf0.001")).columns)
+
+
+def test_documents_of_attendance_and_codes(spark):
+    t = Tables(spark, tables("sf0.001"))
+    marks = publish.documents_of(t, "rider_attendance").collect()
+    bodies = [json.loads(r.body) for r in marks]
+    assert marks and all(r.doc_id == f"{b['rider_id']}{b['order_date']}" for r, b in zip(marks, bodies))
+    codes = publish.documents_of(t, "otp_verification").first()
+    assert "order_id" in json.loads(codes.body) and "otp" not in json.loads(codes.body)
