@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Distances that a task holds at once.
+DISTANCES_AT_ONCE = 4_000_000
 PARTIAL_SCHEMA = "c bigint, n bigint, slat double, slng double, moved bigint"
 
 
@@ -25,7 +27,10 @@ def _partial_sums(ids: np.ndarray, clat: np.ndarray, clng: np.ndarray, before):
     first minimum.
     """
     def closest(lat, lng, to_lat, to_lng):
-        return np.argmin(np.sqrt((lat - to_lat[None, :]) ** 2 + (lng - to_lng[None, :]) ** 2), axis=1)
+        step = max(1, DISTANCES_AT_ONCE // max(1, len(to_lat)))
+        parts = [np.argmin(np.sqrt((lat[k : k + step] - to_lat[None, :]) ** 2 + (lng[k : k + step] - to_lng[None, :]) ** 2), axis=1)
+                 for k in range(0, len(lat), step)]
+        return np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
 
     def run(batches):
         n = np.zeros(len(ids), dtype=np.int64)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators.clustering import kmeans
 from ..operators.graph import bipartite_components
-from ..operators.nearest import collect_centres, nearest
+from ..operators.nearest import with_nearest
 from ..session import work_root
 from ..sources.tables import Tables
 from .common import current_orders
@@ -29,10 +29,8 @@ def delivered_drops(t: Tables) -> DataFrame:
 def nearest_zone_mismatch_view(t: Tables) -> DataFrame:
     """For each delivered order, the zone whose centre is nearest the drop fix, and
     whether that differs from the order's zone."""
-    centres = collect_centres(t.zones, "id", "latitude", "longitude")
-    drops = delivered_drops(t)
-    best = nearest(F.col("lat"), F.col("lng"), centres)
-    v = drops.withColumn("__n", best)
+    centres = t.zones.select("id", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
+    v = with_nearest(delivered_drops(t), "lat", "lng", centres, "__n")
     return v.select(
         "order_id", "cluster_id",
         F.col("__n.id").alias("nearest_cluster_id"),
@@ -55,7 +53,8 @@ def zone_recentre_kmeans_view(t: Tables, city: str = RECENTRE_CITY, max_rounds:
     """
     spark = t.spark
     work_root(spark)
-    seeds = collect_centres(t.zones.where(F.col("city") == city), "id", "latitude", "longitude")
+    own = t.zones.where((F.col("city") == city) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    seeds = [(r[0], r[1], r[2]) for r in own.select("id", F.col("latitude").cast("double"), F.col("longitude").cast("double")).collect()]
     centres, counts, rounds = kmeans(delivered_drops(t), seeds, max_rounds=max_rounds)
     rows = [(cid, float(c[0]), float(c[1]), int(counts.get(cid, 0)), int(rounds)) for cid, c in sorted(centres.items())]
     return spark.createDataFrame(rows, "cluster_id bigint, center_lat double, center_lng double, points bigint, rounds int")

@@ -5,8 +5,10 @@ import json
 import math
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from lastleg.operators.nearest import with_nearest
 from lastleg.plans import geo, model, orders, pings, publish, reports
 from lastleg.plans.common import current_orders
 from lastleg.sources.tables import Tables
@@ -105,11 +107,30 @@ def test_quantiles_within_rank_bounds(spark):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
 
 
-def test_delivery_model_beats_the_mean_on_held_out_orders(spark):
-    rmse, baseline = model.held_out_rmse(Tables(spark, tables("sf0.01")))
-    assert rmse < baseline
+def test_nearest_centre_matches_brute_force(spark):
+    """Points made up for the test: 5,000 centres in a city, some at the poles and on both sides of the date line."""
+    rng = np.random.default_rng(3)
+    far = [(90.0, 0.0), (-90.0, 10.0), (0.0, 179.99), (0.0, -179.99), (40.0, -70.0)]
+    centres = [*zip(28 + rng.random(5000), 77 + rng.random(5000)), *far, far[0]]
+    points = [*zip(28 + rng.random(200), 77 + rng.random(200)), (0.1, -179.999), (89.0, 120.0), (-60.0, 0.0), (27.5, 76.5), (0.0, 0.0)]
+    given = spark.createDataFrame([(k, float(a), float(b)) for k, (a, b) in enumerate(centres)] + [(-1, None, 77.0)], "id long, lat double, lng double")
+    asked = spark.createDataFrame([(k, float(a), float(b)) for k, (a, b) in enumerate(points)] + [(-1, None, 1.0)], "k long, lat double, lng double")
+    got = {r.k: r.n for r in with_nearest(asked, "lat", "lng", given, "n").collect()}
+    assert len(got) == len(points) + 1 and got.pop(-1).id is None
+    to = np.radians(np.array(centres))
+    for k, (lat, lng) in enumerate(np.radians(np.array(points))):
+        h = np.sin((to[:, 0] - lat) / 2) ** 2 + np.cos(lat) * np.cos(to[:, 0]) * np.sin((to[:, 1] - lng) / 2) ** 2
+        metres = 2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(h, 1)))
+        assert abs(got[k].distance - metres.min()) < 1e-3 and abs(metres[got[k].id] - metres.min()) < 1e-3
+    nobody = with_nearest(asked, "lat", "lng", given.limit(0), "n").collect()
+    assert len(nobody) == len(points) + 1 and all(r.n.id is None for r in nobody)
+
+
+def test_delivery_times_beat_the_median_on_held_out_orders(spark):
+    error, plain = model.held_out_error(Tables(spark, tables("sf0.1")))
+    assert error < plain
     scored = model.delivery_time_model(spark, tables("sf0.01"))
-    assert scored.where(F.col("predicted_minutes").isNull()).count() == 0
+    assert scored.where("predicted_minutes > 0").count() == scored.count() > 0
 
 
 def test_documents_round_trip(spark):
