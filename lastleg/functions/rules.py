@@ -66,16 +66,16 @@ def order_tracker(status: Column | str, pickup_flag: Column | str, delivered_fla
     )
 
 
-def performance_tier(role: Column | str, orders: Column | str) -> Column:
-    """Scorecard tier from the rider's role and today's orders (null count: no orders)."""
-    r, n = col(role), col(orders)
-    return (
-        F.when((r == "FT") & (n < 8), F.lit("low_performing"))
-        .when((r == "PRT") & (n < 4), F.lit("low_performing"))
-        .when((r == "FT") & (n > 7), F.lit("performing"))
-        .when((r == "PRT") & (n > 3), F.lit("performing"))
-        .otherwise(F.lit("no_orders"))
-    )
+#: Orders a day that a rider of each role is expected to take.
+ORDER_QUOTAS = {"FT": 8, "PRT": 4}
+
+
+def performance_tier(role: Column | str, orders: Column | str, quotas: dict[str, int] = ORDER_QUOTAS) -> Column:
+    """Scorecard tier: whether today's orders reach the quota of the rider's role (null count, or a role without one: no orders)."""
+    quota = F.create_map(*[F.lit(x) for pair in quotas.items() for x in pair])[col(role)]
+    return (F.when(col(orders) >= quota, F.lit("performing"))
+            .when(col(orders) < quota, F.lit("low_performing"))
+            .otherwise(F.lit("no_orders")))
 
 
 def shift_adherence(expected: Column | str, actual: Column | str, early: str, late: str,

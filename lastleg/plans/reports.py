@@ -106,8 +106,12 @@ def duplicate_row_audit_view(t: Tables) -> DataFrame:
     parts = []
     for name, key in LOG_KEYS:
         df = t[name]
-        totals = df.agg(F.count(F.lit(1)).alias("total_rows"), F.count_distinct(key).alias("distinct_keys"))
-        variants = df.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        totals = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"), F.count(key).alias("distinct_keys"))
+        # Whole rows are shuffled and compared only where a key has several.
+        repeated = sizes.where("n > 1").select(F.col(key).alias("_key"))
+        copies = df.join(repeated, df[key].eqNullSafe(repeated["_key"]), "left_semi")
+        variants = copies.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         conflicts = variants.agg(F.count_if(F.col("n") > 1)).scalar()
         parts.append(totals.select(
             F.lit(name).alias("table_name"), "total_rows", "distinct_keys",

@@ -142,7 +142,8 @@ def rider_performance_view(t: Tables, as_of=REFERENCE_CLOCK, city: str = SCORECA
     Today's orders and tier, session state, today's attendance, the zone's
     load and the distance of today's last-arrived ping from the zone centre.
     ``team_leads`` (``cluster_name``, ``team_lead``) assigns zones to team
-    leads by case-insensitive name; zones without one get null.
+    leads by case-insensitive name; zones without one get null, and of several the
+    first in the alphabet counts.
     """
     as_of = as_datetime(as_of)
     day = as_of.date()
@@ -167,7 +168,7 @@ def rider_performance_view(t: Tables, as_of=REFERENCE_CLOCK, city: str = SCORECA
          .join(load, v.z_id == load.l_cluster_id, "left")
          .join(ping, v.r_id == ping.p_rider_id, "left"))
     if team_leads is not None:
-        leads = team_leads.select(F.lower("cluster_name").alias("t_name"), "team_lead")
+        leads = team_leads.groupBy(F.lower("cluster_name").alias("t_name")).agg(F.min("team_lead").alias("team_lead"))
         v = v.join(leads, F.lower(v.z_cluster_name) == leads.t_name, "left")
         lead = F.col("team_lead")
     else:

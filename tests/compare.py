@@ -24,8 +24,6 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -48,6 +46,8 @@ def _same(a, b, tol):
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=tol)
     if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
         return a == b
@@ -56,7 +56,12 @@ def _same(a, b, tol):
     return a == b
 
 
-def assert_same(spark_df, con, sql: str, keys, tol: float = 1e-6):
+def tolerance(column: str) -> float:
+    """Distances rounded to a centimetre may fall to either side; everything else has to be equal."""
+    return 0.011 if column.endswith("_m") or "dist" in column else 1e-6
+
+
+def assert_same(spark_df, con, sql: str, keys):
     """Both sides return the same columns and the same rows, matched on ``keys``."""
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
@@ -71,4 +76,4 @@ def assert_same(spark_df, con, sql: str, keys, tol: float = 1e-6):
     exp.sort(key=lambda r: _key([r[i] for i in idx]))
     for g, e in zip(got, exp):
         for c, a, b in zip(cols, g, e):
-            assert _same(a, b, tol), f"{c}: spark={a!r} sql={b!r}\nrow spark={g}\nrow sql={e}"
+            assert _same(a, b, tolerance(c)), f"{c}: spark={a!r} sql={b!r}\nrow spark={g}\nrow sql={e}"

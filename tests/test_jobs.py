@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lastleg.operators.nearest import with_nearest
-from lastleg.plans import geo, model, orders, pings, publish, reports
+from lastleg.plans import geo, model, orders, pings, publish, reports, riders
 from lastleg.plans.common import current_orders
 from lastleg.sources.tables import Tables
 
@@ -133,6 +133,29 @@ def test_delivery_times_beat_the_median_on_held_out_orders(spark):
     assert scored.where("predicted_minutes > 0").count() == scored.count() > 0
 
 
+def test_team_leads_are_matched_by_zone_name(spark):
+    """The leads are made up for the test; one zone has two."""
+    t = Tables(spark, tables("sf0.01"))
+    plain = riders.rider_performance_view(t).collect()
+    zones = sorted({r.cluster_name for r in plain})
+    leads = spark.createDataFrame([(zones[0].upper(), "B"), (zones[0].lower(), "A")], "cluster_name string, team_lead string")
+    led = riders.rider_performance_view(t, team_leads=leads).collect()
+    assert len(led) == len(plain) > 0 and {r.team_lead for r in plain} == {None}
+    assert all(r.team_lead == ("A" if r.cluster_name == zones[0] else None) for r in led)
+
+
+def test_code_checks_after_a_cursor(spark):
+    t = Tables(spark, tables("sf0.01"))
+    columns = ["order_id", "timestamp_updated", "is_verified", "app_version", "status"]
+    everything = orders.otp_verification_view(t).select(columns).collect()
+    cursor = sorted(r.timestamp_updated for r in everything if r.timestamp_updated)[len(everything) // 2]
+    got = orders.otp_verification_view(t, cursor=cursor).select(columns).collect()
+    newer = {r for r in everything if r.timestamp_updated and r.timestamp_updated > cursor}
+    assert newer and newer <= set(got) <= set(everything) and len(got) < len(everything)
+    for r in set(got) - newer:
+        assert r.is_verified == 0 and 18 <= r.app_version <= 29 or r.app_version >= 30 and r.status in (0, 1, 2, 3, 4, 8)
+
+
 def test_documents_round_trip(spark):
     root = tables("sf0.001")
     view = orders.order_monitor(spark, root)

@@ -44,4 +44,4 @@ def test_query_matches_sql(spark, name, scale):
         pytest.skip(f"no tables in {folder}")
     sql = CHECKS[name]
     df = query_function(name)(spark, folder)
-    assert_same(df, duck(folder), sql, key_of(sql), tol=0.011)
+    assert_same(df, duck(folder), sql, key_of(sql))
