@@ -31,6 +31,12 @@ BESIDE_WORDS = set(
     "header masthead footer sidebar aside comment comments disqus replies respond cookie cookies consent gdpr notice notices alert newsletter "
     "subscribe signup login popup modal overlay share sharing social related recommended widget widgets search toolbar pagination".split())
 COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
+#: Words for things that have running text of their own, often more than the article.
+TEXT_WORDS = COMMENT_WORDS | set("related recommended cookie cookies consent gdpr newsletter".split())
+#: A name with one of these tells what a page has, as in has-sidebar, not what the element is.
+STATE_WORDS = set("has with no not without enabled disabled".split())
+#: How surely a container stands beside the article: by its name, by a name from TEXT_WORDS, or by its tag.
+NAMED, TEXTUAL, CERTAIN = 1, 2, 3
 #: Elements that run on inside a line; all others end a block of text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
@@ -39,7 +45,7 @@ LEAST_HELD = 0.75
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>", re.S | re.I)
-NAMES = re.compile(r"""\b(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTES = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -53,9 +59,57 @@ class Page:
     blocks: list[tuple[int, bool, str]] = field(default_factory=list)
 
 
+def name_words(names: str) -> set[str]:
+    """The words of classes and ids, without names that only tell what the page has."""
+    split = [{w.lower() for w in WORDS.findall(name)} for name in names.split()]
+    return set().union(*(words for words in split if not words & STATE_WORDS))
+
+
+def held_text(page: Page, marks: list[int], least: int, running: bool) -> list[int]:
+    """The characters in each container, without those in containers inside it that are marked ``least`` or more."""
+    held = [0] * len(page.parent)
+    for node, paragraph, text in page.blocks:
+        if paragraph or not running:
+            held[node] += len(text)
+    for node in range(len(held) - 1, 0, -1):
+        if marks[node] < least:
+            held[page.parent[node]] += held[node]
+    return held
+
+
+def unmark_wrappers(page: Page, marks: list[int], articles: list[int]) -> None:
+    """Take the marks off containers that have a name like a sidebar's, but wrap the page.
+
+    Such a container holds an article with more text than all that is unmarked,
+    or most of the page's running text.
+    """
+
+    def around(node: int) -> list[int]:
+        out = []
+        while (node := page.parent[node]) > 0:
+            out.append(node)
+        return out
+
+    articles = [k for k in articles if all(marks[a] < CERTAIN for a in [k, *around(k)])]
+    if not held_text(page, marks, TEXTUAL, False)[0]:  # all there is lies in them, so they aren't what their names say
+        for a in {a for k in articles for a in around(k)}:
+            marks[a] = min(marks[a], NAMED)
+    held, whole = held_text(page, marks, TEXTUAL, True), held_text(page, marks, TEXTUAL, False)
+    own = [k for k in articles if all(marks[a] < TEXTUAL for a in [k, *around(k)])]
+    if own:
+        largest = max(own, key=lambda k: whole[k])
+        if whole[largest] > held_text(page, marks, NAMED, False)[0]:
+            for a in around(largest):
+                marks[a] = 0
+    for k, mark in enumerate(marks):
+        if mark == NAMED and held[k] and held[k] >= LEAST_HELD * held[0] and whole[k] >= whole[0] / 2:
+            marks[k] = 0
+
+
 def parse(source: str) -> Page:
     """Containers and blocks; marks that are never closed, or never opened, do no harm."""
     page, stack, line, paragraph, at = Page(), [("", 0)], [], False, 0
+    marks, articles = [0], []
 
     def end_block():
         text = " ".join("".join(line).split())
@@ -78,24 +132,31 @@ def parse(source: str) -> Page:
             level = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             del stack[level or len(stack) :]
             continue
-        named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(token[4] or "")}
-        words = {w.lower() for name in named.values() for w in WORDS.findall(name)}
+        named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTES.finditer(token[4] or "")}
+        words = name_words(f"{named.get('class', '')} {named.get('id', '')}")
         inside = any(t in ("article", "main") for t, _ in stack)
         if tag in ("html", "body"):
-            beside = False
+            mark = 0
         elif tag in ("article", "main"):
-            beside = bool(words & COMMENT_WORDS)
+            mark = TEXTUAL if words & COMMENT_WORDS else 0
+            articles.append(len(page.parent))
+        elif tag in BESIDE and tag != "form" or tag == "header" and not inside or "hidden" in named:
+            mark = CERTAIN
         else:
-            beside = tag in BESIDE or bool(words & BESIDE_WORDS) or tag == "header" and not inside or bool(re.search(r"\shidden\b", token[4] or ""))
+            mark = TEXTUAL if words & TEXT_WORDS else NAMED if tag == "form" or words & BESIDE_WORDS else 0
         above = stack[-1][1]
         classes = sorted(re.sub(r"\d+", "", named.get("class", "")).split())
         page.parent.append(above)
         page.path.append(".".join([f"{page.path[above]}/{tag}", *classes]))
-        page.beside.append(beside or page.beside[above])
+        marks.append(mark)
         stack.append((tag, len(page.parent) - 1))
     if at < len(source):
         line.append(html.unescape(source[at:]))
     end_block()
+    if any(marks):
+        unmark_wrappers(page, marks, articles)
+    for node in range(1, len(marks)):
+        page.beside.append(marks[node] > 0 or page.beside[page.parent[node]])
     return page
 
 

@@ -26,6 +26,32 @@ def test_pages(spark):
     assert texts(spark, [short], ["b.org"]) == ["Elsewhere is a longer text than that."]
 
 
+def alone(source):
+    return page_text.text_at(page_text.parse(source), None)
+
+
+def test_wrappers_named_like_things_beside():
+    text = "<p>The first of two paragraphs.</p><p>And here is the second one.</p>"
+    want = "The first of two paragraphs. And here is the second one."
+    beside = '<div class="sidebar"><p>Beside</p></div><aside><article><p>Another story</p></article></aside>'
+    for wrapper in ['class="site has-sidebar"', "class=no-sidebar", 'id="searchPage"', 'class="header-fixed share"', 'class="related-layout"',
+                    'style="overflow: hidden"', 'class="row hidden-print"', 'data-state="is hidden"', 'data-id="sidebar"']:
+        for tag in ("article", "main", "div"):
+            if tag != "div" or "related" not in wrapper:
+                page = f"<body><nav>Home</nav><div {wrapper}><section {wrapper}><{tag}>{text}</{tag}>{beside}</section></div><footer>us</footer>"
+                assert alone(page) == want, (wrapper, tag)
+    assert alone(f"<form id=aspnetForm>{text}{beside}</form>") == want
+
+
+def test_things_beside_stay_out():
+    text = "<article><p>A short article.</p></article>"
+    long = "<p>Text that is much longer than the article, as it often is on such pages.</p>"
+    for beside in ["div hidden", "div class=x hidden", "div id=comments", "section class=related", "div class=cookie-consent", "aside", "footer"]:
+        tag = beside.split()[0]
+        assert alone(f"{text}<{beside}>{long}<article>{long}</article></{tag}>") == "A short article.", beside
+    assert alone("<div>Lines without<br>paragraphs, and many of them</div><div class=sidebar><p>Beside</p></div>") == "Lines without paragraphs, and many of them"
+
+
 def test_sample_pages(spark):
     source = {r.page_id: r.html or "" for r in spark.read.parquet(tables("odd") + "/pages.parquet").collect()}
     got = page_text.page_texts(spark, tables("odd")).collect()
