@@ -1,7 +1,7 @@
 """The main text of web pages, by paths that a host's pages agree on.
 
-Every page is scored on its own first: which container holds its running text,
-once menus, adverts and the like are left out.  Pages of one host share a
+Every page is scored on its own first: which article, or else which container,
+holds its running text, once menus, adverts and the like are left out.  Pages of one host share a
 template, so each votes for the path to its container: tags and classes from
 the top down, without digits.  The host's winning path then says where to read
 on all its pages.  A page without that path is read at its own best container.
@@ -40,7 +40,7 @@ NAMED, TEXTUAL, CERTAIN = 1, 2, 3
 #: Elements that run on inside a line; all others end a block of text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
-#: Share of a page's running text that its container has to hold.
+#: Share of a page's running text that makes an article the page's own, or a container a wrapper.
 LEAST_HELD = 0.75
 
 TOKEN = re.compile(
@@ -56,6 +56,7 @@ class Page:
     parent: list[int] = field(default_factory=lambda: [-1])
     path: list[str] = field(default_factory=lambda: [""])
     beside: list[bool] = field(default_factory=lambda: [False])
+    article: list[int] = field(default_factory=lambda: [0])  # the outermost article around each, or else the main element, or else 0
     blocks: list[tuple[int, bool, str]] = field(default_factory=list)
 
 
@@ -149,6 +150,9 @@ def parse(source: str) -> Page:
         page.parent.append(above)
         page.path.append(".".join([f"{page.path[above]}/{tag}", *classes]))
         marks.append(mark)
+        outer = page.article[above]
+        opens = tag == "main" and not outer or tag == "article" and not any(t == "article" for t, _ in stack)
+        page.article.append(len(page.parent) - 1 if opens else outer)
         stack.append((tag, len(page.parent) - 1))
     if at < len(source):
         line.append(html.unescape(source[at:]))
@@ -161,7 +165,11 @@ def parse(source: str) -> Page:
 
 
 def best_container(page: Page) -> tuple[int, int]:
-    """The innermost container with most of the running text, and how many characters it holds."""
+    """The container to read, and how many characters of running text the page has.
+
+    That is the article or main element with most of the running text, or else
+    the innermost container with all of it.
+    """
     for running in (True, False):  # pages without paragraphs are judged by all their text
         held = [0] * len(page.parent)
         for node, paragraph, text in page.blocks:
@@ -170,13 +178,24 @@ def best_container(page: Page) -> tuple[int, int]:
         for node in range(len(held) - 1, 0, -1):
             held[page.parent[node]] += held[node]
         if held[0]:
-            return max(k for k in range(len(held)) if held[k] >= LEAST_HELD * held[0]), held[0]
+            most = max(k for k in range(len(held)) if held[k] >= LEAST_HELD * held[0])
+            return page.article[most] or max(k for k in range(len(held)) if held[k] == held[0]), held[0]
     return 0, 0
 
 
 def text_at(page: Page, path: str | None) -> str:
-    """The text in all containers with the path, or else in the page's own best one."""
-    chosen = {k for k, p in enumerate(page.path) if p == path and not page.beside[k]} or {best_container(page)[0]}
+    """The text in all containers with the path, or else in the page's own best one.
+
+    The own one is also read if it lies around one with the path that is no
+    article: then this page has text of its article outside the path.
+    """
+    own = best_container(page)[0]
+    chosen = {k for k, p in enumerate(page.path) if p == path and not page.beside[k]} or {own}
+    for node in [k for k in chosen if not page.article[k]]:
+        while node > own:
+            node = page.parent[node]
+        if node == own:
+            chosen.add(own)
     inside = [False] * len(page.parent)
     for k in range(len(inside)):
         inside[k] = k in chosen or k > 0 and inside[page.parent[k]]

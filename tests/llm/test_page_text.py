@@ -52,6 +52,19 @@ def test_things_beside_stay_out():
     assert alone("<div>Lines without<br>paragraphs, and many of them</div><div class=sidebar><p>Beside</p></div>") == "Lines without paragraphs, and many of them"
 
 
+def test_whole_articles():
+    rest = "<p>" + "The rest of it is longer. " * 20 + "</p>"
+    want = "Title Introduction. " + ("The rest of it is longer. " * 20).strip()
+    for tag in ("article", "main", "div class=post"):
+        for inner in ("section", "div class=text", "article"):
+            source = f"<body><nav>Home</nav><{tag}><h1>Title</h1><p>Introduction.</p><{inner}>{rest}</{inner.split()[0]}></{tag.split()[0]}>"
+            if inner != "article" or tag == "article":  # elsewhere the inner one is the whole article
+                assert alone(source) == want, (tag, inner)
+    # Other pages of the host have no introduction, so they agree on the inner container.
+    plain, full = (page_text.parse(f"<div class=post>{intro}<div class=text>{rest}</div></div>") for intro in ("", "<h1>Title</h1><p>Introduction.</p>"))
+    assert page_text.text_at(full, plain.path[page_text.best_container(plain)[0]]) == want
+
+
 def test_sample_pages(spark):
     source = {r.page_id: r.html or "" for r in spark.read.parquet(tables("odd") + "/pages.parquet").collect()}
     got = page_text.page_texts(spark, tables("odd")).collect()
