@@ -42,11 +42,20 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(repr(self).encode()).hexdigest()[:12]}"
 
 
+#: A private key from its first line to its last, or as far as there is key text if the last line is missing: header lines,
+#: lines of base64 alone, and long runs of base64 with marks around them, as in quoted or escaped keys.
+KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:\\[nr]|[\s\p{Punct}&&[^-]]){1,80}+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID): (?:[^\r\n\\-]|-(?!-)){0,200}+[A-Za-z0-9+/=]*+"
+    r"|\s*+(?<=\n)\s*+[A-Za-z0-9+/=]++[ \t\r]*+(?=\n|\z)"
+    r"|(?:\\[nr]|[\s\p{Punct}&&[^-]]){0,80}+[A-Za-z0-9+/=]{20,}+)*+"
+    r"(?:[^-]{0,100}+-{5,}+END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----)?+")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", "AKIA[A-Z0-9]{12,}", hint="AKIA"),
     Rule("hex", "[0-9a-f]{32,}"),
-    Rule("keyblock", "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", hint="PRIVATE KEY-----"),
+    Rule("keyblock", KEY_BLOCK, hint="PRIVATE KEY"),
 )
 
 
