@@ -6,7 +6,8 @@ that reaches over an end is a window of its own.  So no window needs another to
 be known, none exceeds the budget unless a single turn does, and no turn is cut.
 
 Each window repeats the conversation's system turn and a little of what went
-before.  The loss covers every assistant text once, where it is new.
+before, as far as the budget has room for them; a long system turn makes the
+stretches shorter.  One that leaves no room for others isn't repeated.  The loss covers every assistant text once, where it is new.
 
 A turn is written ``<turn>role``, a line feed, its text and ``</turn>`` with a
 line feed.  Where a text has such a mark itself, a backslash after its ``<``
@@ -42,7 +43,7 @@ def unescaped(text: Column) -> Column:
 
 
 def numbered(conversations: DataFrame) -> DataFrame:
-    """``(conv, n, role, body, tokens, start)``: turns by place in their conversation, with the tokens before them.
+    """``(conv, n, role, body, tokens, start, system)``: turns by place in their conversation, with the tokens before them and those of its system turn.
 
     Sums are taken for blocks of turns first, so a long conversation is spread
     over many tasks.
@@ -51,14 +52,18 @@ def numbered(conversations: DataFrame) -> DataFrame:
         F.col("conv_id").alias("conv"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("body"),
     ).withColumns({"tokens": turn_tokens(F.col("body")), "block": F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(1 << 62)))})
     before = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = turns.groupBy("conv", "block").agg(F.count("*").alias("n"), F.sum("tokens").alias("t")).select(
+    first = F.min(F.struct("turn", "role", F.when(F.col("role") == "system", F.col("body")).alias("body"), "tokens"))
+    sums = turns.groupBy("conv", "block").agg(F.count("*").alias("n"), F.sum("tokens").alias("t"), first.alias("first"))
+    system = F.when(F.col("first.role") == "system", F.col("first.tokens")).otherwise(0)
+    blocks = sums.select("conv", "block", "n", "t", system.alias("system")).select(
         F.col("conv").alias("c"), F.col("block").alias("b"),
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n0"), F.coalesce(F.sum("t").over(before), F.lit(0)).alias("t0"))
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n0"), F.coalesce(F.sum("t").over(before), F.lit(0)).alias("t0"),
+        F.first("system").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("system"))
     within = Window.partitionBy("conv", "block").orderBy("turn", "role", "body")
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = turns.withColumns({"own": F.row_number().over(within) - 1, "sum": F.sum("tokens").over(so_far)})
     return placed.join(blocks, F.col("conv").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b"))).select(
-        "conv", (F.col("n0") + F.col("own")).alias("n"), "role", "body", "tokens", (F.col("t0") + F.col("sum") - F.col("tokens")).alias("start"))
+        "conv", (F.col("n0") + F.col("own")).alias("n"), "role", "body", "tokens", (F.col("t0") + F.col("sum") - F.col("tokens")).alias("start"), "system")
 
 
 def windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -71,14 +76,19 @@ def windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTO
     Turns are taken by ``turn``, then role, then text; repeated rows are turns
     of their own.  Null texts and roles are empty, and rows without ``conv_id``
     make one conversation.  The system turn is a conversation's first turn, if
-    its role is ``system``; it counts towards the history it leaves room for.
+    its role is ``system``; half of ``history`` is for it, and what it has beyond that is taken off the stretches.
     """
-    stretch = max(budget - history, 1)
-    turns = numbered(conversations)
+    recent = history // 2
+    turns = numbered(conversations).withColumn("system", F.when(F.col("system") < budget - recent, F.col("system")).otherwise(0))
+    stretch = F.greatest(budget - F.greatest(F.lit(history), F.col("system") + recent), F.lit(1))
     end = F.col("start") + F.col("tokens") - 1
     # Even numbers are stretches; the odd number after one is the turn that reaches over its end.
     stretches = F.floor(F.col("start") / stretch)
     placed = turns.withColumn("window", 2 * stretches + (F.floor(end / stretch) > stretches).cast("long"))
+    # What a turn in a window of its own leaves of the budget goes to the system turn first, then to history.
+    left = F.when(F.col("window") % 2 == 1, budget - F.col("tokens")).otherwise(F.col("system") + recent)
+    placed = placed.withColumn("headed", (F.col("system") > 0) & (F.col("system") <= left))
+    placed = placed.withColumn("room", F.least(F.lit(recent), left - F.when(F.col("headed"), F.col("system")).otherwise(0)))
 
     # A block's last turns look ahead to the next block's first ones, which are sent to both.
     block, early = F.floor(F.col("n") / BLOCK), (F.col("n") % BLOCK < REPEATED_TURNS) & (F.col("n") >= BLOCK)
@@ -88,13 +98,13 @@ def windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTO
     for k in range(1, REPEATED_TURNS + 1):
         later, gap = F.lead("window", k).over(ahead), F.lead("start", k).over(ahead) - F.col("start")
         opens = later != (F.lead("window", k - 1).over(ahead) if k > 1 else F.col("window"))
-        copies.append(F.when(opens & (gap <= history // 2), F.struct(later.alias("window"), F.lit(True).alias("old"))))
+        copies.append(F.when(opens & (gap <= F.lead("room", k).over(ahead)), F.struct(later.alias("window"), F.lit(True).alias("old"))))
     shown = (sent.withColumn("copies", F.array(*copies)).where(F.col("block") == block)
              .select("conv", "n", "role", "body", F.explode(F.filter("copies", lambda c: c.isNotNull())).alias("copy"))
              .select("conv", "n", "role", "body", "copy.window", "copy.old"))
 
     system = placed.where("n = 0 and role = 'system'").select(F.col("conv").alias("c"), "role", "body", F.col("window").alias("own"))
-    others = placed.select("conv", "window").distinct().join(system, F.col("conv").eqNullSafe(F.col("c")) & (F.col("window") != F.col("own")))
+    others = placed.where("headed").select("conv", "window").distinct().join(system, F.col("conv").eqNullSafe(F.col("c")) & (F.col("window") != F.col("own")))
     head = others.select("conv", F.lit(0).cast("long").alias("n"), "role", "body", "window", F.lit(True).alias("old"))
     rows = shown.where("not (old and n = 0 and role = 'system')").unionByName(head)
 

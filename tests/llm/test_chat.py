@@ -48,6 +48,23 @@ def test_windows_keep_to_the_budget(spark):
         assert k == 0 or 1 <= row.repeated <= 1 + chat.REPEATED_TURNS
 
 
+def test_long_system_turns_keep_to_the_budget(spark):
+    # Turns made up for the test.
+    sizes = [5, 300, 40, 1500, 20, 1030, 2040, 10, 3000, 700, 60] * 6
+    rows = [(conv, k, "system" if k == 0 else ("user", "assistant")[k % 2], "word " * n, 0)
+            for conv, system in enumerate([3, 1000, 1900, 2500]) for k, n in enumerate([system, *sizes])]
+    formatted = chat.windows(spark.createDataFrame(rows, SCHEMA))
+    headed = set()
+    for row in formatted.collect():
+        turns = row.text.split(chat.CLOSE)[:-1]
+        tokens = sum(len(t.partition("\n")[2].split()) + 4 for t in turns)
+        assert tokens <= chat.BUDGET or len(turns) == 1, (row.conv_id, row.window, tokens)
+        if row.repeated and turns[0].startswith("<turn>system"):
+            headed.add(row.conv_id)
+    assert headed == {0, 1, 2}
+    assert {r.conv_id: tuple(r)[1:5] for r in chat.summaries(formatted).collect()} == expected(rows)
+
+
 def test_tables_and_plan(spark):
     for folder in ("odd", "sf0.01"):
         source = spark.read.parquet(tables(folder) + "/conversations.parquet")
