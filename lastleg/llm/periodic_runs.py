@@ -7,8 +7,8 @@ more, and that no neighbouring word extends.  The period is the smallest one.
    octave holds several multiples of the octave's smallest period.  These are its
    boundaries.  Where the words after a boundary come again one period later, the
    stretch around it is cut out as a tile.  Tiles overlap.
-2. Tiles are dealt out and solved alone.  At each boundary the Z-function gives for
-   every period how far the text repeats itself.
+2. Tiles are dealt out and solved alone.  The Z-function from a boundary gives for
+   every period how far the text repeats itself.  Boundaries inside stretches known by then need none.
 3. The intervals found are shuffled by text and period.  Those that overlap by a
    period or more are one run.
 
@@ -33,7 +33,7 @@ ALIKE = 5
 BOUNDARIES = 16
 #: Words that are searched at once; a longer text is searched whole.
 WORDS_AT_ONCE = 1_000_000
-TILES = "array<struct<start:int,step:int,boundaries:array<int>,words:array<int>>>"
+TILES = "array<struct<start:int,step:int,boundaries:array<int>,periods:array<int>,words:array<int>>>"
 INTERVALS = "array<struct<start:int,end:int,period:int>>"
 RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
 
@@ -43,8 +43,8 @@ def needed(period: np.ndarray, step: int) -> np.ndarray:
     return np.maximum(LEAST, REPEATS * period) - step + 1 - period
 
 
-def starts_of_runs(words: np.ndarray, step: int) -> np.ndarray:
-    """Boundaries, multiples of ``step``, after which the text may repeat with a period from ``step`` to ``2 * step - 1``."""
+def starts_of_runs(words: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Boundaries, multiples of ``step``, and periods from ``step`` to ``2 * step - 1`` with which the text may repeat there."""
     room = -len(words) % step + 6 * step + LEAST
     words = np.append(words, np.arange(-room, 0) - 2**30)  # each of them unlike any other
     rows = words[: len(words) // step * step].reshape(-1, step)
@@ -57,7 +57,7 @@ def starts_of_runs(words: np.ndarray, step: int) -> np.ndarray:
         ahead = np.maximum(0, needed(period, step) // part - 1)
         same = words[at + ahead] == words[at + period + ahead]
         at, period = at[same], period[same]
-    return np.unique(at)
+    return at, period
 
 
 def tiles_of(texts: list[str]) -> list[list[dict]]:
@@ -70,15 +70,15 @@ def tiles_of(texts: list[str]) -> list[list[dict]]:
     ends = np.cumsum([len(r) for r in rows])[1::2] - 1
     step = 1
     while REPEATS * step <= max(len(r) for r in rows):
-        places = starts_of_runs(words, step)
+        places, periods = starts_of_runs(words, step)
         owner = np.searchsorted(ends, places)
         change = np.flatnonzero(np.diff(places // (BOUNDARIES * step)) | np.diff(owner)) + 1
-        for own in np.split(places, change) if len(places) else ():
+        for own, period in zip(np.split(places, change), np.split(periods, change)) if len(places) else ():
             text = int(np.searchsorted(ends, own[0]))
             first = int(ends[text - 1]) + 1 if text else 0
             low = max(first, int(own[0]) - step - 1)
             tile = words[low : min(int(ends[text]), int(own[-1]) + 2 * (REPEATS * step + LEAST))]
-            found[text].append({"start": low - first, "step": step, "boundaries": own - low, "words": tile})
+            found[text].append({"start": low - first, "step": step, "boundaries": own - low, "periods": period, "words": tile})
         step *= 2
     return found
 
@@ -99,27 +99,30 @@ def z_function(words: list[int]) -> np.ndarray:
 def intervals_of(tile: dict) -> list[dict]:
     """Intervals of the text that repeat with a smallest period of the tile's octave."""
     step, words = tile["step"], np.array(tile["words"])
-    found: dict[int, list[list[int]]] = {}
-    for at in tile["boundaries"]:
-        z = z_function(words[at : at + 2 * (REPEATS * step + LEAST)].tolist())
-        period = np.arange(step, min(2 * step, len(z)))
+    boundaries, periods = np.array(tile["boundaries"]), np.array(tile["periods"])
+    known = np.zeros(2 * step, dtype=np.int64)  # for each period, up to where its last stretch reaches
+    found = []
+    for own in np.split(np.arange(len(periods)), np.flatnonzero(np.diff(boundaries)) + 1):
+        at, period = int(boundaries[own[0]]), periods[own]
+        period = period[known[period] < at + period + needed(period, step)]
+        if not len(period):
+            continue
+        z = z_function(words[at:].tolist())
+        period = period[z[period] >= needed(period, step)]
+        known[period] = at + period + z[period]
         # A smaller period that reaches over three of these makes them multiples of one smaller still.
         reach = np.maximum.accumulate(np.append(0, np.arange(1, len(z)) + z[1:]))
-        for q in period[(z[period] >= needed(period, step)) & (reach[period - 1] < 3 * period)].tolist():
+        for q in period[reach[period - 1] < 3 * period].tolist():
             near = min(at, step + 1)
             unlike = np.flatnonzero((words[at - near : at] != words[at - near + q : at + q])[::-1])
             start = at - (int(unlike[0]) if len(unlike) else near)
-            end = at + q + int(z[q])
-            own = found.setdefault(q, [])
-            if own and own[-1][1] - start >= q:
-                own[-1][1] = max(own[-1][1], end)
-            else:
-                own.append([start, end])
-    return [{"start": tile["start"] + a, "end": tile["start"] + b, "period": q} for q, own in found.items() for a, b in own]
+            found.append({"start": tile["start"] + start, "end": tile["start"] + int(known[q]), "period": q})
+    return found
 
 
 def tiles(texts: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("step", pa.int32()), ("boundaries", pa.list_(pa.int32())), ("words", pa.list_(pa.int32()))]))
+    numbers = pa.list_(pa.int32())
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("step", pa.int32()), ("boundaries", numbers), ("periods", numbers), ("words", numbers)]))
     out, some, size = [], [], 0
     for text in texts.to_pylist():
         some.append(text or "")
