@@ -11,6 +11,9 @@ occurrences.  Words without a pair left drop out, so a round costs what is
 still being merged.
 
 Null and empty texts have no tokens; decoding no tokens gives the empty text.
+
+Spark repeats a deterministic function wherever its result is used.  Those here are
+marked as not deterministic, so each text is encoded and decoded once.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Pieces between spaces that a worker remembers; beyond it, the memory starts anew.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 150_000
 #: Texts that are encoded or decoded at once.
 TEXTS_AT_ONCE = 256
 NO_PAIR = np.iinfo(np.int64).max
@@ -187,7 +190,7 @@ def encode(df: DataFrame, text: str, ids: str, tokenizer: str) -> DataFrame:
             found.append(pa.ListArray.from_arrays(ends.astype(np.int32), ids))
         return pa.concat_arrays(found)
 
-    return df.withColumn(ids, encoded(F.col(text)))
+    return df.withColumn(ids, encoded.asNondeterministic()(F.col(text)))
 
 
 def decode(df: DataFrame, ids: str, text: str, tokenizer: str) -> DataFrame:
@@ -208,7 +211,7 @@ def decode(df: DataFrame, ids: str, text: str, tokenizer: str) -> DataFrame:
             found.append(pa.array([own.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()))
         return pa.concat_arrays(found)
 
-    return df.withColumn(text, decoded(F.col(ids)))
+    return df.withColumn(text, decoded.asNondeterministic()(F.col(ids)))
 
 
 def tokenized_documents(documents: DataFrame, tokenizer: str) -> DataFrame:

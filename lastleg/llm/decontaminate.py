@@ -150,7 +150,7 @@ def shared_passages(df: DataFrame, text: str, found: str, benchmark: DataFrame,
             kinds = {"item_id": pa.int64(), "word": pa.int32(), "words": pa.int32(), "equal": pa.int32()}
             return pa.array(out, pa.list_(pa.struct(list(kinds.items()))))
 
-        return searched(F.col(text))
+        return searched.asNondeterministic()(F.col(text))  # so that Spark calls it once for each text
 
     columns = [search(context.broadcast(block)) for block in benchmark_blocks(benchmark)]
     return df.withColumn(found, F.concat(*columns) if columns else F.array().cast(OVERLAP))

@@ -136,7 +136,7 @@ def identify(df: DataFrame, text: str, found: str, model: tuple[list[str], np.nd
                 scores.append(float(np.clip(own.max(), 0, 1)) if known else 0.0)
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return df.withColumn(found, identified(F.col(text)))
+    return df.withColumn(found, identified.asNondeterministic()(F.col(text)))  # so that Spark calls it once for each text
 
 
 def held_out(key: str) -> Column:

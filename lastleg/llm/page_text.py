@@ -223,10 +223,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     def read(column: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([text_at(parse(v.as_py() or ""), p.as_py()) for v, p in zip(column, paths)], pa.string())
 
+    # Marked as not deterministic, each function is called once for each page.
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    votes = rows.where("host != ''").select("host", voted("html").alias("path")).where("path is not null").groupBy("host", "path").count()
+    votes = rows.where("host != ''").select("host", voted.asNondeterministic()("html").alias("path")).where("path is not null").groupBy("host", "path").count()
     winners = votes.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
-    return rows.join(winners, "host", "left").select("page_id", "url", read("html", "path").alias("text"), "path")
+    return rows.join(winners, "host", "left").select("page_id", "url", read.asNondeterministic()("html", "path").alias("text"), "path")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -74,7 +74,7 @@ def fingerprint(text: str, words: int) -> Column:
         found = [fingerprints_of(texts[i : i + TEXTS_AT_ONCE], words) for i in range(0, len(texts), TEXTS_AT_ONCE)]
         return pa.array(np.concatenate(found), pa.int64())
 
-    return computed(F.col(text))
+    return computed.asNondeterministic()(F.col(text))  # so that Spark calls it once for each text
 
 
 def signed(mask: int) -> int:
