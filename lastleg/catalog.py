@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import geo, kpis, model, orders, pings, publish, reports, riders, shipments, tickets
+from .plans import dispatch, geo, kpis, model, orders, pings, publish, reports, riders, shipments, tickets, workload
 from .streaming import events, views
 
 BATCH = {
@@ -29,6 +29,7 @@ BATCH = {
         geo.nearest_zone_mismatch,
         kpis.rider_daily_kpis, kpis.zone_hourly_supply_demand, kpis.stale_open_orders,
         kpis.uncovered_zone_hours, reports.chain_daily_scorecard,
+        workload.rider_idle_gaps, workload.order_backlog_timeline, workload.attendance_reconciliation,
     )
 }
 
@@ -36,7 +37,7 @@ BATCH = {
 JOBS = {
     fn.__name__: fn
     for fn in (
-        geo.zone_recentre_kmeans, geo.rider_outlet_components, model.delivery_time_model,
+        dispatch.dispatch_plan, geo.zone_recentre_kmeans, geo.rider_outlet_components, model.delivery_time_model,
         publish.job_status, publish.view_documents,
         views.order_monitor_stream, views.order_sla_stream, views.shipment_lifecycle_stream,
         events.ping_stream_latest, events.order_change_dedup_stream, events.order_changes_windowed,

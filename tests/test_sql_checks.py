@@ -13,7 +13,7 @@ from lastleg.sources.tables import TABLE_NAMES
 from .compare import assert_same, duck
 from .conftest import tables
 
-PLAN_MODULES = ["orders", "riders", "pings", "shipments", "tickets", "reports", "geo", "kpis"]
+PLAN_MODULES = ["orders", "riders", "pings", "shipments", "tickets", "reports", "geo", "kpis", "workload"]
 
 
 def query_function(name):
