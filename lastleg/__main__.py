@@ -12,11 +12,10 @@ import argparse
 
 from . import REFERENCE_CLOCK
 from .catalog import QUERIES
-from .plans.publish import VIEWS, documents_of
 from .session import local_session
 from .sinks.documents import write_bulk_files
 from .sources.tables import Tables
-from .streaming.refresh import start_view
+from .streaming.live import VIEWS, LiveView, documents_of
 
 
 def main(argv=None) -> None:
@@ -48,7 +47,7 @@ def main(argv=None) -> None:
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.appName(f"lastleg-{args.query}").getOrCreate()
     if args.cmd == "watch":
-        start_view(spark, args.tables, args.out, args.query, args.period).awaitTermination()
+        LiveView(spark, args.tables, args.out, args.query).watch(args.period).awaitTermination()
         return
     if args.cmd == "documents":
         write_bulk_files(documents_of(Tables(spark, args.tables), args.query, args.as_of), args.out, args.query)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from .plans import dispatch, geo, kpis, model, orders, pings, publish, reports, riders, shipments, tickets, workload
-from .streaming import events, views
+from .plans import dispatch, geo, kpis, model, orders, pings, reports, riders, shipments, tickets, workload
+from .streaming import events, live
 
 BATCH = {
     fn.__name__: fn
@@ -38,8 +38,8 @@ JOBS = {
     fn.__name__: fn
     for fn in (
         dispatch.dispatch_plan, geo.zone_recentre_kmeans, geo.rider_outlet_components, model.delivery_time_model,
-        publish.job_status, publish.view_documents,
-        views.order_monitor_stream, views.order_sla_stream, views.shipment_lifecycle_stream,
+        live.job_status, live.view_documents, live.live_view_documents,
+        live.order_monitor_stream, live.order_sla_stream, live.shipment_lifecycle_stream,
         events.ping_stream_latest, events.order_change_dedup_stream, events.order_changes_windowed,
         events.ping_sessions_stream, events.ping_windows_late_drop,
     )

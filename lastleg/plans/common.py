@@ -65,7 +65,7 @@ def current_orders(t: Tables, ids: DataFrame | None = None) -> DataFrame:
 
     Restricting by ids first means only those orders' versions are shuffled
     to find the newest one.  When the tables carry a maintained
-    ``current_orders`` table (see :class:`lastleg.streaming.refresh.CurrentOrdersJob`)
+    ``current_orders`` table (see :class:`lastleg.streaming.events.CurrentOrdersJob`)
     it is read instead, and no window over the change log is needed.
     """
     if t.has_override("current_orders"):

@@ -8,39 +8,42 @@ without guessing, and every column is cast to its declared type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from .documents import PRIVATE_COLUMNS
+
 GEO_POINT = {"kind": "geo_point"}
 KEYWORD = {"kind": "keyword"}
 
-#: Fields of each view that are geo points ("lat,lng" text) or exact-match keywords.
-FIELD_KINDS = {
-    "order_monitor": {
-        "rider_pickup_location": GEO_POINT, "rider_delivered_location": GEO_POINT,
-        "rider_arrival_location": GEO_POINT, "rider_accept_location": GEO_POINT, "rider_location": GEO_POINT,
-        "order_status_str": KEYWORD, "cluster_name": KEYWORD, "chain_name": KEYWORD, "outlet_name": KEYWORD,
-        "seller_city": KEYWORD, "rider_name": KEYWORD,
-    },
-    "clean_orders": {"cluster_name": KEYWORD, "city": KEYWORD, "operational_city": KEYWORD, "day": KEYWORD,
-                     "outlet_name": KEYWORD, "rider_name": KEYWORD},
-    "order_sla": {"cluster_name": KEYWORD, "city": KEYWORD, "outlet_name": KEYWORD, "rider_name": KEYWORD},
-    "slot_tracker": {"slots": KEYWORD, "tracker": KEYWORD, "assigned": KEYWORD, "order_status_str": KEYWORD},
-    "ticket_monitor": {"status_str": KEYWORD, "type_ticket_str": KEYWORD, "flag_str": KEYWORD,
-                       "cluster_name": KEYWORD, "description": KEYWORD},
-    "rider_performance": {"cluster_location": GEO_POINT, "rider_location": GEO_POINT, "performance": KEYWORD,
-                          "session": KEYWORD, "cluster_name": KEYWORD, "team_lead": KEYWORD},
-    "rider_location": {"rider_location": GEO_POINT, "cluster_name": KEYWORD, "rider_name": KEYWORD},
-    "rider_attendance": {"attendance_status": KEYWORD, "cluster_name": KEYWORD, "rider_name": KEYWORD},
-}
-
-
-def declared_schema(view: DataFrame, name: str) -> StructType:
-    """The view's schema with the declared field kinds attached as metadata."""
-    kinds = FIELD_KINDS.get(name, {})
-    return StructType([StructField(f.name, f.dataType, f.nullable, {**(f.metadata or {}), **kinds.get(f.name, {})})
-                       for f in view.schema.fields])
+#: Free text, searched by words; all other text is a name, a label or a number to be matched as a whole.
+FREE_TEXT = ("address", "locality", "description")
+
+
+def declared_schema(view: DataFrame) -> StructType:
+    """The view's schema with each field's kind as metadata: ``lat,lng`` columns are geo points, names and labels keywords."""
+    def kind(f: StructField) -> dict:
+        if f.dataType.simpleString() != "string" or f.name in FREE_TEXT:
+            return {}
+        return GEO_POINT if f.name.endswith("_location") else KEYWORD
+
+    return StructType([StructField(f.name, f.dataType, f.nullable, {**(f.metadata or {}), **kind(f)}) for f in view.schema.fields])
+
+
+def field_types(schema: StructType) -> dict[str, dict]:
+    """Each published field's type for a search index: its declared kind, or its plain data type."""
+    def kind(f: StructField) -> str:
+        return (f.metadata or {}).get("kind") or ("text" if f.dataType.simpleString() == "string" else f.dataType.simpleString())
+
+    return {f.name: {"type": kind(f)} for f in schema.fields if f.name not in PRIVATE_COLUMNS}
+
+
+def write_field_types(spark: SparkSession, schema: StructType, folder: str) -> None:
+    """Write the field types as one JSON line."""
+    spark.createDataFrame([(json.dumps({"properties": field_types(schema)}),)], "value string").coalesce(1).write.text(folder)
 
 
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:

@@ -10,14 +10,14 @@ close at a watermark and discard what arrives after it.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import ts_literal
+from ..operators.latest import current_versions
 from ..session import run_folder
-from ..sinks.keyed_store import KeyedStore
+from ..sinks.batches import KeyedBatches
 from ..sources.streams import stream_table
 from .runner import run_to_end, start_batches
 
@@ -60,45 +60,25 @@ def order_change_dedup_stream(spark, root: str) -> DataFrame:
 class WindowedChangesJob:
     """Order changes per zone in 15-minute event-time windows, kept exact.
 
-    After de-duplication by change id, each micro-batch adds its per
-    (zone, window, order) counts into a grain table and recomputes only the
-    windows it touched.  Windows never close, so a late change still lands
-    in its window.
+    Spark's streaming state holds for each window which changes and orders it has
+    seen, so repeated deliveries count once.  Windows never close: a late change still lands
+    in its window, which is then written anew.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str, width: str = "15 minutes",
                  max_files_per_trigger=None):
         self.spark, self.root, self.folder, self.width, self.max_files = spark, root, folder, width, \
             max_files_per_trigger
-        wkey = ["cluster_id", "window_start"]
-        self.grain = KeyedStore(spark, f"{folder}/grain", wkey + ["order_id"])
-        self.windows = KeyedStore(spark, f"{folder}/windows", wkey)
-
-    def process(self, changes: DataFrame, batch_id: int) -> None:
-        w = F.window("last_updated", self.width)
-        g = (changes.groupBy("cluster_id", w.start.alias("window_start"), w.end.alias("window_end"),
-                             F.col("id").alias("order_id"))
-             .agg(F.count(F.lit(1)).alias("changes"), F.count_if(F.col("status") == 5).alias("delivered"))).persist()
-        try:
-            self._add(g, batch_id)
-        finally:
-            g.unpersist()
-
-    def _add(self, g: DataFrame, batch_id: int) -> None:
-        if not self.grain.is_replay(batch_id):
-            self.grain.upsert(g, batch_id=batch_id, combine={"changes": "sum", "delivered": "sum"})
-        if self.windows.is_replay(batch_id):
-            return
-        touched = g.select("cluster_id", "window_start").distinct()
-        cur = self.grain.read(touched)
-        counts = cur.groupBy("cluster_id", "window_start", "window_end").agg(
-            F.sum("changes").alias("changes"), F.count(F.lit(1)).alias("orders"),
-            F.sum("delivered").alias("delivered"))
-        self.windows.upsert(counts, batch_id=batch_id)
+        self.windows = KeyedBatches(spark, f"{folder}/windows", ["cluster_id", "window_start"])
 
     def start(self, trigger: dict | None = None):
-        s = stream_table(self.spark, self.root, "delivery_orders", self.max_files).dropDuplicates(["change_id"])
-        return start_batches(s, self.folder, self.process, trigger=trigger)
+        w = F.window("last_updated", self.width)
+        seen = stream_table(self.spark, self.root, "delivery_orders", self.max_files).groupBy("cluster_id", w.alias("w")).agg(
+            F.collect_set("change_id").alias("changes"), F.collect_set("id").alias("orders"),
+            F.collect_set(F.when(F.col("status") == 5, F.col("change_id"))).alias("delivered"))
+        counts = seen.select("cluster_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                             *[F.size(c).cast("long").alias(c) for c in ("changes", "orders", "delivered")])
+        return start_batches(counts, self.folder, self.windows.write, output_mode="update", trigger=trigger)
 
 
 def order_changes_windowed(spark, root: str) -> DataFrame:
@@ -114,18 +94,17 @@ class LatestPingJob:
     """Each rider's current position, as a stateful streaming aggregation.
 
     The state holds one row per rider (the newest ping by time, then id);
-    each micro-batch emits the riders it updated, and the keyed upsert keeps
-    the newer of the stored and the emitted position.
+    each micro-batch writes the riders it updated.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str, max_files_per_trigger=None):
         self.spark, self.root, self.folder, self.max_files = spark, root, folder, max_files_per_trigger
-        self.store = KeyedStore(spark, f"{folder}/view", "rider_id")
+        self.store = KeyedBatches(spark, f"{folder}/view", ["rider_id"], ["update_timestamp", "ping_id"])
 
     def process(self, updated: DataFrame, batch_id: int) -> None:
         rows = updated.select("rider_id", F.col("p.id").alias("ping_id"), "p.update_timestamp",
                               "p.latitude", "p.longitude")
-        self.store.upsert(rows, batch_id=batch_id, order_by=["update_timestamp", "ping_id"])
+        self.store.write(rows, batch_id)
 
     def start(self, trigger: dict | None = None):
         s = stream_table(self.spark, self.root, "rider_pings", self.max_files)
@@ -172,55 +151,49 @@ def _merged(intervals: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
 class PingSessionsJob:
     """Activity sessions of riders kept current from the ping stream.
 
-    Pings are de-duplicated by id in operator state.  Each micro-batch merges
-    its pings with the stored sessions they can touch (those ending within
-    the gap before the rider's earliest new ping) and replaces those
-    sessions, so late pings extend, split nothing and bridge sessions exactly
-    as a batch recomputation would.  :meth:`closed` leaves out sessions that
-    the next pings may still extend.
+    Pings are de-duplicated by id in operator state.  Each micro-batch merges its
+    pings with the sessions they can touch, so late pings extend, split nothing and
+    bridge sessions exactly as a batch recomputation would.  ``closed`` gets a
+    session once no ping in order can extend it, and again if a late one changes it.
+    Sessions that went into another one have no pings.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str, gap: timedelta = SESSION_GAP,
                  max_files_per_trigger=None):
         self.spark, self.root, self.folder, self.gap, self.max_files = spark, root, folder, gap, \
             max_files_per_trigger
-        self.store = KeyedStore(spark, f"{folder}/sessions", ["rider_id", "session_start"])
+        key = ["rider_id", "session_start"]
+        self.sessions = KeyedBatches(spark, f"{folder}/sessions", key)
+        self.closed = KeyedBatches(spark, f"{folder}/closed", key)
 
     def process(self, pings: DataFrame, batch_id: int) -> None:
-        if self.store.is_replay(batch_id):
-            return
         pings = pings.select("rider_id", "update_timestamp").persist()
         try:
-            self._add(pings, batch_id)
+            if not pings.isEmpty():
+                self._add(pings, batch_id)
         finally:
             pings.unpersist()
 
     def _add(self, pings: DataFrame, batch_id: int) -> None:
-        newest = pings.agg(F.max("update_timestamp")).first()[0]
-        if newest is None:
-            return
+        key, gap = self.sessions.key, F.expr(f"INTERVAL {int(self.gap.total_seconds())} SECONDS")
         new = pings.select("rider_id", F.col("update_timestamp").alias("session_start"),
                            F.col("update_timestamp").alias("session_end"), F.lit(1).cast("bigint").alias("pings"))
-        stored = self.store.read(pings.select("rider_id").distinct())
-        if stored is None:
-            near = None
-            intervals = new
-        else:
-            first_new = pings.groupBy("rider_id").agg(F.min("update_timestamp").alias("__first"))
-            near = (stored.join(first_new, "rider_id")
-                    .where(F.col("session_end") >= F.col("__first") - F.expr(f"INTERVAL {int(self.gap.total_seconds())} SECONDS"))
-                    .drop("__first"))
-            intervals = new.unionByName(near)
-        merged = merge_intervals(intervals, self.gap).select("rider_id", "session_start", "session_end", "pings")
-        deletes = None if near is None else near.select("rider_id", "session_start")
-        self.store.upsert(merged, batch_id=batch_id, deletes=deletes,
-                          cursor=newest.isoformat(sep=" ", timespec="microseconds"))
-
-    def closed(self) -> DataFrame | None:
-        """Sessions that ended longer than the gap before the newest ping of all riders."""
-        if self.store.cursor() is None:
-            return None
-        return self.store.read().where(F.col("session_end") < ts_literal(datetime.fromisoformat(self.store.cursor()) - self.gap))
+        stored = self.sessions.read(before=batch_id)
+        near = new.limit(0)
+        if stored is not None:
+            first_new = pings.groupBy("rider_id").agg(F.min("update_timestamp").alias("first"))
+            near = stored.where("pings > 0").join(first_new, "rider_id").where(F.col("session_end") >= F.col("first") - gap).select(*new.columns)
+        merged = merge_intervals(new.unionByName(near), self.gap).select(*new.columns)
+        gone = near.join(merged, key, "left_anti").withColumn("pings", F.lit(0).cast("bigint"))
+        self.sessions.write(merged.unionByName(gone), batch_id)
+        every = self.sessions.read()
+        newest = every.agg(F.max("session_end").alias("newest"))
+        ended = every.join(F.broadcast(newest), F.col("session_end") < F.col("newest") - gap).drop("newest")  # one row
+        self.closed.write(self.closed.changed(ended, batch_id), batch_id)
+
+    def read(self) -> DataFrame:
+        """All sessions so far, the open ones included."""
+        return self.sessions.read().where("pings > 0")
 
     def start(self, trigger: dict | None = None):
         s = stream_table(self.spark, self.root, "rider_pings", self.max_files).dropDuplicates(["id"])
@@ -231,7 +204,7 @@ def ping_sessions_stream(spark, root: str) -> DataFrame:
     """Activity sessions from the streamed pings, with a restart."""
     job = PingSessionsJob(spark, root, run_folder(spark, "ping_sessions_stream"))
     run_to_end(job.start)
-    return job.store.read().select("rider_id", "session_start", "session_end", "pings")
+    return job.read().select("rider_id", "session_start", "session_end", "pings")
 
 
 # ---------------------------------------------------------------- windows closed by a watermark
@@ -272,3 +245,27 @@ def ping_windows_late_drop(spark, root: str) -> DataFrame:
     job = PingWindowsJob(spark, root, run_folder(spark, "ping_windows_late_drop"), max_files_per_trigger=1)
     run_to_end(job.start)
     return job.read()
+
+
+# ---------------------------------------------------------------- current orders
+
+class CurrentOrdersJob:
+    """The current version of every order, maintained from the change log.
+
+    Pass it to the plans as ``Tables.with_tables(current_orders=job.read())``: they
+    read it instead of ranking the whole log.  A version that arrives late never
+    replaces a newer one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, folder: str, max_files_per_trigger=None):
+        self.spark, self.root, self.folder, self.max_files = spark, root, folder, max_files_per_trigger
+        self.rows = KeyedBatches(spark, f"{folder}/rows", ["id"], ["last_updated", "change_id"])
+
+    def process(self, changes: DataFrame, batch_id: int) -> None:
+        self.rows.write(current_versions(changes), batch_id)
+
+    def start(self, trigger: dict | None = None):
+        return start_batches(stream_table(self.spark, self.root, "delivery_orders", self.max_files), self.folder, self.process, trigger=trigger)
+
+    def read(self) -> DataFrame:
+        return self.rows.read()

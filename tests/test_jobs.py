@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lastleg.operators.nearest import with_nearest
-from lastleg.plans import geo, model, orders, pings, publish, reports, riders
+from lastleg.plans import geo, model, orders, pings, reports, riders
 from lastleg.plans.common import current_orders
 from lastleg.sources.tables import Tables
+from lastleg.streaming import live
 
 from .conftest import tables
 
@@ -159,7 +160,7 @@ def test_code_checks_after_a_cursor(spark):
 def test_documents_round_trip(spark):
     root = tables("sf0.001")
     view = orders.order_monitor(spark, root)
-    docs = {r.doc_id: json.loads(r.body, parse_float=Decimal) for r in publish.view_documents(spark, root).collect()}
+    docs = {r.doc_id: json.loads(r.body, parse_float=Decimal) for r in live.view_documents(spark, root).collect()}
     assert len(docs) == view.count()
     for row in view.collect():
         body = docs[str(row.order_id)]
@@ -177,16 +178,16 @@ def test_documents_round_trip(spark):
 
 
 def test_job_status_has_every_view(spark):
-    st = {r.view: r for r in publish.job_status(spark, tables("sf0.001")).collect()}
-    assert set(st) == set(publish.VIEWS)
+    st = {r.view: r for r in live.job_status(spark, tables("sf0.001")).collect()}
+    assert set(st) == set(live.VIEWS)
     assert st["clean_orders"].row_count == orders.clean_orders(spark, tables("sf0.001")).count()
     assert st["order_monitor"].column_count == len(orders.order_monitor(spark, tables("sf0.001")).columns)
 
 
 def test_documents_of_attendance_and_codes(spark):
     t = Tables(spark, tables("sf0.001"))
-    marks = publish.documents_of(t, "rider_attendance").collect()
+    marks = live.documents_of(t, "rider_attendance").collect()
     bodies = [json.loads(r.body) for r in marks]
     assert marks and all(r.doc_id == f"{b['rider_id']}{b['order_date']}" for r, b in zip(marks, bodies))
-    codes = publish.documents_of(t, "otp_verification").first()
+    codes = live.documents_of(t, "otp_verification").first()
     assert "order_id" in json.loads(codes.body) and "otp" not in json.loads(codes.body)

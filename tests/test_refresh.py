@@ -1,12 +1,18 @@
-"""Cursor-based incremental views and clock-driven refreshes."""
+"""Views that follow the clock, published documents, and the tables of batches that hold them."""
 
+import json
 import tempfile
+import time
 from datetime import datetime, timedelta
 
 from lastleg import REFERENCE_CLOCK
-from lastleg.plans import orders
-from lastleg.sinks.schemas import conform, declared_schema
-from lastleg.streaming.refresh import clock_view_jobs, order_view_jobs
+from lastleg.__main__ import main
+from lastleg.plans import orders, reports, riders, tickets
+from lastleg.sinks.batches import KeyedBatches
+from lastleg.sinks.schemas import conform, declared_schema, field_types
+from lastleg.sources.tables import Tables
+from lastleg.streaming import live
+from lastleg.streaming.events import CurrentOrdersJob
 
 from .conftest import tables
 
@@ -15,56 +21,72 @@ def rows(df, cols):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda r: tuple((v is not None, str(v)) for v in r))
 
 
-def test_incremental_runs_equal_one_batch(spark):
+def test_batches_keep_the_newest_row(spark, tmp_path):
+    def some(*values):
+        return spark.createDataFrame(values, "k int, t int, v string")
+
+    store = KeyedBatches(spark, str(tmp_path / "v"), ["k"], ["t"])
+    assert store.read() is None
+    first = some((1, 10, "a"), (None, 1, "n"))
+    assert store.changed(first, 0).count() == 2
+    store.write(first, 0)
+    more = some((1, 5, "late"), (None, 2, "n2"), (2, 1, None))
+    assert rows(store.changed(more, 1), ["k", "v"]) == [(None, "n2"), (2, None)]
+    for _ in range(2):  # the second time after a crash
+        store.write(more, 1)
+        assert rows(store.changed(more, 1), ["k", "v"]) == [(None, "n2"), (2, None)]
+    assert store.changed(more, 2).count() == 0
+    expected = [(None, 2, "n2"), (1, 10, "a"), (2, 1, None)]
+    assert rows(store.read(), ["k", "t", "v"]) == expected
+    store.merge_into(str(tmp_path / "merged"))
+    merged = KeyedBatches(spark, str(tmp_path / "merged"), ["k"], ["t"])
+    assert rows(merged.read(), ["k", "t", "v"]) == expected and merged.versions().count() == 3
+    merged.write(some((1, 11, "b")), 2)
+    assert rows(merged.read(), ["k", "v"]) == [(None, "n2"), (1, "b"), (2, None)]
+
+
+def test_clock_view_publishes_changes_only(spark, tmp_path):
     root = tables("sf0.001")
-    jobs = order_view_jobs(spark, root, tempfile.mkdtemp(prefix="inc-"))
-    job = jobs["clean_orders"]
-    # First run at 12:00 reads today's changes up to then; the second picks up the rest.
-    first = job.run_once(datetime(2024, 1, 30, 12, 0))
-    cursor = job.store.cursor()
-    assert first > 0 and cursor is not None
-    job.run_once(REFERENCE_CLOCK + timedelta(hours=1))
-    assert job.store.cursor() >= cursor
-    # Nothing new: no commit, cursor unchanged.
-    version = job.store.last_commit()["version"]
-    assert job.run_once(REFERENCE_CLOCK + timedelta(hours=2)) == 0
-    assert job.store.last_commit()["version"] == version
-    expected = orders.clean_orders(spark, root)
-    assert rows(job.store.read(), expected.columns) == rows(expected, expected.columns)
-
-
-def test_refresh_keeps_keys_that_age_out(spark):
-    root = tables("sf0.001")
-    folder = tempfile.mkdtemp(prefix="ref-")
-    clocks = iter([REFERENCE_CLOCK, REFERENCE_CLOCK + timedelta(days=6)])
-    job = clock_view_jobs(spark, root, folder, clock=lambda: next(clocks))["ticket_monitor"]
+    job = live.LiveView(spark, root, str(tmp_path), "ticket_monitor", REFERENCE_CLOCK)
     job.process(None, 0)
-    n0 = job.store.read().count()
-    job.process(None, 1)
-    later = job.store.read().count()
-    assert n0 > 0 and later >= n0
-    job.process(None, 1)
-    assert job.store.read().count() == later
+    expected = tickets.ticket_monitor(spark, root)
+    assert rows(job.read(), expected.columns) == rows(expected, expected.columns)
+    documents = sorted(job.documents().collect())
+    # Six days later some tickets left the view; their documents stay.
+    later = live.LiveView(spark, root, str(tmp_path), "ticket_monitor", REFERENCE_CLOCK + timedelta(days=6))
+    later.process(None, 1)
+    assert sorted(later.documents().collect()) == documents
+    status = later.status.read().first()
+    assert (status.view, status.run_time, status.row_count) == ("ticket_monitor", REFERENCE_CLOCK + timedelta(days=6), 0)
+    types = json.loads(spark.read.text(f"{tmp_path}/types").first().value)["properties"]
+    assert types["status_str"] == {"type": "keyword"} and types["description"] == {"type": "text"} and types["ticket_id"] == {"type": "bigint"}
+
+
+def test_live_documents_of_all_views(spark):
+    root = tables("sf0.001")
+    got = {}
+    for r in live.live_view_documents(spark, root).collect():
+        assert got.setdefault(r.view, {}).setdefault(r.doc_id, r.body) == r.body
+    assert set(got) <= set(live.VIEWS)
+    for name in live.VIEWS:
+        expected = {r.doc_id: r.body for r in live.documents_of(Tables(spark, root), name).collect()}
+        assert {k: json.loads(v) for k, v in got.get(name, {}).items()} == {k: json.loads(v) for k, v in expected.items()}
 
 
-def test_conform_declares_field_kinds(spark):
+def test_fields_have_kinds(spark):
     view = orders.order_monitor(spark, tables("sf0.001"))
-    schema = declared_schema(view, "order_monitor")
-    out = conform(view, schema)
+    out = conform(view, declared_schema(view))
     meta = {f.name: f.metadata for f in out.schema.fields}
-    assert meta["rider_location"] == {"kind": "geo_point"}
+    assert meta["rider_location"] == {"kind": "geo_point"} and meta["outlet_name"] == {"kind": "keyword"}
     assert out.columns == view.columns
+    codes = orders.otp_verification(spark, tables("sf0.001"))
+    assert "otp" not in field_types(declared_schema(codes))
 
 
-def test_maintained_current_orders_give_the_same_reports(spark):
-    from lastleg.plans import reports, riders
-    from lastleg.sources.tables import Tables
-    from lastleg.streaming.refresh import CurrentOrdersJob
-
+def test_maintained_current_orders_give_the_same_reports(spark, tmp_path):
     root = tables("sf0.001")
-    job = CurrentOrdersJob(spark, root, tempfile.mkdtemp(prefix="cur-"))
-    assert job.run_once() > 0
-    assert job.run_once() == 0
+    job = CurrentOrdersJob(spark, root, str(tmp_path))
+    live.run_to_end(job.start)
     base = Tables(spark, root)
     kept = base.with_tables(current_orders=job.read())
     for view in (reports.payment_mode_daily_view, reports.order_lifecycle_funnel_view, riders.issue_pivot_view):
@@ -72,25 +94,18 @@ def test_maintained_current_orders_give_the_same_reports(spark):
         assert rows(a, a.columns) == rows(b, b.columns)
 
 
-def test_input_that_passes_no_row_counts_as_read(spark, tmp_path):
-    from lastleg.streaming.refresh import IncrementalViewJob
-
-    # Change log rows made up for the test: (id, change_id, last_updated, passes)
-    noon = datetime(2024, 1, 30, 12)
-    schema = "id long, change_id long, last_updated timestamp_ntz, passes boolean"
-
-    def arrive(rows, mode="append"):
-        spark.createDataFrame(rows, schema).write.mode(mode).parquet(f"{tmp_path}/delivery_orders.parquet")
-
-    job = IncrementalViewJob(spark, str(tmp_path), str(tmp_path / "out"), "passing", "delivery_orders",
-                             lambda t, a, c: c.where("passes"), "id", order_by=["last_updated"], position="change_id")
-    arrive([(1, 1, noon - timedelta(minutes=1), False)])
-    assert job.run_once(noon) == 0
-    assert job.status.read().first().row_count == 0
-    arrive([(2, 2, noon + timedelta(minutes=1), True)])
-    assert job.run_once(noon + timedelta(minutes=10)) == 1
-    # A version that arrives late lies behind the cursor's time, but not behind its position.
-    arrive([(3, 3, noon - timedelta(hours=2), True)])
-    assert job.run_once(noon + timedelta(minutes=11)) == 1
-    assert job.run_once(noon + timedelta(minutes=12)) == 0
-    assert sorted(r.id for r in job.store.read().collect()) == [2, 3]
+def test_watch_refreshes_until_stopped(spark, monkeypatch):
+    folder, started = tempfile.mkdtemp(prefix="watch-"), []
+
+    def awaited(query, timeout=None):
+        started.append(query)
+        end = time.time() + 60
+        while query.isActive and time.time() < end and (query.lastProgress or {"batchId": 0})["batchId"] < 2:
+            time.sleep(0.2)
+        query.stop()
+
+    monkeypatch.setattr("pyspark.sql.streaming.StreamingQuery.awaitTermination", awaited)
+    main(["watch", "rider_attendance", "--tables", tables("sf0.001"), "--out", folder, "--period", "1 second"])
+    job = live.LiveView(spark, tables("sf0.001"), folder, "rider_attendance")
+    assert len(started) == 1 and job.status.versions().count() >= 2
+    assert job.status.read().first().run_time > datetime(2024, 2, 1)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from lastleg.functions import exprs, rules
 from lastleg.operators import aggregates, positions
 from lastleg.operators.sequence import gap_sessions, with_neighbour
-from lastleg.sinks.keyed_store import KeyedStore
 
 T0 = datetime(2024, 1, 30, 10, 0, 0)
 
@@ -145,62 +144,3 @@ def test_gap_sessions_across_midnight(spark):
     df = spark.createDataFrame([(1, i, t) for i, t in enumerate(ts)], "k int, id int, ts timestamp_ntz")
     got = sorted((r.session_start, r.rows) for r in gap_sessions(df, "k", "ts", "id", timedelta(minutes=10)).collect())
     assert got == [(ts[0], 2), (ts[2], 2)]
-
-
-def test_store_keeps_newest_and_ignores_replays(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path / "v"), "k")
-    a = spark.createDataFrame([(1, 10, "a"), (None, 1, "n")], "k int, t int, v string")
-    assert store.upsert(a, batch_id=0, cursor="2024-01-01", order_by=["t"]) == 2
-    late = spark.createDataFrame([(1, 5, "late"), (None, 2, "n2")], "k int, t int, v string")
-    assert store.upsert(late, batch_id=1, cursor="2023-12-31", order_by=["t"]) == 2
-    assert store.upsert(late, batch_id=1) is None
-    assert store.upsert(a.limit(0), batch_id=2) == 0
-    assert sorted(map(tuple, store.read().collect()), key=str) == [(1, 10, "a"), (None, 2, "n2")]
-    assert store.cursor() == "2024-01-01"
-
-
-def test_store_deletes_and_combines(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path / "v"), "k")
-    rows = spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "k int, n int")
-    assert store.upsert(rows, combine={"n": "sum"}) == 3
-    assert store.upsert(rows.where("k = 1"), combine={"n": "sum"}) == 1
-    gone = spark.createDataFrame([(2,)], "k int")
-    # A batch of deletes alone still commits: the deleted key's bucket is rewritten.
-    assert store.upsert(rows.limit(0), deletes=gone) == 0
-    assert sorted(map(tuple, store.read().collect())) == [(1, 4), (3, 4)]
-
-
-def test_store_reopens_at_newest_version(spark, tmp_path):
-    path = str(tmp_path / "v")
-    for i in range(1, 12):
-        store = KeyedStore(spark, path, "k")
-        assert store.upsert(spark.createDataFrame([(i % 3, i)], "k int, n int"), batch_id=i, cursor=f"2024-01-{i:02d} 00:00:00") == 1
-    # A new store object finds the newest of many versions in the commit log.
-    reopened = KeyedStore(spark, path, "k")
-    assert reopened.last_commit()["version"] == 11
-    assert reopened.cursor() == "2024-01-11 00:00:00"
-    assert reopened.upsert(spark.createDataFrame([(0, 0)], "k int, n int"), batch_id=11) is None
-    assert sorted(map(tuple, reopened.read().collect())) == [(0, 9), (1, 10), (2, 11)]
-    assert KeyedStore(spark, str(tmp_path / "none"), "k").last_commit() is None
-
-
-def test_small_upsert_writes_only_its_rows(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path / "v"), "k")
-    store.upsert(spark.range(20_000).selectExpr("id AS k", "0L AS t", "'old' AS v"), order_by=["t"])
-    for turn in range(1, 6):
-        changed = spark.range(100 * turn, 100 * turn + 100).selectExpr("id AS k", f"{turn}L AS t", "'new' AS v")
-        gone = spark.range(turn, turn + 1).toDF("k")
-        assert store.upsert(changed, order_by=["t"], deletes=gone) == 100
-        written = spark.read.parquet(f"{store.path}/{store.last_commit()['parts'][-1]['path']}").count()
-        assert written <= 101 * turn
-    assert len(store.last_commit()["parts"]) <= 4
-    # A version older than the stored one changes nothing.
-    store.upsert(spark.createDataFrame([(200, -1, "late")], "k long, t long, v string"))
-    few = spark.createDataFrame([(200,), (7,), (3,)], "k long")
-    assert sorted(map(tuple, store.read(few).collect())) == [(7, 0, "old"), (200, 2, "new")]
-    before = sorted(map(tuple, store.read().collect()))
-    assert len(before) == 19_995 and sum(r[2] == "new" for r in before) == 500
-    # A big batch takes in all parts; the other keys stay as they were.
-    store.upsert(spark.range(50_000, 80_000).selectExpr("id AS k", "9L AS t", "'more' AS v"))
-    assert len(store.last_commit()["parts"]) == 1
-    assert sorted(map(tuple, store.read().where("k < 50000").collect())) == before

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lastleg import REFERENCE_CLOCK
 from lastleg.plans import orders, pings, shipments
 from lastleg.sources.tables import TABLE_NAMES
-from lastleg.streaming import events, views
+from lastleg.streaming import events, live
 
 from .conftest import tables
 
@@ -77,40 +77,34 @@ def run(job, **kw):
 def test_order_monitor_stream_equals_batch(spark, split_tables):
     source, target = split_tables
     folder = tempfile.mkdtemp(prefix="om-")
-    job = views.OrderMonitorJob(spark, target, folder, REFERENCE_CLOCK, max_files_per_trigger=1)
+    job = live.LiveView(spark, target, folder, "order_monitor", REFERENCE_CLOCK, max_files_per_trigger=1)
     run(job)
-    first = job.store.last_commit()
-    assert first is not None
-    # Replaying an already committed batch changes nothing.
-    some = spark.read.parquet(os.path.join(source, "delivery_orders.parquet")).limit(5)
-    job.process(some, first["batch_id"])
-    assert job.store.last_commit()["version"] == first["version"]
-    # An empty batch leaves the view and the cursor unchanged.
-    job.process(some.limit(0), first["batch_id"] + 1)
-    assert job.store.last_commit()["version"] == first["version"]
+    first, documents = job.read().count(), job.documents().collect()
+    assert first
+    # A batch that runs again, an empty one and one of old versions change nothing.
+    log = spark.read.parquet(os.path.join(source, "delivery_orders.parquet"))
+    last = job.rows.versions().agg(F.max("batch")).first()[0]
+    for again, batch_id in ((log.limit(5), last), (log.limit(0), last + 1), (log.where("change_id = 1"), last + 2)):
+        job.process(again, batch_id)
+    assert sorted(job.documents().collect()) == sorted(documents)
     # The rest of the log arrives; a restarted job picks it up from its checkpoint.
     add_rest(spark, source, target, 4, 2)
-    job2 = views.OrderMonitorJob(spark, target, folder, REFERENCE_CLOCK, max_files_per_trigger=1)
+    job2 = live.LiveView(spark, target, folder, "order_monitor", REFERENCE_CLOCK, max_files_per_trigger=1)
     run(job2)
-    assert job2.store.cursor() >= first["cursor"]
-    cols = ["order_id", "last_updated", "order_status", "rider_id", "cluster_id", "ld_update_timestamp",
-            "rider_location"]
-    assert rows(job2.store.read(), cols) == rows(orders.order_monitor(spark, source), cols)
+    expected = orders.order_monitor(spark, source)
+    assert rows(job2.read(), expected.columns) == rows(expected, expected.columns)
+    assert job2.documents().count() == expected.count() > first
 
 
 def test_sla_and_lifecycle_streams_equal_batch(spark):
     source = tables("sf0.001")
     target = tempfile.mkdtemp(prefix="split-")
     split_copy(spark, source, target, parts=3)
-    sla = views.OrderSlaJob(spark, target, tempfile.mkdtemp(prefix="sla-"), REFERENCE_CLOCK, max_files_per_trigger=1)
-    run(sla)
-    cols = ["order_id", "last_updated", "rider_calls", "seller_calls", "last_called_at", "met_pickup_sla",
-            "met_delivery_sla", "met_sla"]
-    assert rows(sla.store.read(), cols) == rows(orders.order_sla(spark, source), cols)
-    life = views.ShipmentLifecycleJob(spark, target, tempfile.mkdtemp(prefix="life-"), max_files_per_trigger=1)
-    run(life)
-    cols = ["delivery_request_id", "last_updated", "order_status", "at_delivered", "at_rto"]
-    assert rows(life.store.read(), cols) == rows(shipments.shipment_lifecycle(spark, source), cols)
+    for name, expected in (("order_sla", orders.order_sla(spark, source)), ("shipment_lifecycle", shipments.shipment_lifecycle(spark, source))):
+        job = live.LiveView(spark, target, tempfile.mkdtemp(prefix="live-"), name, REFERENCE_CLOCK, max_files_per_trigger=1)
+        run(job)
+        assert job.status.versions().count() > 1
+        assert rows(job.read(), expected.columns) == rows(expected, expected.columns)
 
 
 def test_ping_streams_equal_batch(spark):
@@ -124,7 +118,7 @@ def test_ping_streams_equal_batch(spark):
     sess = events.PingSessionsJob(spark, target, tempfile.mkdtemp(prefix="ps-"), max_files_per_trigger=1)
     run(sess)
     cols = ["rider_id", "session_start", "session_end", "pings"]
-    assert rows(sess.store.read(), cols) == rows(pings.ping_activity_sessions(spark, source), cols)
+    assert rows(sess.read(), cols) == rows(pings.ping_activity_sessions(spark, source), cols)
 
 
 def test_late_ping_joins_two_sessions(spark, tmp_path):
@@ -136,11 +130,17 @@ def test_late_ping_joins_two_sessions(spark, tmp_path):
                                      "id long, rider_id long, update_timestamp timestamp_ntz")
 
     job = events.PingSessionsJob(spark, str(tmp_path), str(tmp_path / "out"))
+    def closed():
+        return rows(job.closed.read().where("pings > 0"), ["session_start", "pings"])
+
     job.process(arrived([(1, 50), (2, 55), (3, 70), (4, 95)]), 0)
-    assert sorted(r.pings for r in job.closed().collect()) == [1, 2]  # the last one is still open
-    job.process(arrived([(5, 62)]), 1)
-    assert rows(job.closed(), ["session_start", "pings"]) == [(ten + timedelta(minutes=50), 4)]
-    assert job.store.read().count() == 2
+    assert [n for _, n in closed()] == [2, 1]  # the last one is still open
+    for _ in range(2):  # a batch that runs again changes nothing
+        job.process(arrived([(5, 62)]), 1)
+        assert closed() == [(ten + timedelta(minutes=50), 4)]
+        assert job.read().count() == 2
+    job.process(arrived([(6, 200)]), 2)
+    assert [n for _, n in closed()] == [4, 1]
 
 
 def test_change_log_streams_equal_batch(spark):
