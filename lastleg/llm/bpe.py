@@ -22,6 +22,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -29,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Pieces between spaces that a worker remembers; beyond it, the memory starts anew.
@@ -174,23 +175,40 @@ def read_description(path: str) -> str:
         return f.read()
 
 
+def encoded(own: Codec, column: pa.Array) -> pa.Array:
+    found = [pa.array([], pa.list_(pa.int32()))]
+    for at in range(0, len(column), TEXTS_AT_ONCE):
+        ids, ends = own.encode([t or "" for t in column[at : at + TEXTS_AT_ONCE].to_pylist()])
+        found.append(pa.ListArray.from_arrays(ends.astype(np.int32), ids))
+    return pa.concat_arrays(found)
+
+
+def decoded(own: Codec, column: pa.Array) -> pa.Array:
+    found = [pa.array([], pa.string())]
+    for at in range(0, len(column), TEXTS_AT_ONCE):
+        some = column[at : at + TEXTS_AT_ONCE]
+        ids = some.flatten().to_numpy(zero_copy_only=False).tolist()
+        ends = [0, *np.cumsum(pc.fill_null(pc.list_value_length(some), 0).to_numpy(zero_copy_only=False)).tolist()]
+        found.append(pa.array([own.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()))
+    return pa.concat_arrays(found)
+
+
+def applied(df: DataFrame, column: str, kind: str, tokenizer: str, body: Callable[[Codec, pa.Array], pa.Array]) -> Column:
+    """``body`` of a column, with the tokenizer at hand on every worker."""
+    sent = df.sparkSession.sparkContext.broadcast(read_description(tokenizer))
+
+    def called(values: pa.Array) -> pa.Array:
+        return body(codec(sent.value), values)
+
+    return F.arrow_udf(called, kind).asNondeterministic()(F.col(column))
+
+
 def encode(df: DataFrame, text: str, ids: str, tokenizer: str) -> DataFrame:
     """``df`` with the token ids of column ``text`` as array column ``ids``.
 
     A column already called ``ids`` is replaced.
     """
-    sent = df.sparkSession.sparkContext.broadcast(read_description(tokenizer))
-
-    @F.arrow_udf("array<int>")
-    def encoded(column: pa.Array) -> pa.Array:
-        own = codec(sent.value)
-        found = [pa.array([], pa.list_(pa.int32()))]
-        for at in range(0, len(column), TEXTS_AT_ONCE):
-            ids, ends = own.encode([t or "" for t in column[at : at + TEXTS_AT_ONCE].to_pylist()])
-            found.append(pa.ListArray.from_arrays(ends.astype(np.int32), ids))
-        return pa.concat_arrays(found)
-
-    return df.withColumn(ids, encoded.asNondeterministic()(F.col(text)))
+    return df.withColumn(ids, applied(df, text, "array<int>", tokenizer, encoded))
 
 
 def decode(df: DataFrame, ids: str, text: str, tokenizer: str) -> DataFrame:
@@ -198,26 +216,23 @@ def decode(df: DataFrame, ids: str, text: str, tokenizer: str) -> DataFrame:
 
     Null ids decode to the empty text; an id outside the vocabulary is an error.
     """
-    sent = df.sparkSession.sparkContext.broadcast(read_description(tokenizer))
+    return df.withColumn(text, applied(df, ids, "string", tokenizer, decoded))
+
 
-    @F.arrow_udf("string")
-    def decoded(column: pa.Array) -> pa.Array:
-        own = codec(sent.value)
-        found = [pa.array([], pa.string())]
-        for at in range(0, len(column), TEXTS_AT_ONCE):
-            some = column[at : at + TEXTS_AT_ONCE]
-            ids = some.flatten().to_numpy(zero_copy_only=False).tolist()
-            ends = [0, *np.cumsum(pc.fill_null(pc.list_value_length(some), 0).to_numpy(zero_copy_only=False)).tolist()]
-            found.append(pa.array([own.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()))
-        return pa.concat_arrays(found)
+def round_trip(df: DataFrame, text: str, ids: str, back: str, tokenizer: str) -> DataFrame:
+    """``df`` with the token ids of column ``text`` and the text that they decode to, from one worker for both."""
+    def both(own: Codec, column: pa.Array) -> pa.Array:
+        found = encoded(own, column)
+        return pa.StructArray.from_arrays([found, decoded(own, found)], ["ids", "back"])
 
-    return df.withColumn(text, decoded.asNondeterministic()(F.col(ids)))
+    found = df.withColumn("_both", applied(df, text, "struct<ids:array<int>,back:string>", tokenizer, both))
+    return found.withColumns({ids: F.col("_both.ids"), back: F.col("_both.back")}).drop("_both")
 
 
 def tokenized_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Per document its token ids, and digests of the ids and of the text decoded from them."""
     texts = documents.select("doc_id", F.col("text").alias("body"))
-    both = decode(encode(texts, "body", "ids", tokenizer), "ids", "decoded", tokenizer)
+    both = round_trip(texts, "body", "ids", "decoded", tokenizer)
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
