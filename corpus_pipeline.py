@@ -46,7 +46,7 @@ def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = docs.select("doc_id", "lang", "source", F.col("text").alias("body"))
-    both = bpe.decode(bpe.encode(rows, "body", "token_ids", path), "token_ids", "decoded", path)
+    both = bpe.round_trip(rows, "body", "token_ids", "decoded", path)
     return both.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "decoded")
 
 
