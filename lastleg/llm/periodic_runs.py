@@ -29,8 +29,9 @@ REPEATS = 4
 LEAST = 6
 #: Equal words after a boundary that make a stretch worth a tile, at least.
 ALIKE = 5
-#: Boundaries that share a tile.
+#: Boundaries that share a tile, and the words that one spans at least.
 BOUNDARIES = 16
+SPAN = 1024
 #: Words that are searched at once; a longer text is searched whole.
 WORDS_AT_ONCE = 1_000_000
 TILES = "array<struct<start:int,step:int,boundaries:array<int>,periods:array<int>,words:array<int>>>"
@@ -72,7 +73,7 @@ def tiles_of(texts: list[str]) -> list[list[dict]]:
     while REPEATS * step <= max(len(r) for r in rows):
         places, periods = starts_of_runs(words, step)
         owner = np.searchsorted(ends, places)
-        change = np.flatnonzero(np.diff(places // (BOUNDARIES * step)) | np.diff(owner)) + 1
+        change = np.flatnonzero(np.diff(places // max(BOUNDARIES * step, SPAN)) | np.diff(owner)) + 1
         for own, period in zip(np.split(places, change), np.split(periods, change)) if len(places) else ():
             text = int(np.searchsorted(ends, own[0]))
             first = int(ends[text - 1]) + 1 if text else 0
@@ -108,6 +109,7 @@ def intervals_of(tile: dict) -> list[dict]:
         if not len(period):
             continue
         z = z_function(words[at:].tolist())
+        period = period[period < len(z)]  # others only seemed to go on, in the text after this one
         period = period[z[period] >= needed(period, step)]
         known[period] = at + period + z[period]
         # A smaller period that reaches over three of these makes them multiples of one smaller still.

@@ -3,7 +3,7 @@
 import random
 import time
 
-from lastleg.llm.periodic_runs import REPEATS, LEAST, summaries, without_runs
+from lastleg.llm.periodic_runs import LEAST, REPEATS, intervals_of, summaries, tiles_of, without_runs
 
 
 def brute_force(words):
@@ -61,6 +61,22 @@ def test_odd_rows(spark):
     assert (best.start, best.length, best.period, best.exponent_milli) == (0, 8, 1, 8000)
 
 
+def test_texts_that_go_on_in_the_next_one():
+    # Made up: common lines at the end of one text and the start of the next look like one loop.
+    rng = random.Random(6)
+    line = [f"w{i}" for i in range(12)]
+    texts = []
+    for _ in range(300):
+        own = [str(rng.random()) for _ in range(rng.randint(0, 9))]
+        texts.append((line * rng.randint(0, 5) + own + line * rng.randint(0, 5))[rng.randint(0, 11) :])
+    for text, tiles in zip(texts, tiles_of([" ".join(t) for t in texts])):
+        found = [(i["start"], i["end"] - i["start"], i["period"]) for t in tiles for i in intervals_of(t)]
+        runs = brute_force(text)
+        assert set(runs) <= set(found)
+        for start, length, period in found:  # pieces of a run are stitched later
+            assert length < REPEATS * period or any(s <= start and start + length <= s + n and p == period for s, n, p in runs)
+
+
 def test_very_long_texts(spark):
     # Made up: one word, and a loop of 30,000 words, over and over.
     loop = " ".join(map(str, range(30_000)))
