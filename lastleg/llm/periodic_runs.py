@@ -137,7 +137,7 @@ def tiles(texts: pa.Array) -> pa.Array:
 
 def intervals(tiles: pa.Array) -> pa.Array:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("period", pa.int32())]))
-    return pa.array([intervals_of(t) for t in tiles.to_pylist()], kind)
+    return pa.array([intervals_of(t.as_py()) for t in tiles], kind)  # one tile in memory at a time
 
 
 def collapsed(texts: pa.Array, runs: pa.Array) -> pa.Array:
