@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from .plans import dispatch, geo, kpis, model, orders, pings, reports, riders, shipments, tickets, workload
+from .plans import delays, dispatch, forecast, geo, kpis, model, orders, pings, reports, riders, shipments, tickets, tracks, workload
+from .sinks import history
 from .streaming import events, live
 
 BATCH = {
@@ -30,6 +31,8 @@ BATCH = {
         kpis.rider_daily_kpis, kpis.zone_hourly_supply_demand, kpis.stale_open_orders,
         kpis.uncovered_zone_hours, reports.chain_daily_scorecard,
         workload.rider_idle_gaps, workload.order_backlog_timeline, workload.attendance_reconciliation,
+        tracks.delivery_track_audit, tracks.delivery_proof, tracks.rider_trips,
+        delays.late_delivery_causes, delays.order_timeline, forecast.zone_demand_forecast,
     )
 }
 
@@ -37,7 +40,7 @@ BATCH = {
 JOBS = {
     fn.__name__: fn
     for fn in (
-        dispatch.dispatch_plan, geo.zone_recentre_kmeans, geo.rider_outlet_components, model.delivery_time_model,
+        dispatch.dispatch_plan, geo.zone_recentre_kmeans, geo.rider_outlet_components, model.delivery_time_model, history.order_log_load,
         live.job_status, live.view_documents, live.live_view_documents,
         live.order_monitor_stream, live.order_sla_stream, live.shipment_lifecycle_stream,
         events.ping_stream_latest, events.order_change_dedup_stream, events.order_changes_windowed,

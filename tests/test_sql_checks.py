@@ -13,13 +13,16 @@ from lastleg.sources.tables import TABLE_NAMES
 from .compare import assert_same, duck
 from .conftest import tables
 
-PLAN_MODULES = ["orders", "riders", "pings", "shipments", "tickets", "reports", "geo", "kpis", "workload"]
+PLAN_MODULES = ["orders", "riders", "pings", "shipments", "tickets", "reports", "geo", "kpis", "workload", "tracks", "delays"]
+
+
+MODULES = [f"lastleg.plans.{m}" for m in PLAN_MODULES] + ["lastleg.sinks.history"]
 
 
 def query_function(name):
-    for mod in PLAN_MODULES:
+    for mod in MODULES:
         try:
-            m = importlib.import_module(f"lastleg.plans.{mod}")
+            m = importlib.import_module(mod)
         except ImportError:
             continue
         fn = getattr(m, name, None)
