@@ -27,13 +27,17 @@ MASKS = ("111011", "11111")
 #: Equal words that make a leak, and their least share in the common stretch.
 LEAST_EQUAL = 12
 LEAST_SHARE = 0.8
+#: Words of the shortest items that are looked for; any text might have shorter ones by chance.
+LEAST_WORDS = 3
 #: Characters of benchmark text in a block that is sent to the workers.
 BLOCK_CHARS = 4_000_000
 #: Training texts that are looked up at once.
 TEXTS_AT_ONCE = 256
 OVERLAP = "array<struct<item_id:long,word:int,words:int,equal:int>>"
 
-words_of = re.compile(r"\w+").findall
+#: Thai, Lao, Khmer, Burmese, Japanese and Chinese are written without spaces, so each character is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+words_of = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]").findall
 
 
 class Index:
@@ -49,10 +53,12 @@ class Index:
         self.owner = np.repeat(np.arange(len(items)), self.size)
         weight = np.random.default_rng(7).integers(1, 2**62, max(map(len, MASKS)), dtype=np.int64) | 1
         self.seeds = []
-        for mask in MASKS:
+        # Items shorter than all masks are hashed whole.
+        short = {n: "1" * n for n in range(LEAST_WORDS, min(map(len, MASKS))) if (self.size == n).any()}
+        for size, mask in [(0, m) for m in MASKS] + list(short.items()):
             counts = [k for k, c in enumerate(mask) if c == "1"]
             key, at = self.hashed(self.words, counts, weight)
-            inside = self.owner[at] == self.owner[at + counts[-1]]
+            inside = (self.owner[at] == self.owner[at + counts[-1]]) & ((size == 0) | (self.size[self.owner[at]] == size))
             key, at = key[inside], at[inside]
             order = np.argsort(key, kind="stable")
             self.seeds.append((counts, key[order], at[order]))
@@ -97,7 +103,8 @@ class Index:
             own = self.words[self.first[item] : self.first[item] + self.size[item]]
             low, high = max(0, first[text] - shift), min(len(own), first[text] + size[text] - shift)
             same = own[low:high] == words[shift + low : shift + high]
-            if same.sum() < least:
+            needed = min(least, len(own))
+            if same.sum() < needed:
                 continue
             # An equal word gains what keeps the share.  A stretch keeps it if the total doesn't fall from start to end;
             # the longest one up to each end starts where the total first lay as low.
@@ -107,7 +114,7 @@ class Index:
             end = int(np.argmax(count - count[starts]))
             start = int(starts[end])
             equal = int(count[end] - count[start])
-            if equal >= least and equal > best[text].get(item, {"equal": 0})["equal"]:
+            if equal >= needed and equal > best[text].get(item, {"equal": 0})["equal"]:
                 word = int(shift + low + start - first[text])
                 best[text][item] = {"item_id": self.items[item], "word": word, "words": end - start, "equal": equal}
         return [[found[k] for k in sorted(found)] for found in best]
@@ -136,8 +143,8 @@ def shared_passages(df: DataFrame, text: str, found: str, benchmark: DataFrame,
     or more in one stretch, in which at least ``share`` of the words are equal:
     the item, the stretch's first word in the text, its length and its equal
     words.  Case and punctuation don't count.  Null and empty texts and an empty
-    benchmark give empty arrays.  Items of fewer words than ``least`` are never
-    found, as any text might have them by chance.
+    benchmark give empty arrays.  Of items with fewer words than ``least`` a text must have
+    all words; items of fewer than LEAST_WORDS are never found.
     """
     context = df.sparkSession.sparkContext
 

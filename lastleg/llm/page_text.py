@@ -9,8 +9,10 @@ on all its pages.  A page without that path is read at its own best container.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -42,6 +44,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 #: Share of a page's running text that makes an article the page's own, or a container a wrapper.
 LEAST_HELD = 0.75
+#: Characters of a path beyond which its upper part is replaced by a checksum, as on pages with thousands of open containers.
+LONGEST_PATH = 500
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>", re.S | re.I)
@@ -85,22 +89,29 @@ def unmark_wrappers(page: Page, marks: list[int], articles: list[int]) -> None:
     or most of the page's running text.
     """
 
-    def around(node: int) -> list[int]:
-        out = []
-        while (node := page.parent[node]) > 0:
-            out.append(node)
+    def around(nodes: list[int]) -> set[int]:
+        out = set()
+        for node in nodes:
+            while (node := page.parent[node]) > 0 and node not in out:
+                out.add(node)
         return out
 
-    articles = [k for k in articles if all(marks[a] < CERTAIN for a in [k, *around(k)])]
+    def outside(mark: int) -> list[int]:
+        """The articles that neither have the mark or a greater one nor lie in a container with it."""
+        most = marks[:]
+        for node in range(1, len(most)):
+            most[node] = max(most[node], most[page.parent[node]])
+        return [k for k in articles if most[k] < mark]
+
+    articles = outside(CERTAIN)
     if not held_text(page, marks, TEXTUAL, False)[0]:  # all there is lies in them, so they aren't what their names say
-        for a in {a for k in articles for a in around(k)}:
+        for a in around(articles):
             marks[a] = min(marks[a], NAMED)
     held, whole = held_text(page, marks, TEXTUAL, True), held_text(page, marks, TEXTUAL, False)
-    own = [k for k in articles if all(marks[a] < TEXTUAL for a in [k, *around(k)])]
-    if own:
+    if own := outside(TEXTUAL):
         largest = max(own, key=lambda k: whole[k])
         if whole[largest] > held_text(page, marks, NAMED, False)[0]:
-            for a in around(largest):
+            for a in around([largest]):
                 marks[a] = 0
     for k, mark in enumerate(marks):
         if mark == NAMED and held[k] and held[k] >= LEAST_HELD * held[0] and whole[k] >= whole[0] / 2:
@@ -110,7 +121,9 @@ def unmark_wrappers(page: Page, marks: list[int], articles: list[int]) -> None:
 def parse(source: str) -> Page:
     """Containers and blocks; marks that are never closed, or never opened, do no harm."""
     page, stack, line, paragraph, at = Page(), [("", 0)], [], False, 0
-    marks, articles = [0], []
+    marks, articles, opened = [0], [], Counter()
+    # A tag needs its last mark, so nothing after the page's last one is searched for tags.
+    end = source.rfind(">") + 1
 
     def end_block():
         text = " ".join("".join(line).split())
@@ -118,10 +131,13 @@ def parse(source: str) -> Page:
             page.blocks.append((stack[-1][1], paragraph, text))
         line.clear()
 
-    for token in TOKEN.finditer(source):
+    for token in TOKEN.finditer(source, 0, end):
         if token.start() > at:
             line.append(html.unescape(source[at : token.start()]))
         at = token.end()
+        if at == end and (token[0].startswith("<!--") and not token[0].endswith("-->")
+                          or token[1] and not re.search(rf"</{token[1]}\s*>\Z", token[0], re.I)):
+            at = len(source)  # it is never closed
         tag = (token[3] or "").lower()
         if not tag or tag in INLINE:
             continue
@@ -130,12 +146,15 @@ def parse(source: str) -> Page:
         if tag not in CONTAINERS:
             continue
         if token[2]:
-            level = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            del stack[level or len(stack) :]
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    break
             continue
         named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTES.finditer(token[4] or "")}
         words = name_words(f"{named.get('class', '')} {named.get('id', '')}")
-        inside = any(t in ("article", "main") for t, _ in stack)
+        inside = opened["article"] or opened["main"]
         if tag in ("html", "body"):
             mark = 0
         elif tag in ("article", "main"):
@@ -148,14 +167,18 @@ def parse(source: str) -> Page:
         above = stack[-1][1]
         classes = sorted(re.sub(r"\d+", "", named.get("class", "")).split())
         page.parent.append(above)
-        page.path.append(".".join([f"{page.path[above]}/{tag}", *classes]))
+        upper = page.path[above]
+        if len(upper) > LONGEST_PATH:
+            upper = hashlib.sha256(upper.encode(errors="replace")).hexdigest()
+        page.path.append(".".join([f"{upper}/{tag}", *classes]))
         marks.append(mark)
         outer = page.article[above]
-        opens = tag == "main" and not outer or tag == "article" and not any(t == "article" for t, _ in stack)
+        opens = tag == "main" and not outer or tag == "article" and not opened["article"]
         page.article.append(len(page.parent) - 1 if opens else outer)
         stack.append((tag, len(page.parent) - 1))
+        opened[tag] += 1
     if at < len(source):
-        line.append(html.unescape(source[at:]))
+        line.append(html.unescape(source[at:].split("<!--")[0]))
     end_block()
     if any(marks):
         unmark_wrappers(page, marks, articles)

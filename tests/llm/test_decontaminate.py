@@ -10,6 +10,9 @@ from tests.conftest import tables
 def slow(text, item, least, share):
     """Whether any stretch at any offset has enough equal words."""
     a, b = d.words_of((text or "").lower()), d.words_of((item or "").lower())
+    least = min(least, len(b))
+    if least < 3:
+        return False
     for shift in range(-len(b), len(a)):
         same = [0 <= shift + k < len(a) and a[shift + k] == w for k, w in enumerate(b)]
         for i in range(len(b)):
@@ -65,3 +68,11 @@ def test_blocks_and_empty_tables(spark, monkeypatch):
     assert sorted(d.leaks(documents, bench).collect()) == whole
     assert d.leaks(documents, bench.limit(0)).collect() == []
     assert d.leaks(documents.limit(0), bench).collect() == []
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "What is water?"), (2, "水是什么？它由氢和氧组成。"), (3, "Name two of the largest rivers"), (4, "Yes"), (5, "one two three four")]
+    texts = ["So, what is WATER made of", "他问：水是什么？它由氢和氧组成。然后", "name two of the largest lakes", "yes, one two three", "Name two of the largest rivers!",
+             "what is it", "one two three four five", None]
+    got = d.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(0, 1), (1, 2), (4, 3), (6, 5)]

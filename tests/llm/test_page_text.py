@@ -79,3 +79,11 @@ def test_odd_marks():
     for source in ["<", "<p", "<div", "</div></div>x", "<script>x", "<!-- x", "<p class='x>y</p>", "a" * 100_000, "<div>" * 3000 + "x"]:
         page_text.text_at(page_text.parse(source), None)
     assert page_text.text_at(page_text.parse("</div>x<b>y"), None) == "xy"
+
+
+def test_long_broken_pages_end_soon():
+    # Pages made up for the test, of up to 1 MB; a parser that goes back over them takes hours.
+    for source, want in [("<p>x</p>" + "<div " * 200_000, 1_000_001), ("<div>" * 100_000 + "x", 1), ("<div class=sidebar><article>" * 30_000 + "<p>x", 1),
+                         ("<div>" * 20_000 + "</nav>" * 50_000 + "x", 1), ("<p>x</p>" + "<!--" * 100_000 + ">", 1), ("x<script> " * 100_000 + "</b>", 1)]:
+        assert len(alone(source)) == want, source[:40]
+    assert alone("<p>x</p><!-- y") == "x"
