@@ -16,7 +16,7 @@ from .conftest import tables
 PLAN_MODULES = ["orders", "riders", "pings", "shipments", "tickets", "reports", "geo", "kpis", "workload", "tracks", "delays"]
 
 
-MODULES = [f"lastleg.plans.{m}" for m in PLAN_MODULES] + ["lastleg.sinks.history"]
+MODULES = [f"lastleg.plans.{m}" for m in PLAN_MODULES] + ["lastleg.sinks.history", "lastleg.sinks.ledger", "lastleg.streaming.alerts"]
 
 
 def query_function(name):
