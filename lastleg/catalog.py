@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from .plans import delays, dispatch, forecast, geo, kpis, model, orders, pings, reports, riders, shipments, tickets, tracks, workload
-from .sinks import history
-from .streaming import events, live
+from .plans import delays, dispatch, forecast, geo, kpis, model, orders, pings, reports, returns, riders, shipments, tickets, tracks, workload
+from .sinks import history, ledger
+from .streaming import alerts, events, live
 
 BATCH = {
     fn.__name__: fn
@@ -40,7 +40,8 @@ BATCH = {
 JOBS = {
     fn.__name__: fn
     for fn in (
-        dispatch.dispatch_plan, geo.zone_recentre_kmeans, geo.rider_outlet_components, model.delivery_time_model, history.order_log_load,
+        dispatch.dispatch_plan, geo.zone_recentre_kmeans, geo.rider_outlet_components, model.delivery_time_model, returns.return_risk,
+        history.order_log_load, ledger.chain_billing, alerts.sla_breach_alerts,
         live.job_status, live.view_documents, live.live_view_documents,
         live.order_monitor_stream, live.order_sla_stream, live.shipment_lifecycle_stream,
         events.ping_stream_latest, events.order_change_dedup_stream, events.order_changes_windowed,
