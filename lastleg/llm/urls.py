@@ -17,9 +17,11 @@ from lastleg.llm.connected import cut
 #: ``(verdict, host, path)``
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 DAMPING = 0.85
-ROUNDS = 20
-#: Rounds between two writes to the shared folder.
-ROUNDS_AT_ONCE = 4
+#: Rounds between two writes to the shared folder, and the most that a rank may change over them, as a share of itself, to count as settled.
+ROUNDS_AT_ONCE = 8
+LEAST_CHANGE = 0.01
+#: Ranks below this aren't passed on, so endless chains of hosts come to an end after about 115 links; a seed starts with 0.15.
+FAINTEST = 1e-9
 #: Share of distrust in a host's trust and distrust above which it is blocked.
 MOST_DISTRUST = 0.5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,19 +68,24 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``(host, rank)``: personalised PageRank from ``seeds`` (``host``) along ``links``.  Hosts never reached are left out."""
+    """``(host, rank)``: personalised PageRank from ``seeds`` (``host``) along ``links``.  Hosts never reached are left out.
+
+    Ranks only grow from round to round.  It ends once no rank changes much and no further host is reached.
+    """
     total = links.groupBy("source").agg(F.sum("weight").alias("all"))
     steps = cut(links.join(total, "source").select("source", "target", (F.col("weight") / F.col("all")).alias("share")))
-    start = cut(seeds.select("host", F.lit(1.0).alias("rank")))
+    start = cut(seeds.select("host", F.lit(1 - DAMPING).alias("rank")))
     ranks = start
-    for k in range(1, ROUNDS + 1):
-        moved = ranks.join(steps, F.col("host") == F.col("source")).select(
-            F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
-        again = start.select("host", ((1 - DAMPING) * F.col("rank")).alias("rank"))
-        ranks = moved.unionByName(again).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if k % ROUNDS_AT_ONCE == 0:
-            ranks = cut(ranks)
-    return ranks
+    while True:
+        before = ranks.withColumnRenamed("rank", "was")
+        for _ in range(ROUNDS_AT_ONCE):
+            moved = ranks.where(F.col("rank") >= FAINTEST).join(steps, F.col("host") == F.col("source")).select(
+                F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
+            ranks = start.unionByName(moved).groupBy("host").agg(F.sum("rank").alias("rank"))
+        ranks = cut(ranks)
+        change = ranks.join(before, "host", "left").agg(F.max(1 - F.coalesce("was", F.lit(0.0)) / F.col("rank"))).first()[0]
+        if change is None or change <= LEAST_CHANGE:
+            return ranks
 
 
 def host_scores(pages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rules against a plain reading of them; trust against a dense matrix."""
+"""Rules against a plain reading of them; trust against the solution of its equation."""
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def test_trust_and_distrust_spread(spark):
         "good.example.net": "allow", "near.io": "allow", "far.io": "allow", "shill.io": "block", "bad.net": "block", "alone.io": "allow"}
 
 
-def test_rank_equals_matrix_powers(spark):
+def test_rank_solves_the_equation(spark):
     rng = np.random.default_rng(2)
     edges = {(int(a), int(b)): float(w) for a, b, w in rng.integers(1, 12, (40, 3)) if a != b}
     step = np.zeros((12, 12))
@@ -53,9 +53,14 @@ def test_rank_equals_matrix_powers(spark):
     step /= np.maximum(step.sum(axis=0), 1e-9)
     start = np.zeros(12)
     start[[1, 2]] = 1
-    rank = start
-    for _ in range(urls.ROUNDS):
-        rank = (1 - urls.DAMPING) * start + urls.DAMPING * step @ rank
+    rank = np.linalg.solve(np.eye(12) - urls.DAMPING * step, (1 - urls.DAMPING) * start)
     links = spark.createDataFrame([(str(a), str(b), w) for (a, b), w in edges.items()], "source string, target string, weight double")
     got = {int(r.host): r["rank"] for r in urls.spread(links, spark.createDataFrame([("1",), ("2",)], "host string")).collect()}
-    assert np.allclose([got.get(k, 0) for k in range(12)], rank)
+    assert np.allclose([got.get(k, 0) for k in range(12)], rank, rtol=0.01)
+
+
+def test_trust_reaches_the_end_of_long_chains(spark):
+    links = spark.createDataFrame([(f"h{k}", f"h{k + 1}", 1) for k in range(30)], "source string, target string, weight long")
+    got = {r.host: r["rank"] for r in urls.spread(links, spark.createDataFrame([("h0",)], "host string")).collect()}
+    assert len(got) == 31
+    assert np.allclose([got[f"h{k}"] for k in range(31)], 0.15 * urls.DAMPING ** np.arange(31), rtol=1e-6)
