@@ -46,6 +46,8 @@ PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 LEAST_HELD = 0.75
 #: Characters of a path beyond which its upper part is replaced by a checksum, as on pages with thousands of open containers.
 LONGEST_PATH = 500
+#: Parts that the pages of each host are dealt to, so that no task gets all pages of a large host.
+PARTS = 32
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>", re.S | re.I)
@@ -247,10 +249,11 @@ def main_text(pages: DataFrame) -> DataFrame:
         return pa.array([text_at(parse(v.as_py() or ""), p.as_py()) for v, p in zip(column, paths)], pa.string())
 
     # Marked as not deterministic, each function is called once for each page.
-    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), F.pmod(F.xxhash64("page_id"), F.lit(PARTS)).alias("part"))
     votes = rows.where("host != ''").select("host", voted.asNondeterministic()("html").alias("path")).where("path is not null").groupBy("host", "path").count()
     winners = votes.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
-    return rows.join(winners, "host", "left").select("page_id", "url", read.asNondeterministic()("html", "path").alias("text"), "path")
+    winners = winners.select("host", "path", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
+    return rows.join(winners, ["host", "part"], "left").select("page_id", "url", read.asNondeterministic()("html", "path").alias("text"), "path")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
