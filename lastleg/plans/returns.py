@@ -43,14 +43,15 @@ def shipments_with_outcome(t: Tables) -> DataFrame:
 def shipments_for_half(sums: DataFrame) -> float | None:
     """How many shipments a value needs for half of its effect to count; None if values differ no more than by chance.
 
-    That is the variance among shipments with one value, divided by the variance of the values' true means.
+    That is the variance among shipments, divided by the variance of the values' true means.
     """
     between, squares, values, n = sums.agg(F.sum(F.col("sum") ** 2 / F.col("n")), F.sum("squares"), F.count("*"), F.sum("n")).first()
-    if not n or n <= values:
+    if not n:
         return None
-    within = (squares - between) / (n - values)
+    within = squares / n
     excess = between - values * within
-    return within * n / excess if excess > 0 else None
+    chance = within * (2 * values) ** 0.5  # how much the excess of equal values varies
+    return within * n / excess if excess > 3 * chance else None
 
 
 def return_risk_view(t: Tables, check_from=CHECK_FROM) -> DataFrame:
