@@ -16,13 +16,19 @@ def _table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``<root>/<name>.parquet`` as a streaming DataFrame with the table's schema."""
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """``<root>/<name>.parquet`` as a streaming DataFrame with the table's schema.
+
+    A micro-batch can be bounded by its number of files or by their size, not by both.
+    """
     path = _table_path(root, name)
     batch = spark.read.parquet(path)
     reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     files = batch.inputFiles()
     is_single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     if is_single_file:

@@ -22,6 +22,8 @@ from ..sources.streams import stream_table
 from .runner import run_to_end, start_batches
 
 SESSION_GAP = timedelta(minutes=10)
+#: Size of the files that go into one micro-batch where its state has to be bounded.
+BATCH_BYTES = 128 * 1024 * 1024
 
 
 # ---------------------------------------------------------------- de-duplicated change log
@@ -214,24 +216,24 @@ class PingWindowsJob:
 
     A window is emitted once the watermark (newest event time seen minus
     ``delay``) passes its end; pings for a window already closed are
-    discarded.  State is bounded by the delay.
+    discarded.  State is bounded by the delay and the size of a micro-batch: it
+    holds the ids of each open window's pings, so repeated rows count once.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str, width: str = "5 minutes",
-                 delay: str = "10 minutes", max_files_per_trigger=None):
+                 delay: str = "10 minutes", max_files_per_trigger=None, max_bytes_per_trigger=None):
         self.spark, self.root, self.folder = spark, root, folder
-        self.width, self.delay, self.max_files = width, delay, max_files_per_trigger
+        self.width, self.delay, self.max_files, self.max_bytes = width, delay, max_files_per_trigger, max_bytes_per_trigger
 
     def start(self, trigger: dict | None = None):
-        s = stream_table(self.spark, self.root, "rider_pings", self.max_files)
+        s = stream_table(self.spark, self.root, "rider_pings", self.max_files, self.max_bytes)
         # The watermark needs a zoned timestamp; the session time zone is UTC.
         s = s.withColumn("event_time", F.col("update_timestamp").cast("timestamp")).withWatermark("event_time", self.delay)
-        s = s.dropDuplicates(["id", "event_time"])  # repeated rows are exact copies; the watermark clears old ids
         w = F.window("event_time", self.width)
         counts = (s.groupBy("rider_id", w.alias("w"))
-                  .agg(F.count(F.lit(1)).alias("pings"))
+                  .agg(F.collect_set("id").alias("ids"))
                   .select("rider_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                          F.col("w.end").cast("timestamp_ntz").alias("window_end"), "pings"))
+                          F.col("w.end").cast("timestamp_ntz").alias("window_end"), F.size("ids").cast("long").alias("pings")))
         return (counts.writeStream.outputMode("append").format("parquet").option("path", f"{self.folder}/windows")
                 .option("checkpointLocation", f"{self.folder}/_checkpoint")
                 .trigger(**(trigger or {"availableNow": True})).start())
@@ -241,8 +243,12 @@ class PingWindowsJob:
 
 
 def ping_windows_late_drop(spark, root: str) -> DataFrame:
-    """Closed five-minute ping windows per rider from the streamed pings."""
-    job = PingWindowsJob(spark, root, run_folder(spark, "ping_windows_late_drop"), max_files_per_trigger=1)
+    """Closed five-minute ping windows per rider from the streamed pings.
+
+    Files that are there already may be read in any order, so many go into one
+    micro-batch: their pings are not late.
+    """
+    job = PingWindowsJob(spark, root, run_folder(spark, "ping_windows_late_drop"), max_bytes_per_trigger=BATCH_BYTES)
     run_to_end(job.start)
     return job.read()
 

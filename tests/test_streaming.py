@@ -185,3 +185,14 @@ def test_watermark_windows_drop_late_pings(spark):
     got = {r.window_start: r.pings for r in job.read().collect()}
     assert got[base] == 3
     assert got[base + 5 * minute] == 2
+
+
+def test_files_of_a_backlog_are_not_late(spark, tmp_path):
+    # Pings made up for the test: the oldest come in the last file, and one is delivered twice.
+    for hour, ids in ((14, (5, 6)), (13, (3, 4)), (9, (1, 2, 2))):
+        rows_ = [(i, 7, datetime(2024, 1, 30, hour, i)) for i in ids]
+        spark.createDataFrame(rows_, "id long, rider_id long, update_timestamp timestamp_ntz").coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "rider_pings.parquet"))
+        time.sleep(1.1)
+    got = {r.window_start.hour: r.pings for r in events.ping_windows_late_drop(spark, str(tmp_path)).collect() if r.window_start.hour < 14}
+    assert got == {9: 2, 13: 2}
