@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from lastleg.operators.intervals import by_step, left_over
-from lastleg.operators.matching import nearest_first
+from lastleg.operators.matching import _next_fixed, nearest_first
 from lastleg.plans.dispatch import dispatch_plan
 from lastleg.plans.workload import rider_idle_gaps_view
 from lastleg.sources.tables import Tables
@@ -51,6 +51,13 @@ def test_matching_without_takers(spark):
     assert nearest_first(wanted, takers).collect() == []
 
 
+def test_matching_steps_broadcast_nothing(spark):
+    pairs = spark.createDataFrame([(1, [1, 2], 8, 5.0), (1, [1, 2], 9, 6.0)], "place long, wants array<long>, taker long, distance double")
+    step = _next_fixed(pairs, spark.createDataFrame([(1, 8, 5.0)], "place long, taker long, distance double"))
+    assert [tuple(r) for r in step.collect()] == [(1, 9, 6.0)]
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dispatch_plan_equals_greedy_search(spark):
     folder = tables("sf0.01")
     t = Tables(spark, folder)
