@@ -4,6 +4,8 @@ Spark's streaming state keeps the versions of each order and the alerts that are
 out for it.  A timeout wakes an order when its next SLA runs out, so an alert
 comes in time even if nothing about the order changes.  A late change
 corrects an alert or withdraws it.
+
+Orders with neighbouring ids share a state, since a call for a state costs far more than the work for one order.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ KINDS = {"pickup": ("pickup_sla", 15, "pickup_time"), "delivery": ("delivered_sl
 #: What an alert says besides its order and kind; times are microseconds in the state.
 ALERT = ("seller_id", "cluster_id", "rider_id", "due_at", "reached_at")
 
+#: How many neighbouring order ids share a state.
+SHARED = 100
+
 
 def micros(time) -> F.Column:
     return F.unix_micros(F.col(time).cast("timestamp") if isinstance(time, str) else time.cast("timestamp"))
@@ -65,22 +70,30 @@ def alerts_due(versions: list[list], now: int) -> tuple[list, int | None]:
 
 
 def following(fixed: int | None):
-    """The function that Spark calls with an order's new versions, or once its timeout has passed."""
+    """The function that Spark calls with new versions of neighbouring orders, or once their timeout has passed."""
 
     def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        versions, published = json.loads(state.get[0]) if state.exists else ([], [None] * len(KINDS))
+        orders = json.loads(state.get[0]) if state.exists else {}  # by id: versions, published alerts
         if not state.hasTimedOut:
-            every = {v[1]: v for v in versions}  # copies of a change count once
-            every.update((v[1], v) for frame in frames for v in map(json.loads, frame["version"]))
-            versions = sorted(every.values(), key=lambda v: v[:2])
+            arrived: dict[str, dict] = {}
+            for frame in frames:
+                for order, version in zip(frame["order_id"], map(json.loads, frame["version"])):
+                    arrived.setdefault(str(order), {})[version[1]] = version  # copies of a change count once
+            for order, new in arrived.items():
+                versions, published = orders.get(order, ([], [None] * len(KINDS)))
+                orders[order] = [sorted(({v[1]: v for v in versions} | new).values(), key=lambda v: v[:2]), published]
         now = state.getCurrentProcessingTimeMs() * 1000 if fixed is None else fixed
-        alerts, later = alerts_due(versions, now)
-        state.update((json.dumps([versions, alerts]),))
-        if later is not None and fixed is None:
-            state.setTimeoutDuration((later - now) // 1000 + 1)
-        new = [(key[0], kind, json.dumps(a)) for kind, a, old in zip(KINDS, alerts, published) if a != old]
-        if new:
-            yield pd.DataFrame(new, columns=["order_id", "kind", "alert"])
+        changed, next_due = [], []
+        for order, (versions, published) in orders.items():
+            alerts, later = alerts_due(versions, now)
+            changed += [(int(order), kind, json.dumps(a)) for kind, a, old in zip(KINDS, alerts, published) if a != old]
+            next_due += [] if later is None else [later]
+            orders[order] = [versions, alerts]
+        state.update((json.dumps(orders),))
+        if next_due and fixed is None:
+            state.setTimeoutDuration((min(next_due) - now) // 1000 + 1)
+        if changed:
+            yield pd.DataFrame(changed, columns=["order_id", "kind", "alert"])
 
     return follow
 
@@ -114,7 +127,8 @@ class SlaAlertsJob:
         timeout = GroupStateTimeout.ProcessingTimeTimeout if self.now is None else GroupStateTimeout.NoTimeout
         if self.now is None:
             trigger = trigger or {"processingTime": "60 seconds"}
-        found = versions_with_sla(changes, Tables(self.spark, self.root).outlets).groupBy("order_id").applyInPandasWithState(
+        versions = versions_with_sla(changes, Tables(self.spark, self.root).outlets)
+        found = versions.withColumn("neighbours", F.floor(F.col("order_id") / SHARED)).groupBy("neighbours").applyInPandasWithState(
             following(self.now), "order_id long, kind string, alert string", "body string", "update", timeout)
         return start_batches(found, self.folder, self.process, output_mode="update", trigger=trigger)
 

@@ -1,16 +1,19 @@
 """Repeated and late runs of the billing ledger, alerts through time and restarts, and the error of return risks."""
 
+import json
 import shutil
 import time
 from datetime import UTC, date, datetime, timedelta
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from lastleg import REFERENCE_CLOCK
 from lastleg.plans.returns import CHECK_FROM, return_risk_view, shipments_with_outcome
 from lastleg.sinks.ledger import ChainLedger
 from lastleg.sources.tables import Tables
-from lastleg.streaming.alerts import SlaAlertsJob, sla_breach_alerts
+from lastleg.streaming.alerts import SlaAlertsJob, following, sla_breach_alerts
 from lastleg.streaming.runner import run_to_end
 
 from .conftest import tables
@@ -50,6 +53,21 @@ def test_alerts_do_not_depend_on_batches(spark, tmp_path):
     assert sorted(job.read().collect(), key=str) == sorted(sla_breach_alerts(spark, root).collect(), key=str)
 
 
+def test_neighbouring_orders_share_a_state():
+    # Made up: two orders, due at 10 and 20 for pickup and at 90 for delivery; the second one is picked up in time later on.
+    state = SimpleNamespace(exists=False, hasTimedOut=False, get=None)
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+
+    def arrive(*versions):
+        frame = pd.DataFrame([(order, json.dumps(v)) for order, v in versions], columns=["order_id", "version"])
+        return [(r.order_id, r.kind, json.loads(r.alert)) for out in following(50)((0,), iter([frame]), state) for r in out.itertuples()]
+
+    first, second = [1, 1, 0, 5, 6, 7, 10, None, 90, None], [2, 2, 0, 5, 6, 7, 20, None, 90, None]
+    assert arrive((1, first), (2, second)) == [(1, "pickup", [5, 6, 7, 10, None]), (2, "pickup", [5, 6, 7, 20, None])]
+    assert arrive((1, first)) == []
+    assert arrive((2, [3, 3, 4, 5, 6, 7, 20, 15, 90, None])) == [(2, "pickup", None)]
+
+
 def test_time_alone_raises_an_alert_and_a_late_change_withdraws_it(spark, tmp_path):
     spark.createDataFrame([(1, 15, None)], "id long, pickup_sla int, delivered_sla int").write.parquet(f"{tmp_path}/outlets.parquet")
     placed = datetime.now(UTC).replace(tzinfo=None) - timedelta(minutes=15) + timedelta(seconds=25)
