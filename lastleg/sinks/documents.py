@@ -46,7 +46,7 @@ def to_documents(view: DataFrame, key: Column, private=PRIVATE_COLUMNS) -> DataF
 
 
 def write_bulk_files(docs: DataFrame, folder: str, index: str) -> None:
-    """Write documents as newline-delimited bulk-load files: an action line
-    naming the index and id, then the document, per row."""
+    """Write documents as newline-delimited bulk-load files, packed with gzip: an
+    action line naming the index and id, then the document, per row."""
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
-    docs.select(F.concat(action, F.lit("\n"), F.col("body")).alias("value")).write.mode("errorifexists").text(folder)
+    docs.select(F.concat(action, F.lit("\n"), F.col("body")).alias("value")).write.mode("errorifexists").text(folder, compression="gzip")

@@ -9,6 +9,7 @@ from lastleg import REFERENCE_CLOCK
 from lastleg.__main__ import main
 from lastleg.plans import orders, reports, riders, tickets
 from lastleg.sinks.batches import KeyedBatches
+from lastleg.sinks.documents import write_bulk_files
 from lastleg.sinks.schemas import conform, declared_schema, field_types
 from lastleg.sources.tables import Tables
 from lastleg.streaming import live
@@ -62,6 +63,14 @@ def test_clock_view_publishes_changes_only(spark, tmp_path):
     assert types["status_str"] == {"type": "keyword"} and types["description"] == {"type": "text"} and types["ticket_id"] == {"type": "bigint"}
 
 
+def test_bulk_files_are_packed(spark, tmp_path):
+    docs = spark.range(5_000).selectExpr("cast(id as string) AS doc_id", """concat('{"order_id":', id, ',"rider_name":null}') AS body""")
+    write_bulk_files(docs.coalesce(1), str(tmp_path / "bulk"), "orders")
+    lines = [r.value for r in spark.read.text(str(tmp_path / "bulk")).collect()]
+    assert len(lines) == 10_000 and json.loads(lines[0]) == {"index": {"_index": "orders", "_id": "0"}}
+    assert sum(f.stat().st_size for f in (tmp_path / "bulk").glob("part-*")) < sum(map(len, lines)) / 4
+
+
 def test_live_documents_of_all_views(spark):
     root = tables("sf0.001")
     got = {}
