@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import great_circle_m, nonzero_point, seconds_exact, valid_fix
-from ..operators.intervals import left_over, points_within, running_totals
-from ..operators.sequence import day_bucket, hour_bucket, with_neighbour
+from ..operators.intervals import by_hour, hour_number, left_over, points_within, running_totals
+from ..operators.sequence import day_bucket, with_neighbour
 from ..sources.tables import Tables
 from .common import current_orders, unique_pings
 
@@ -18,6 +18,8 @@ PROOF_WINDOW = timedelta(minutes=15)
 #: How far from the address a ping may be at the moment of delivery, and how fast a rider may get there.
 NEAR_M = 1_000
 FASTEST_KMH = 120
+#: What a track is made of, in this order where times are equal.
+PICKUP, ENTRY, PING, EXIT, DROP = range(5)
 
 
 def carried_orders(t: Tables) -> DataFrame:
@@ -25,19 +27,60 @@ def carried_orders(t: Tables) -> DataFrame:
     return current_orders(t).where("status = 5 and rider_id is not null and pickup_time < delivered_time")
 
 
-def located_pings(t: Tables) -> DataFrame:
-    """``(rider_id, ping_id, at, lat, lng)`` of every ping with a position, repeated rows once."""
-    return unique_pings(t).where(nonzero_point("latitude", "longitude")).select(
+def located(pings: DataFrame) -> DataFrame:
+    """``(rider_id, ping_id, at, lat, lng)`` of every ping with a position."""
+    return pings.where(nonzero_point("latitude", "longitude")).select(
         "rider_id", F.col("id").alias("ping_id"), F.col("update_timestamp").alias("at"),
         F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lng"))
 
 
+def located_pings(t: Tables) -> DataFrame:
+    """Every ping with a position (see :func:`located`), repeated rows once."""
+    return located(unique_pings(t))
+
+
 def path_lengths(points: DataFrame, keys: list[str], order: list[str], bucket: Column) -> DataFrame:
     """``(keys, metres)``: distance from point to point (``lat``, ``lng``) in order; null for a single point."""
     steps = with_neighbour(points, keys, order, ["lat", "lng"], bucket)
     return steps.groupBy(*keys).agg(F.sum(great_circle_m("prev_lat", "prev_lng", "lat", "lng")).alias("metres"))
 
 
+def summed_path_lengths(points: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """``(keys, metres, pings)``: as :func:`path_lengths`, where some points are :func:`hourly_ends` that stand for all pings between."""
+    steps = with_neighbour(points, keys, order, ["hour", "lat", "lng", "way", "seen"], None)
+    same_hour, more = F.col("hour") == F.col("prev_hour"), F.col("seen") - F.col("prev_seen")
+    covered = F.when(more > 0, F.col("way") - F.col("prev_way"))
+    metres = F.when(same_hour, covered).otherwise(great_circle_m("prev_lat", "prev_lng", "lat", "lng"))
+    return steps.groupBy(*keys).agg(F.sum(metres).alias("metres"), F.sum(F.when(same_hour, more + 1)).alias("pings"))
+
+
+def hourly_ends(pings: DataFrame, spans: DataFrame) -> DataFrame:
+    """The first and the last ping of each order in every hour, with what the rider had covered by then.
+
+    ``pings`` are located pings, where repeated rows count once; ``spans`` has ``rider_id``, ``order_id``, ``pickup_time``
+    and ``delivered_time``.  Returns ``(order_id, hour, at, place, lat, lng, way, seen)``: ``place`` is ENTRY or EXIT, ``way``
+    the metres and ``seen`` the pings of the rider from the start of the hour up to this ping.  The difference of two ends
+    is what lies between them, so a ping is read once, however many orders its rider carries.
+    """
+    edges = by_hour(spans, "pickup_time", "delivered_time", "hour").select("*", F.inline(F.array(
+        F.struct(F.col("pickup_time").alias("at"), F.lit(ENTRY).alias("place")),
+        F.struct(F.col("delivered_time").alias("at"), F.lit(EXIT).alias("place")))))
+    rows = pings.withColumns({"hour": hour_number("at"), "place": F.lit(PING)}).unionByName(edges, allowMissingColumns=True)
+    track = Window.partitionBy("rider_id", "hour").orderBy("at", "place", "ping_id")
+    is_ping = F.col("place") == PING
+    before = F.last(F.when(is_ping, F.struct("ping_id", "at", "lat", "lng")), ignorenulls=True)
+    rows = rows.withColumn("last", before.over(track.rowsBetween(Window.unboundedPreceding, -1)))
+    upto = track.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumns({
+        "way": F.coalesce(F.sum(F.when(is_ping, great_circle_m("last.lat", "last.lng", "lat", "lng"))).over(upto), F.lit(0.0)),
+        "seen": F.count(F.when(is_ping & ~F.col("ping_id").eqNullSafe(F.col("last.ping_id")), 1)).over(upto)})
+    rows = rows.withColumn("here", F.when(is_ping, F.struct("at", "lat", "lng", "way", "seen")))
+    rows = rows.withColumn("next", F.expr("lead(here) ignore nulls").over(track)).where(~is_ping)
+    end = F.when(F.col("place") == ENTRY, F.col("next")).otherwise(F.struct("last.at", "last.lat", "last.lng", "way", "seen"))
+    return (rows.select("order_id", "hour", "place", "pickup_time", "delivered_time", end.alias("end"))
+            .where("end.at between pickup_time and delivered_time").select("order_id", "hour", "place", "end.*"))
+
+
 def delivery_track_audit_view(t: Tables) -> DataFrame:
     """The invoiced distance of each delivery beside the one its rider covered between pickup and drop.
 
@@ -46,20 +89,18 @@ def delivery_track_audit_view(t: Tables) -> DataFrame:
     """
     orders = carried_orders(t)
     spans = orders.select("rider_id", F.col("id").alias("order_id"), "pickup_time", "delivered_time")
-    pings = points_within(located_pings(t), spans, "rider_id", "at", "pickup_time", "delivered_time").select(
-        "order_id", "at", F.lit(1).alias("place"), "ping_id", "lat", "lng")
 
     def fix(at: str, place: int, lat: str, lng: str) -> Column:
-        return F.struct(F.col(at).alias("at"), F.lit(place).alias("place"), F.lit(0).cast("long").alias("ping_id"),
+        return F.struct(F.col(at).alias("at"), F.lit(place).alias("place"),
                         F.col(f"fixes.{lat}").cast("double").alias("lat"), F.col(f"fixes.{lng}").cast("double").alias("lng"))
 
-    ends = F.inline(F.array(fix("pickup_time", 0, "pickup_lat", "pickup_long"), fix("delivered_time", 2, "delivered_lat", "delivered_lng")))
+    ends = F.inline(F.array(fix("pickup_time", PICKUP, "pickup_lat", "pickup_long"), fix("delivered_time", DROP, "delivered_lat", "delivered_lng")))
     fixes = orders.select(F.col("id").alias("order_id"), ends).where(valid_fix("lat") & F.col("lng").isNotNull())
-    track = path_lengths(fixes.unionByName(pings), ["order_id"], ["at", "place", "ping_id"], hour_bucket("at"))
-    counts = pings.groupBy("order_id").agg(F.count("*").alias("pings"))
+    points = fixes.unionByName(hourly_ends(located(t.rider_pings), spans), allowMissingColumns=True)
+    track = summed_path_lengths(points, ["order_id"], ["at", "place"])
     km = F.col("metres") / 1000
     found = orders.select(F.col("id").alias("order_id"), "rider_id", F.col("invoice.distance").alias("invoice_km"))
-    return found.join(track, "order_id", "left").join(counts, "order_id", "left").select(
+    return found.join(track, "order_id", "left").select(
         "order_id", "rider_id", F.coalesce("pings", F.lit(0)).alias("pings"), km.alias("track_km"), "invoice_km",
         F.when(km > 0, F.col("invoice_km") / km).alias("ratio"))
 
